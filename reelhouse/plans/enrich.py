@@ -9,7 +9,7 @@ one-to-one join that follows adds no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import parse_log_date
@@ -22,9 +22,10 @@ from reelhouse.plans.reviews import staged_reviews
 ENRICHED_COLUMNS = ["user_id", "log_date", "location", "device", "os", "positive_review", "review_id", "browser"]
 
 
-def current_reviews(staged: DataFrame) -> DataFrame:
-    """One row per review_id: the latest staged review version."""
-    return latest_by_key(staged, "review_id", "arrived_at", ["user_id", "positive_review", "batch_date", "arrived_at"])
+def current_reviews(staged: DataFrame, extras: list[str] | None = None) -> DataFrame:
+    """One row per review_id: the latest staged review version (plus any ``extras`` columns)."""
+    values = ["user_id", "positive_review", "batch_date", "arrived_at"] + list(extras or [])
+    return latest_by_key(staged, "review_id", "arrived_at", values)
 
 
 def current_logs(staged: DataFrame) -> DataFrame:
@@ -32,9 +33,10 @@ def current_logs(staged: DataFrame) -> DataFrame:
     return latest_by_key(staged, "log_id", "arrived_at", FIELDS + ["batch_date", "arrived_at"])
 
 
-def enrich(reviews_now: DataFrame, logs_now: DataFrame) -> DataFrame:
+def enrich(reviews_now: DataFrame, logs_now: DataFrame, extras: list[str] | None = None) -> DataFrame:
     """Join current reviews and logs on the id; parse the date and derive the browser."""
-    joined = reviews_now.select("review_id", "user_id", "positive_review").join(
+    extras = list(extras or [])
+    joined = reviews_now.select("review_id", "user_id", "positive_review", *extras).join(
         logs_now.select("log_id", *FIELDS), F.col("review_id") == F.col("log_id"), "inner")
     return joined.select(
         "user_id",
@@ -45,13 +47,22 @@ def enrich(reviews_now: DataFrame, logs_now: DataFrame) -> DataFrame:
         F.col("positive_review").cast("int"),
         "review_id",
         browser_for_os("os").alias("browser"),
+        *extras,
     )
 
 
-def enriched_from_raw(inputs: Inputs) -> DataFrame:
-    reviews_now = current_reviews(staged_reviews(inputs.reviews, inputs.stop_list))
+def enriched_from_raw(inputs: Inputs, review_extras: dict[str, Column] | None = None) -> DataFrame:
+    """Enriched rows from the raw tables.
+
+    ``review_extras`` adds columns computed on each raw review row (such as a
+    token count) and carried through the current-version pick, so long texts
+    never travel through the shuffle.
+    """
+    review_extras = review_extras or {}
+    staged = staged_reviews(inputs.reviews, inputs.stop_list, extras=review_extras)
+    reviews_now = current_reviews(staged, list(review_extras))
     logs_now = current_logs(staged_logs(inputs.logs))
-    return enrich(reviews_now, logs_now)
+    return enrich(reviews_now, logs_now, list(review_extras))
 
 
 def enrich_reviews(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,14 +44,17 @@ def with_score(reviews: DataFrame, stop_words: list[str], keyword: str = KEYWORD
     return reviews.withColumn("positive_review", positive_flag("review_str", stop_words, keyword))
 
 
-def staged_reviews(reviews: DataFrame, stop_words: list[str], keyword: str = KEYWORD) -> DataFrame:
+def staged_reviews(reviews: DataFrame, stop_words: list[str], keyword: str = KEYWORD,
+                   extras: dict | None = None) -> DataFrame:
     """The staged fields of every raw row (repeats kept), plus batch_date and arrived_at."""
+    extras = extras or {}
     return with_score(reviews, stop_words, keyword).select(
         F.col("cid").alias("user_id"),
         F.col("positive_review").cast("int"),
         F.col("id_review").alias("review_id"),
         "batch_date",
         "arrived_at",
+        *[expr.alias(name) for name, expr in extras.items()],
     )
 
 
