@@ -64,14 +64,25 @@ def prepare_text(reviews: DataFrame, stop_words: list[str], column: str = "revie
             .withColumn("words", drop_stop_words(F.col("tokens"), stop_words)))
 
 
-def run_review_job(spark: SparkSession, inputs: Inputs, staging: str, batch_date: str | None = None) -> None:
+def run_review_job(spark: SparkSession, inputs: Inputs, staging: str, batch_date: str | None = None,
+                   date_range: tuple[str, str] | None = None) -> None:
     """Stage the scored reviews under their batch_date partitions (a rerun replaces its own)."""
     rows = inputs.reviews
     if batch_date is not None:
         rows = rows.where(F.col("batch_date") == F.lit(batch_date).cast("date"))
+    if date_range is not None:
+        rows = rows.where(F.col("batch_date").between(F.lit(date_range[0]).cast("date"),
+                                                      F.lit(date_range[1]).cast("date")))
     append_staged(staged_reviews(rows, inputs.stop_list), staging)
 
 
+STAGED_REVIEW_SCHEMA = "user_id bigint, positive_review int, review_id bigint, arrived_at timestamp, batch_date date"
+
+
+def read_review_staging(spark: SparkSession, staging: str) -> DataFrame:
+    return spark.read.schema(STAGED_REVIEW_SCHEMA).parquet(staging)
+
+
 def score_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily review job over the whole table; returns the staged rows read back."""
     inputs = Inputs(spark, source_dir)
