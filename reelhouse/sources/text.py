@@ -15,8 +15,6 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": None,
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
@@ -43,6 +41,10 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType, header: bo
                   multi_line: bool = True) -> DataFrame:
     """Read comma-separated files by position with an explicit schema."""
     opts = _options(header)
+    # The writer leaves NULL as an unquoted empty field and writes '' as "".
+    # Reading only unquoted empties as NULL keeps the two apart; the marker
+    # below is a lone NUL character, which stands for nothing in the data.
+    opts["nullValue"] = "\u0000"
     opts["multiLine"] = "true" if multi_line else "false"
     opts["mode"] = "FAILFAST"
     opts["enforceSchema"] = "true"
