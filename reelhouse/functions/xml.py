@@ -39,8 +39,7 @@ _XML_SPACE = "[ \\t\\r\\n]"
 _MISC = "(?:" + _XML_SPACE + "|<\\?.*?\\?>|<!--.*?-->)*"
 _NAME = "([^ \\t\\r\\n/<>!?=\"']+)"
 _ROOT_NAME_RE = "(?s)^" + _MISC + "<" + _NAME
-_TRAILING_MISC_RE = "(?s)" + _MISC + "$"
-_LAST_END_TAG_RE = "</" + _NAME + _XML_SPACE + "*>$"
+_LAST_END_TAG_RE = "(?s)</" + _NAME + _XML_SPACE + "*>" + _MISC + "$"
 _SELF_CLOSED_ROOT_RE = "(?s)^" + _MISC + "<" + _NAME + "(?:" + _XML_SPACE + "[^<>]*)?/>" + _MISC + "$"
 
 _CORRUPT = "_corrupt_record"
@@ -58,12 +57,27 @@ def _first_text(parsed: Column, record: str, element: str) -> Column:
     return F.try_element_at(F.flatten(per_record), F.lit(1))
 
 
-def log_status(log: Column, parsed: Column, root: str = ROOT_ELEMENT) -> Column:
+_ROOT = "_log_root"
+_LAST_CLOSE = "_log_last_close"
+_SELF_CLOSED = "_log_self_closed"
+
+
+def _shape_columns(log: Column) -> list[Column]:
+    """Root name, name of the final end tag, and name of a self-closed root (each '' if absent)."""
+    return [
+        F.regexp_extract(log, _ROOT_NAME_RE, 1).alias(_ROOT),
+        F.regexp_extract(log, _LAST_END_TAG_RE, 1).alias(_LAST_CLOSE),
+        F.regexp_extract(log, _SELF_CLOSED_ROOT_RE, 1).alias(_SELF_CLOSED),
+    ]
+
+
+def log_status(log: Column, parsed: Column, root: str = ROOT_ELEMENT, root_name: Column | None = None,
+               last_close: Column | None = None, self_closed_name: Column | None = None) -> Column:
     """``null_log``, ``malformed``, ``wrong_root`` or ``ok`` for one raw log."""
-    root_name = F.regexp_extract(log, _ROOT_NAME_RE, 1)
-    body = F.regexp_replace(log, _TRAILING_MISC_RE, "")
-    closes_root = F.regexp_extract(body, _LAST_END_TAG_RE, 1) == root_name
-    self_closed = F.regexp_extract(log, _SELF_CLOSED_ROOT_RE, 1) == root_name
+    if root_name is None:
+        root_name, last_close, self_closed_name = _shape_columns(log)
+    closes_root = last_close == root_name
+    self_closed = self_closed_name == root_name
     well_formed = parsed[_CORRUPT].isNull() & (root_name != "") & (closes_root | self_closed)
     return (
         F.when(log.isNull(), F.lit(NULL_LOG))
@@ -81,14 +95,21 @@ def parse_logs(df: DataFrame, column: str = "log", fields: dict[str, str] = LOG_
     meaning when ``log_status`` is ``ok``. The XML text itself is not kept, so
     later shuffles move only the extracted fields.
     """
+    from reelhouse.operators.partitioning import spread_if_narrow
+
+    df = spread_if_narrow(df)
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "ignoreSurroundingSpaces": "false"}
     log = F.col(column)
-    with_parse = df.withColumn(_PARSED, F.from_xml(log, _record_schema(fields, record), options))
+    # Parse and shape checks are computed once each, in their own projection,
+    # and everything below refers to those columns.
+    with_parse = df.select("*", F.from_xml(log, _record_schema(fields, record), options).alias(_PARSED),
+                           *_shape_columns(log))
     parsed = F.col(_PARSED)
     raw = [_first_text(parsed, record, element).alias(f"raw_{name}") for name, element in fields.items()]
+    status = log_status(log, parsed, root, F.col(_ROOT), F.col(_LAST_CLOSE), F.col(_SELF_CLOSED))
     return with_parse.select(
         *[F.col(c) for c in df.columns if c != column],
-        log_status(log, parsed, root).alias("log_status"),
+        status.alias("log_status"),
         *raw,
     )
 

@@ -19,6 +19,7 @@ from reelhouse.functions.xml import LOG_FIELDS, MALFORMED, NULL_LOG, WRONG_ROOT,
 from reelhouse.plans.inputs import Inputs
 from reelhouse.schemas import STAGED_LOGS
 from reelhouse.session import work_dir
+from reelhouse.sources.sinks import append_staged
 
 STAGED_OUTCOME = "staged"
 QUARANTINED_OUTCOME = "quarantined"
@@ -36,8 +37,15 @@ def extracted_logs(logs: DataFrame) -> DataFrame:
 
 
 def stageable(extracted: DataFrame) -> DataFrame:
-    """Rows that reach staging: NULL or well-formed logs."""
-    return extracted.where(F.col("log_status") != MALFORMED)
+    """Rows that reach staging: NULL or well-formed logs.
+
+    Each row yields zero or one row (an explode of an empty or one-element
+    array) instead of passing through a filter: a filter on the status would
+    be pushed below the projection that parses the XML and parse it twice.
+    """
+    columns = extracted.columns
+    keep = F.when(F.col("log_status") != MALFORMED, F.array(F.struct(*[F.col(c) for c in columns])))
+    return extracted.select(F.explode(F.coalesce(keep, F.array())).alias("_row")).select("_row.*")
 
 
 def staged_logs(logs: DataFrame) -> DataFrame:
@@ -73,9 +81,7 @@ def run_log_job(spark: SparkSession, inputs: Inputs, staging: str, batch_date: s
     if date_range is not None:
         rows = rows.where(F.col("batch_date").between(F.lit(date_range[0]).cast("date"),
                                                       F.lit(date_range[1]).cast("date")))
-    out = log_outcomes(rows).hint("rebalance", "outcome", "batch_date")
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("outcome", "batch_date").parquet(staging)
+    append_staged(log_outcomes(rows), staging, ["outcome", "batch_date"], salt_cols=["log_id", "arrived_at"])
 
 
 def read_log_staging(spark: SparkSession, staging: str, outcome: str = STAGED_OUTCOME) -> DataFrame:

@@ -41,7 +41,9 @@ def positive_flag(text: str, stop_words: list[str], keyword: str = KEYWORD):
 
 def with_score(reviews: DataFrame, stop_words: list[str], keyword: str = KEYWORD) -> DataFrame:
     """Raw review rows plus ``positive_review``."""
-    return reviews.withColumn("positive_review", positive_flag("review_str", stop_words, keyword))
+    from reelhouse.operators.partitioning import spread_if_narrow
+
+    return spread_if_narrow(reviews).withColumn("positive_review", positive_flag("review_str", stop_words, keyword))
 
 
 def staged_reviews(reviews: DataFrame, stop_words: list[str], keyword: str = KEYWORD,
@@ -73,7 +75,7 @@ def run_review_job(spark: SparkSession, inputs: Inputs, staging: str, batch_date
     if date_range is not None:
         rows = rows.where(F.col("batch_date").between(F.lit(date_range[0]).cast("date"),
                                                       F.lit(date_range[1]).cast("date")))
-    append_staged(staged_reviews(rows, inputs.stop_list), staging)
+    append_staged(staged_reviews(rows, inputs.stop_list), staging, salt_cols=["review_id", "arrived_at"])
 
 
 STAGED_REVIEW_SCHEMA = "user_id bigint, positive_review int, review_id bigint, arrived_at timestamp, batch_date date"

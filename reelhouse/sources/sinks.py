@@ -15,16 +15,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def append_staged(df: DataFrame, path: str, partition_by: str = "batch_date", replace_partitions: bool = True,
-                  fmt: str = "parquet") -> None:
+# Rows per written file before a partition value is split over several files.
+TARGET_ROWS_PER_FILE = 2_000_000
+MAX_TRACKED_PARTITIONS = 1_000_000
+
+
+def spread_by_partition(df: DataFrame, partition_cols: list[str], salt_cols: list[str],
+                        target_rows: int = TARGET_ROWS_PER_FILE) -> DataFrame:
+    """Repartition so each partition value is written by ceil(rows / target_rows) tasks.
+
+    Rows are counted per partition value first (a pruned, map-side-combined
+    aggregate, one row per value). Values above the target get a salt from a
+    hash of ``salt_cols``, so a hot value is split into target-sized files
+    while small values stay one file each; tasks then write in parallel.
+    """
+    counts = df.groupBy(*partition_cols).count().where(F.col("count") > target_rows)
+    hot = counts.limit(MAX_TRACKED_PARTITIONS + 1).collect()
+    if len(hot) > MAX_TRACKED_PARTITIONS:
+        raise ValueError("too many oversized partition values to track; raise target_rows")
+    key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in partition_cols])
+    splits = F.lit(1)
+    if hot:
+        pairs = []
+        for row in hot:
+            value = "\u0001".join("" if row[c] is None else str(row[c]) for c in partition_cols)
+            pairs += [F.lit(value), F.lit(-(-row["count"] // target_rows))]
+        splits = F.coalesce(F.try_element_at(F.create_map(*pairs), key), F.lit(1))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), splits.cast("long"))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism,
+                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                sum(-(-r["count"] // target_rows) for r in hot))
+    return df.repartition(tasks, *[F.col(c) for c in partition_cols], salt)
+
+
+def append_staged(df: DataFrame, path: str, partition_by: str | list[str] = "batch_date",
+                  replace_partitions: bool = True, fmt: str = "parquet", salt_cols: list[str] | None = None,
+                  target_rows: int = TARGET_ROWS_PER_FILE) -> None:
     """Write rows under their partition folders.
 
     With ``replace_partitions`` (the default) the partitions present in ``df``
     are replaced and all others are left alone, which makes a rerun of a batch
     idempotent. Without it, rows are appended.
     """
-    # Rebalance lets AQE split a hot batch over several files and merge small ones.
-    writer = df.hint("rebalance", partition_by).write.format(fmt).partitionBy(partition_by)
+    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    salt_cols = salt_cols or [c for c in df.columns if c not in cols][:2]
+    spread = spread_by_partition(df, cols, salt_cols, target_rows)
+    writer = spread.write.format(fmt).partitionBy(*cols)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
