@@ -9,7 +9,6 @@ from reelhouse.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, extra={
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
         "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     })
     if not session.sparkContext.getCheckpointDir():
