@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two-digit month 01-12, two-digit day, four-digit year.
-_STRICT_MDY = "^(0[1-9]|1[0-2])-[0-9]{2}-[0-9]{4}$"
+_STRICT_MDY = "^(0[1-9]|1[0-2])-[0-9]{2}-[0-9]{4}\\z"
 
 
 def parse_log_date(text: Column | str, fmt: str = "MM-dd-yyyy") -> Column:

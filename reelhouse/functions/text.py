@@ -30,7 +30,7 @@ def tokenize(text: Column | str) -> Column:
     whitespace only gives ``[]`` and NULL gives NULL.
     """
     text = _col(text)
-    stripped = F.regexp_replace(F.lower(text), WHITESPACE_CLASS + "+$", "")
+    stripped = F.regexp_replace(F.lower(text), WHITESPACE_CLASS + "+\\z", "")
     return (
         F.when(text.isNull(), F.lit(None))
         .when((F.length(stripped) == 0) & (F.length(text) > 0), F.array().cast("array<string>"))
@@ -46,7 +46,7 @@ def token_count(text: Column | str) -> Column:
 def is_blank(text: Column | str) -> Column:
     """True for NULL, empty or whitespace-only text."""
     text = _col(text)
-    return text.isNull() | text.rlike("^" + WHITESPACE_CLASS + "*$")
+    return text.isNull() | text.rlike("^" + WHITESPACE_CLASS + "*\\z")
 
 
 def normalise_stop_words(words: Iterable[str | None]) -> list[str]:
@@ -77,7 +77,7 @@ def mentions_keyword(text: Column | str, keyword: str) -> Column:
     """
     if keyword != keyword.lower() or any(ch in keyword for ch in " \t\n\x0b\f\r"):
         raise ValueError("the fast keyword test needs a lower-case keyword without whitespace")
-    pattern = "(^|" + WHITESPACE_CLASS + ")\\Q" + keyword + "\\E(" + WHITESPACE_CLASS + "|$)"
+    pattern = "(^|" + WHITESPACE_CLASS + ")\\Q" + keyword + "\\E(" + WHITESPACE_CLASS + "|\\z)"
     return F.coalesce(F.lower(_col(text)).rlike(pattern), F.lit(False))
 
 

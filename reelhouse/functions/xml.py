@@ -39,8 +39,8 @@ _XML_SPACE = "[ \\t\\r\\n]"
 _MISC = "(?:" + _XML_SPACE + "|<\\?.*?\\?>|<!--.*?-->)*"
 _NAME = "([^ \\t\\r\\n/<>!?=\"']+)"
 _ROOT_NAME_RE = "(?s)^" + _MISC + "<" + _NAME
-_LAST_END_TAG_RE = "(?s)</" + _NAME + _XML_SPACE + "*>" + _MISC + "$"
-_SELF_CLOSED_ROOT_RE = "(?s)^" + _MISC + "<" + _NAME + "(?:" + _XML_SPACE + "[^<>]*)?/>" + _MISC + "$"
+_LAST_END_TAG_RE = "(?s)</" + _NAME + _XML_SPACE + "*>" + _MISC + "\\z"
+_SELF_CLOSED_ROOT_RE = "(?s)^" + _MISC + "<" + _NAME + "(?:" + _XML_SPACE + "[^<>]*)?/>" + _MISC + "\\z"
 
 _CORRUPT = "_corrupt_record"
 _PARSED = "_log_parsed"

@@ -59,3 +59,14 @@ def test_fast_keyword_test_equals_token_test(spark, odd_dir):
 def test_stop_word_keyword_uses_token_path(spark):
     df = spark.createDataFrame([("the film",), ("film",)], "review_str string")
     assert [r[0] for r in df.select(positive_flag("review_str", ["The"], keyword="the")).collect()] == [0, 0]
+
+
+def test_line_separators_are_not_whitespace(spark):
+    # Unicode line separators neither split tokens nor count as trailing whitespace.
+    rows = [("good\u0085",), ("a  ",), ("good  ",), ("\u0085",)]
+    df = spark.createDataFrame(rows, "review_str string")
+    assert [r[0] for r in df.select(tokenize("review_str")).collect()] == [
+        ["good\u0085"], ["a", " "], ["good", " "], ["\u0085"]]
+    assert [r[0] for r in df.select(positive_flag("review_str", [])).collect()] == [0, 0, 1, 0]
+    theirs = Tokenizer(inputCol="review_str", outputCol="t").transform(df).collect()
+    assert [r.t for r in theirs] == [r[0] for r in df.select(tokenize("review_str")).collect()]
