@@ -127,3 +127,20 @@ def staged_value(status: Column, raw: Column) -> Column:
     """The staged value: trimmed of XML whitespace, and NULL when empty or missing."""
     trimmed = F.btrim(raw, F.lit(" \t\r\n"))
     return F.when((status == WELL_FORMED) & (trimmed != ""), trimmed)
+
+
+
+def extract_xml_fields(df: DataFrame, column: str, paths: dict[str, str], root: str = ROOT_ELEMENT) -> DataFrame:
+    """Add one column per XPath in ``paths`` (``{name: xpath}``): the XPath string value.
+
+    For arbitrary paths. XPath is evaluated only on well-formed documents (a
+    parse that keeps nothing but the corrupt-record verdict decides), so a
+    broken document gives NULL instead of failing the job; NULL gives NULL.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    log = F.col(column)
+    checked = df.select("*", F.from_xml(log, f"`{_CORRUPT}` string", options).alias(_PARSED), *_shape_columns(log))
+    status = log_status(log, F.col(_PARSED), root, F.col(_ROOT), F.col(_LAST_CLOSE), F.col(_SELF_CLOSED))
+    ok = status.isin(WELL_FORMED, WRONG_ROOT)
+    values = [F.when(ok, F.xpath_string(log, F.lit(path))).alias(name) for name, path in paths.items()]
+    return checked.select(*[F.col(c) for c in df.columns], *values)

@@ -49,3 +49,17 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType, header: bo
     opts["mode"] = "FAILFAST"
     opts["enforceSchema"] = "true"
     return spark.read.schema(schema).options(**opts).csv(path)
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True,
+                 **options: str) -> DataFrame:
+    """A headered raw drop. With no schema the types are inferred, which costs an extra pass.
+
+    Jobs pass the table's schema; inference is for exploring a new drop.
+    """
+    if schema is not None:
+        return read_csv_text(spark, path, schema, header=True, multi_line=multi_line)
+    opts = _options(header=True)
+    opts.update({"inferSchema": "true", "multiLine": "true" if multi_line else "false", "nullValue": "\u0000"})
+    opts.update(options)
+    return spark.read.options(**opts).csv(path)

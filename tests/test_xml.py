@@ -76,3 +76,23 @@ def test_rejected_logs_fail_xpath(spark, odd_dir):
         except Exception:
             continue
         raise AssertionError(f"xpath accepted a log flagged malformed: {xml!r}")
+
+
+def test_general_xpath_extraction_skips_broken_logs(spark):
+    from reelhouse.functions.xml import extract_xml_fields
+
+    df = spark.createDataFrame([(i, log) for i, (log, _) in enumerate(CASES)], "id_review long, log string")
+    out = extract_xml_fields(df, "log", {"os": "reviewlog/log/os", "n_logs": "count(reviewlog/log)"})
+    rows = {r.id_review: r for r in out.collect()}
+    assert rows[0].os == "linux" and rows[3].os == "A" and rows[3].n_logs == "2"
+    assert rows[4].os == "" and rows[6].os is None and rows[11].os is None
+
+
+def test_column_operators(spark):
+    from reelhouse.operators.columns import cast_columns, distinct_values, preview, project
+
+    df = spark.createDataFrame([(3, "b"), (1, "a"), (2, None), (1, "a")], "id_review int, cid string")
+    assert project(df, {"review_id": "id_review", "user_id": "cid"}).columns == ["review_id", "user_id"]
+    assert dict(cast_columns(df, {"id_review": "bigint"}).dtypes)["id_review"] == "bigint"
+    assert distinct_values(df, ["id_review", "cid"]).count() == 3
+    assert [r.id_review for r in preview(df, 2, ["id_review"]).collect()] == [1, 1]
