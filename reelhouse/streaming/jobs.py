@@ -16,7 +16,6 @@ from reelhouse.schemas import RAW_LOGS, RAW_REVIEWS
 
 LATE_DAYS = 7
 JOIN_HOURS = 72
-_DEDUP_SCHEMA = T.StructType(RAW_REVIEWS.fields + [T.StructField("batch", T.LongType())])
 
 
 def drop_stream(spark: SparkSession, drops: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,30 +83,34 @@ def daily_log_counts_stream(spark: SparkSession, drops: str, output: str, checkp
     return _available_now(writer, checkpoint, available_now).start()
 
 
+def _first_arrival(key, frames, state):
+    """Emit an id's earliest delivery the first time the id is seen; later deliveries emit nothing."""
+    import pandas as pd
+
+    batch = pd.concat(list(frames), ignore_index=True)
+    if state.exists or batch.empty:
+        return
+    state.update((True,))
+    yield batch.loc[[batch["arrived_at"].idxmin()]]
+
+
 def dedup_reviews_stream(spark: SparkSession, drops: str, output: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """First arrival of each review id.
+    """First arrival of each review id, with the ids seen so far kept in the state store.
 
-    Each batch keeps its earliest row per id and drops ids already written by
-    earlier batches. Output goes to ``output/batch=<id>``; a replayed batch
-    replaces its own folder and only reads folders of earlier batches, so the
-    result is exactly once.
+    Each id's rows of a micro-batch form one small group; the group emits its
+    earliest row only when the id has no state yet, so later repeats and
+    corrections are dropped however the stream is cut. The state survives
+    restarts through the checkpoint, and the file sink writes exactly once.
     """
-    stream = drop_stream(spark, drops, RAW_REVIEWS, max_files_per_trigger)
-    columns = [f.name for f in RAW_REVIEWS.fields]
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.where(F.col("id_review").isNotNull())
-        first = keyed.groupBy("id_review").agg(F.min_by(F.struct(*columns), F.col("arrived_at")).alias("r")).select("r.*")
-        if batch_id > 0:
-            # Every earlier batch wrote its folder (possibly empty), so the path exists.
-            seen = batch.sparkSession.read.schema(_DEDUP_SCHEMA).parquet(output).where(
-                F.col("batch") < batch_id).select("id_review")
-            first = first.join(seen, "id_review", "left_anti")
-        first.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(upsert)
-    return _available_now(writer, checkpoint, available_now).start()
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    stream = drop_stream(spark, drops, RAW_REVIEWS, max_files_per_trigger).where(F.col("id_review").isNotNull())
+    firsts = stream.groupBy("id_review").applyInPandasWithState(
+        _first_arrival, RAW_REVIEWS, T.StructType([T.StructField("seen", T.BooleanType())]), "append",
+        GroupStateTimeout.NoTimeout)
+    writer = firsts.writeStream.format("parquet").outputMode("append")
+    return _available_now(writer, checkpoint, available_now).start(output)
 
 
 def join_reviews_logs_stream(spark: SparkSession, review_drops: str, log_drops: str, stop_words: list[str],
