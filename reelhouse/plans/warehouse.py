@@ -121,3 +121,32 @@ def fact_with_device(spark: SparkSession, source_dir: str) -> DataFrame:
 def preview_fact(spark: SparkSession, source_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The fact rows with the ``rows`` smallest keys (the console preview as a table)."""
     return fact_movie_analytics(spark, source_dir).where(F.col("id_movie_analytics") < rows)
+
+
+def unreferenced_members(tables: dict[str, DataFrame]) -> DataFrame:
+    """Dimension members no fact row points to (NULL members, unknown systems, ...).
+
+    ``tables`` must hold the fact with its device key. Each dimension is
+    anti-joined with the distinct keys the fact uses; both sides are
+    dimension-sized after the fact's keys are de-duplicated.
+    """
+    fact = tables["fact_movie_analytics"]
+    parts = []
+    for name, key, value, fact_key in (("dim_date", "id_date", "date", "id_log_date"),
+                                       ("dim_device", "id_device", "device", "id_device"),
+                                       ("dim_location", "id_location", "location", "id_location"),
+                                       ("dim_os", "id_os", "os", "id_os"),
+                                       ("dim_browser", "id_browser", "browser", "id_browser")):
+        used = fact.select(F.col(fact_key).alias(key)).distinct()
+        orphans = tables[name].join(used, key, "left_anti")
+        parts.append(orphans.select(F.lit(name).alias("dimension"), F.col(key).alias("member_key"),
+                                    F.col(value).cast("string").alias("value")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def unreferenced_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members of each dimension that no fact row refers to, with their keys."""
+    return unreferenced_members(star_tables(materialised_enriched(Inputs(spark, source_dir)), include_device=True))

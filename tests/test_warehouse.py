@@ -103,3 +103,18 @@ def test_empty_input_builds_empty_tables(spark, tmp_path):
     counts = {r.table_name: r.row_count for r in warehouse.build_warehouse(spark, str(src)).collect()}
     assert counts == {name: 0 for name in WAREHOUSE_TABLES}
     assert os.path.isdir(src) and shutil is not None
+
+
+def test_unreferenced_members_brute_force(built):
+    _, tables = built
+    got = {(r.dimension, r.member_key) for r in warehouse.unreferenced_members(tables).collect()}
+    fact = tables["fact_movie_analytics"].toPandas()
+    expected = set()
+    for name, key, fact_key in (("dim_date", "id_date", "id_log_date"), ("dim_device", "id_device", "id_device"),
+                                ("dim_location", "id_location", "id_location"), ("dim_os", "id_os", "id_os"),
+                                ("dim_browser", "id_browser", "id_browser")):
+        used = set(fact[fact_key])
+        expected |= {(name, k) for k in tables[name].toPandas()[key] if k not in used}
+    assert got == expected
+    nulls = {r.dimension for r in warehouse.unreferenced_members(tables).collect() if r.value is None}
+    assert {"dim_date", "dim_browser"} <= nulls
