@@ -1,7 +1,7 @@
 """XML activity logs: one parse per document, then field extraction.
 
 Each log is parsed once with Spark's built-in ``from_xml`` in permissive mode
-(the reference evaluates one XPath per field, i.e. five parses per row). The
+(one XPath evaluation per field would parse every document five times). The
 parse reports documents that are not well-formed in a corrupt-record column,
 which we combine with two anchored checks ``from_xml`` does not make: the
 root element's name, and that nothing follows the root element.

@@ -70,7 +70,7 @@ def enrich_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_reviews_logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bag join of staged reviews and staged logs on the id, as the reference joins staging.
+    """Bag join of staged reviews and staged logs on the id: the plain join of the two staging tables.
 
     Repeated ids multiply (a x b rows). The join shuffles both sides on the id;
     AQE splits a skewed id partition.

@@ -1,4 +1,4 @@
-"""Comma-separated text, the format of the raw drops and the reference's staging.
+"""Comma-separated text: the format of the raw drops and of headerless staging files.
 
 Reads never infer a schema: the caller passes one, and values are read by
 position. Quoting and escaping are set so that commas, quotes and line breaks
