@@ -43,5 +43,6 @@ def date_parts(date: Column | str) -> list[Column]:
 
 
 def month_start(date: Column | str) -> Column:
+    """First day of the date's month."""
     d = F.col(date) if isinstance(date, str) else date
     return F.trunc(d, "month")

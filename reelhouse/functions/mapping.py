@@ -25,4 +25,5 @@ def map_values(col: Column | str, mapping: dict[str, str]) -> Column:
 
 
 def browser_for_os(os: Column | str) -> Column:
+    """Browser of an operating system under the fixed exact mapping; anything else gives NULL."""
     return map_values(os, OS_BROWSER)

@@ -50,6 +50,7 @@ def validate_table(table_name: str, df: DataFrame, specs: tuple[ColumnSpec, ...]
 
 def validate_tables(spark: SparkSession, tables: dict[str, DataFrame],
                     specs: dict[str, tuple[ColumnSpec, ...]]) -> DataFrame:
+    """Validation rows (one per declared column) of every declared table."""
     out = spark.createDataFrame([], _VALIDATION)
     for name, columns in specs.items():
         out = out.unionByName(validate_table(name, tables[name], columns))

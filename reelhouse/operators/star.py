@@ -51,6 +51,7 @@ def build_dim_date(enriched: DataFrame, column: str = "log_date") -> DataFrame:
 
 
 def build_dimensions(enriched: DataFrame) -> dict[str, DataFrame]:
+    """The five dimensions of the enriched rows, dim_date in computed form."""
     dims = {"dim_date": build_dim_date(enriched)}
     for dim in DIMENSIONS[1:]:
         dims[dim.name] = build_dimension(enriched, dim.value, dim.key)

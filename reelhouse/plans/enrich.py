@@ -66,6 +66,7 @@ def enriched_from_raw(inputs: Inputs, review_extras: dict[str, Column] | None =
 
 
 def enrich_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched rows: current review joined to current log, with parsed date and browser."""
     return enriched_from_raw(Inputs(spark, source_dir))
 
 

@@ -91,6 +91,7 @@ def load_daily_batch(spark: SparkSession, source_dir: str, batch_date: str = DEF
 
 def backfill_batches(spark: SparkSession, source_dir: str, start: str = BACKFILL_FROM,
                      end: str = BACKFILL_TO) -> DataFrame:
+    """Stage every batch date in a range, rebuild once; staged row counts per date."""
     layout = Layout(work_dir(spark, "backfill"))
     return backfill(spark, Inputs(spark, source_dir), layout, start, end)
 
@@ -106,6 +107,7 @@ def latest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def log_payload() -> list[str]:
+    """Columns kept for each current log."""
     return FIELDS + ["batch_date"]
 
 
@@ -133,7 +135,8 @@ def current_positive_share_by_batch(spark: SparkSession, source_dir: str) -> Dat
     inputs = Inputs(spark, source_dir)
     reviews = staged_reviews(inputs.reviews, inputs.stop_list).where(F.col("review_id").isNotNull()).select(
         F.col("review_id").alias("id"), "batch_date", "arrived_at",
-        F.lit(True).alias("is_review"), F.col("positive_review").alias("score"), F.lit(None).cast("boolean").alias("complete"))
+        F.lit(True).alias("is_review"), F.col("positive_review").alias("score"),
+        F.lit(None).cast("boolean").alias("complete"))
     logs = stageable(extracted_logs(inputs.logs)).where(F.col("id_review").isNotNull())
     logs = logs.select(F.col("id_review").alias("id"), "batch_date", "arrived_at", F.lit(False).alias("is_review"),
                        F.lit(None).cast("int").alias("score"), _complete(logs).alias("complete"))
@@ -198,6 +201,7 @@ def merge_members(state: DataFrame | None, batch_extracted: DataFrame) -> DataFr
 
 
 def upsert_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension members keyed in order of first batch date then value, as daily loads append them."""
     extracted = stageable(extracted_logs(Inputs(spark, source_dir).logs))
     return merge_members(None, extracted)
 

@@ -85,6 +85,7 @@ def run_log_job(spark: SparkSession, inputs: Inputs, staging: str, batch_date: s
 
 
 def read_log_staging(spark: SparkSession, staging: str, outcome: str = STAGED_OUTCOME) -> DataFrame:
+    """Staged (or quarantined) log rows of a staging folder."""
     return spark.read.parquet(staging).where(F.col("outcome") == outcome)
 
 
@@ -96,6 +97,7 @@ def extract_review_logs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def log_quarantine(spark: SparkSession, staging: str) -> DataFrame:
+    """Raw rows of the logs that were not well-formed, as the log job quarantined them."""
     return read_log_staging(spark, staging, QUARANTINED_OUTCOME).select(
         F.col("log_id").alias("id_review"), "log", "batch_date", "arrived_at")
 
@@ -121,12 +123,14 @@ def log_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_log_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct staged log-date text with the date it denotes (or NULL) and how many rows carry it."""
     rows = stageable(extracted_logs(Inputs(spark, source_dir).logs)).where(F.col("log_date").isNotNull())
     counted = rows.groupBy(F.col("log_date").alias("log_date_text")).agg(F.count(F.lit(1)).alias("rows"))
     return counted.select("log_date_text", parse_log_date("log_date_text").alias("log_date"), "rows")
 
 
 def calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day, month, year and season of every distinct valid log date of the raw logs."""
     from reelhouse.functions.dates import date_parts, season
 
     rows = stageable(extracted_logs(Inputs(spark, source_dir).logs))
@@ -135,12 +139,14 @@ def calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def browser_for_os_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct staged operating system with its browser (or NULL) and row count."""
     rows = stageable(extracted_logs(Inputs(spark, source_dir).logs)).where(F.col("os").isNotNull())
     counted = rows.groupBy("os").agg(F.count(F.lit(1)).alias("rows"))
     return counted.select("os", browser_for_os("os").alias("browser"), "rows")
 
 
 def unknown_os_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operating systems that map to no browser, with row and id counts; their fact rows are lost."""
     rows = stageable(extracted_logs(Inputs(spark, source_dir).logs))
     unknown = rows.where(F.col("os").isNotNull() & browser_for_os("os").isNull())
     return unknown.groupBy("os").agg(F.count(F.lit(1)).alias("rows"),

@@ -55,31 +55,37 @@ def scored_current_reviews(inputs: Inputs) -> DataFrame:
 
 
 def positive_share_by_season_browser(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact reviews, positives and positive share per (season, browser)."""
     rows = fact_rows(Inputs(spark, source_dir))
     out = rows.groupBy("season", "browser").agg(_count().alias("reviews"), _positives().alias("positives"))
     return out.withColumn("positive_share", _share("positives", "reviews"))
 
 
 def location_shares(rows: DataFrame) -> DataFrame:
+    """Reviews, positives and positive share per location."""
     out = rows.groupBy("location").agg(_count().alias("reviews"), _positives().alias("positives"))
     return out.withColumn("positive_share", _share("positives", "reviews"))
 
 
 def positive_share_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact reviews, positives and positive share per location."""
     return location_shares(fact_rows(Inputs(spark, source_dir)))
 
 
 def daily_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact reviews and positives per log date that has any."""
     rows = fact_rows(Inputs(spark, source_dir))
     return rows.groupBy("log_date").agg(_count().alias("reviews"), _positives().alias("positives"))
 
 
 def monthly_figures(rows: DataFrame) -> DataFrame:
+    """Reviews, positives and positive share per month."""
     out = rows.groupBy("month").agg(_count().alias("reviews"), _positives().alias("positives"))
     return out.withColumn("positive_share", _share("positives", "reviews"))
 
 
 def monthly_positive_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly positive share and its change from the previous month present."""
     monthly = monthly_figures(fact_rows(Inputs(spark, source_dir)))
     # One row per calendar month: a bounded series, so one ordered window is fine.
     prev = F.lag("positive_share").over(Window.orderBy("month"))
@@ -88,6 +94,7 @@ def monthly_positive_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def year_over_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's volume and share next to the same month a year earlier."""
     monthly = monthly_figures(fact_rows(Inputs(spark, source_dir))).select("month", "reviews", "positive_share")
     earlier = monthly.select(F.add_months("month", 12).alias("month"),
                              F.col("reviews").alias("prev_year_reviews"),
@@ -99,12 +106,14 @@ def year_over_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def device_os_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched reviews and positives per (device, os) pair, NULL a value of its own."""
     rows = enriched_from_raw(Inputs(spark, source_dir))
     return rows.groupBy("device", "os").agg(_count().alias("reviews"), _positives().alias("positives"))
 
 
 def top_locations_by_positive_share(spark: SparkSession, source_dir: str, min_reviews: int = MIN_LOCATION_REVIEWS,
                                     top: int = TOP_LOCATIONS) -> DataFrame:
+    """The best locations by positive share among those with enough fact reviews."""
     shares = location_shares(fact_rows(Inputs(spark, source_dir))).where(F.col("reviews") >= min_reviews)
     order = [F.col("positive_share").desc(), F.col("reviews").desc(), F.col("location").asc()]
     best = shares.orderBy(*order).limit(top)
@@ -113,6 +122,7 @@ def top_locations_by_positive_share(spark: SparkSession, source_dir: str, min_re
 
 
 def user_stats(current: DataFrame) -> DataFrame:
+    """Per author: current reviews, positives, first and last batch date."""
     authored = current.where(F.col("user_id").isNotNull())
     return authored.groupBy("user_id").agg(
         _count().alias("reviews"), _positives().alias("positives"),
@@ -120,10 +130,12 @@ def user_stats(current: DataFrame) -> DataFrame:
 
 
 def user_review_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per author: current reviews, positives, first and last batch date."""
     return user_stats(scored_current_reviews(Inputs(spark, source_dir)))
 
 
 def top_reviewers(spark: SparkSession, source_dir: str, top: int = TOP_REVIEWERS) -> DataFrame:
+    """The authors with the most current reviews, ranked."""
     stats = user_review_stats(spark, source_dir)
     order = [F.col("reviews").desc(), F.col("user_id").asc()]
     best = stats.orderBy(*order).limit(top)
@@ -132,6 +144,7 @@ def top_reviewers(spark: SparkSession, source_dir: str, top: int = TOP_REVIEWERS
 
 
 def hot_user_share(spark: SparkSession, source_dir: str, threshold: float = HOT_USER_SHARE) -> DataFrame:
+    """Authors holding at least 1 % of current reviews, with their share of reviews and of positives."""
     stats = user_review_stats(spark, source_dir)
     totals = stats.agg(F.sum("reviews").alias("reviews"), F.sum("positives").alias("positives")).first()
     total_reviews, total_positives = (totals["reviews"] or 0), (totals["positives"] or 0)
@@ -143,11 +156,13 @@ def hot_user_share(spark: SparkSession, source_dir: str, threshold: float = HOT_
 
 
 def cube_positive_by_dims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact reviews and positives for every subset of (year, season, browser); NULL means all."""
     rows = fact_rows(Inputs(spark, source_dir)).withColumn("year", F.year("log_date").cast("int"))
     return rows.cube("year", "season", "browser").agg(_count().alias("reviews"), _positives().alias("positives"))
 
 
 def duplicate_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review ids delivered more than once: deliveries, versions, first/last arrival, score change."""
     inputs = Inputs(spark, source_dir)
     staged = staged_reviews(inputs.reviews, inputs.stop_list).where(F.col("review_id").isNotNull())
     per_version = staged.groupBy("review_id", "arrived_at").agg(
@@ -173,6 +188,7 @@ def current_log_rows(inputs: Inputs) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, source_dir: str, late_days: int = LATE_DAYS) -> DataFrame:
+    """Current logs whose batch landed more than a week after their log date."""
     current = current_log_rows(Inputs(spark, source_dir))
     dated = current.select("id_review", parse_log_date("log_date").alias("log_date"), "batch_date")
     late = dated.withColumn("days_late", F.datediff("batch_date", "log_date").cast("int"))
@@ -180,6 +196,7 @@ def late_arrivals(spark: SparkSession, source_dir: str, late_days: int = LATE_DA
 
 
 def reviews_without_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current reviews with no log row at all; the warehouse never sees them."""
     inputs = Inputs(spark, source_dir)
     current = latest_by_key(inputs.reviews, "id_review", "arrived_at", ["cid", "batch_date", "arrived_at"])
     log_ids = inputs.logs.select("id_review").where(F.col("id_review").isNotNull())
@@ -188,6 +205,7 @@ def reviews_without_logs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def logs_without_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log ids matching no review, with row count and first/last batch date."""
     inputs = Inputs(spark, source_dir)
     per_id = inputs.logs.where(F.col("id_review").isNotNull()).groupBy("id_review").agg(
         _count().alias("log_rows"), F.min("batch_date").alias("first_batch_date"),
@@ -197,6 +215,7 @@ def logs_without_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_drop_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched rows per outcome: kept in the fact, or the first missing attribute that drops them."""
     rows = enriched_from_raw(Inputs(spark, source_dir))
     reason = (F.when(F.col("log_date").isNull(), "no_date")
               .when(F.col("device").isNull(), "no_device")
@@ -208,6 +227,7 @@ def fact_drop_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def log_quality_by_batch(spark: SparkSession, source_dir: str, late_days: int = LATE_DAYS) -> DataFrame:
+    """Per batch date: raw log rows, rejects and field-level problems."""
     rows = extracted_logs(Inputs(spark, source_dir).logs)
     status = F.col("log_status")
     rejected = F.col("id_review").isNull() | status.isin(NULL_LOG, MALFORMED, WRONG_ROOT)
@@ -229,6 +249,7 @@ def log_quality_by_batch(spark: SparkSession, source_dir: str, late_days: int =
 
 
 def review_quality_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch date: raw review rows, missing ids/authors, blank texts, repeats, corrections."""
     reviews = Inputs(spark, source_dir).reviews
     # A row is a correction when its id was delivered earlier: compare with the id's first arrival.
     first_arrival = reviews.where(F.col("id_review").isNotNull()).groupBy("id_review").agg(
@@ -251,6 +272,7 @@ def review_quality_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rolling_7day_positive_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per location and review date: trailing seven-day reviews, positives and share."""
     daily = fact_rows(Inputs(spark, source_dir)).groupBy("location", "log_date").agg(
         _count().alias("reviews"), _positives().alias("positives"))
     # Pre-aggregated to one row per (location, day): each window partition is one location's calendar.
@@ -262,12 +284,14 @@ def rolling_7day_positive_share(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def location_monthly_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense rank of locations by fact reviews within each month."""
     monthly = fact_rows(Inputs(spark, source_dir)).groupBy("month", "location").agg(_count().alias("reviews"))
     rank = F.dense_rank().over(Window.partitionBy("month").orderBy(F.col("reviews").desc()))
     return monthly.select("month", "location", "reviews", rank.cast("int").alias("rank"))
 
 
 def review_length_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token-count mean, minimum and maximum of fact reviews per season."""
     from reelhouse.functions.text import token_count
 
     rows = fact_rows(Inputs(spark, source_dir), {"n_tokens": F.coalesce(token_count("review_str"), F.lit(0))})
@@ -278,6 +302,7 @@ def review_length_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def retain_recent_batches(spark: SparkSession, source_dir: str, as_of: str = "2023-12-31",
                           expiration_days: int = 90) -> DataFrame:
+    """Raw review rows whose batch has not expired at the clock time."""
     from reelhouse.sources.sinks import retain_partitions
 
     return retain_partitions(Inputs(spark, source_dir).reviews, "batch_date", expiration_days, as_of)

@@ -80,6 +80,7 @@ STAGED_REVIEW_SCHEMA = "user_id bigint, positive_review int, review_id bigint, a
 
 
 def read_review_staging(spark: SparkSession, staging: str) -> DataFrame:
+    """Staged review rows of a staging folder, read with the staging schema."""
     return spark.read.schema(STAGED_REVIEW_SCHEMA).parquet(staging)
 
 
@@ -92,18 +93,21 @@ def score_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tokenize_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens and token count of every raw review row."""
     reviews = Inputs(spark, source_dir).reviews
     return reviews.select(F.col("id_review").alias("review_id"), tokenize("review_str").alias("tokens"),
                           token_count("review_str").alias("n_tokens"))
 
 
 def remove_stop_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens and stop-word-free words of every raw review row."""
     inputs = Inputs(spark, source_dir)
     prepared = prepare_text(inputs.reviews, inputs.stop_list)
     return prepared.select(F.col("id_review").alias("review_id"), "tokens", "words")
 
 
 def keyword_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact membership of the sentiment keywords among each review's words, and the score."""
     inputs = Inputs(spark, source_dir)
     prepared = prepare_text(inputs.reviews, inputs.stop_list)
     flags = [F.coalesce(has_keyword("words", k), F.lit(False)).alias(f"has_{k}") for k in SENTIMENT_KEYWORDS]

@@ -32,6 +32,7 @@ def sequence_within(df: DataFrame, group: str, order: list[str], carry: list[str
 
 
 def user_review_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each author's current reviews numbered by arrival, linked to the previous one."""
     reviews = Inputs(spark, source_dir).reviews
     current = latest_by_key(reviews, "id_review", "arrived_at", ["cid", "batch_date", "arrived_at"])
     rows = current.where(F.col("cid").isNotNull()).select(

@@ -39,6 +39,7 @@ def star_tables(enriched: DataFrame, include_device: bool = False) -> dict[str,
 
 
 def declared_tables(enriched: DataFrame) -> dict[str, DataFrame]:
+    """The six warehouse tables in their declared form."""
     tables = star_tables(enriched)
     tables["dim_date"] = conform_dim_date_frame(tables["dim_date"])
     return tables
@@ -54,6 +55,7 @@ def write_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target: s
 
 
 def warehouse_counts(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """Row count of each written warehouse table."""
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
     out = spark.createDataFrame([], schema)
     for name in WAREHOUSE_TABLES:
@@ -64,10 +66,12 @@ def warehouse_counts(spark: SparkSession, target: str, fmt: str = "parquet") ->
 
 
 def materialised_enriched(inputs: Inputs) -> DataFrame:
+    """Enriched rows computed once and checkpointed for reuse."""
     return enriched_from_raw(inputs).checkpoint(eager=True)
 
 
 def build_warehouse_at(spark: SparkSession, enriched: DataFrame, target: str) -> DataFrame:
+    """Build and write the warehouse from enriched rows into ``target``."""
     return write_warehouse(spark, declared_tables(enriched), target)
 
 
@@ -78,15 +82,18 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared-schema check of the six warehouse tables: NULL counts and verdict per column."""
     tables = declared_tables(materialised_enriched(Inputs(spark, source_dir)))
     return validate_tables(spark, tables, WAREHOUSE_TABLES)
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension of the enriched rows."""
     return build_dim_date(enriched_from_raw(Inputs(spark, source_dir)))
 
 
 def conform_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension in its declared form."""
     return conform_dim_date_frame(dim_date(spark, source_dir))
 
 
@@ -95,26 +102,32 @@ def _dimension(spark: SparkSession, source_dir: str, value: str) -> DataFrame:
 
 
 def dim_device(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Device dimension of the enriched rows."""
     return _dimension(spark, source_dir, "device")
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location dimension of the enriched rows."""
     return _dimension(spark, source_dir, "location")
 
 
 def dim_os(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Operating-system dimension of the enriched rows."""
     return _dimension(spark, source_dir, "os")
 
 
 def dim_browser(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Browser dimension of the enriched rows."""
     return _dimension(spark, source_dir, "browser")
 
 
 def fact_movie_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table: dimension keys and score of every complete enriched row."""
     return star_tables(materialised_enriched(Inputs(spark, source_dir)))["fact_movie_analytics"]
 
 
 def fact_with_device(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table with the device key kept."""
     return star_tables(materialised_enriched(Inputs(spark, source_dir)), include_device=True)["fact_movie_analytics"]
 
 

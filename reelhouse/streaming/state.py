@@ -31,6 +31,7 @@ def _path(state: str, version: int, table: str) -> str:
 
 
 def load(spark: SparkSession, state: str, version: int, table: str, schema: str) -> DataFrame:
+    """One table of a state snapshot (an empty table before the first batch)."""
     if version < 0:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(_path(state, version, table))
@@ -59,6 +60,7 @@ def _members(prev: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def derive_fact(reviews: DataFrame, logs: DataFrame, members: DataFrame) -> DataFrame:
+    """Fact rows of the given current reviews, with member keys."""
     rows = reviews.select("id", "score").join(logs.select("id", *FIELDS), "id").select(
         F.col("id").alias("review_id"), parse_log_date("log_date").alias("log_date"), "device", "location", "os",
         browser_for_os("os").alias("browser"), "score")
@@ -97,4 +99,5 @@ def advance(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) ->
 
 
 def latest_fact(spark: SparkSession, state: str, version: int) -> DataFrame:
+    """The fact of a state snapshot."""
     return load(spark, state, version, "fact", FACT_SCHEMA)
