@@ -154,24 +154,18 @@ def _common_events(reviews: DataFrame, logs: DataFrame, stop_words: list[str]) -
 
 def upsert_fact_stream(spark: SparkSession, review_drops: str, log_drops: str, stop_words: list[str],
                        state: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Maintain current reviews, current logs, dimension members and the fact per batch.
+                       available_now: bool = True) -> list[StreamingQuery]:
+    """Start the member and change streams of the continuously maintained fact.
 
-    State lives in versioned snapshots ``state/v=<batch>/{reviews,logs,members}``;
-    a batch reads the newest snapshot below its own id and writes its own, so
-    replaying a batch after a restart rewrites the same snapshot. Members get
-    the next keys in order of (first arrival, value); existing keys never change.
+    ``state`` receives ``members/`` and ``changes/``; ``reelhouse.streaming.fact.current_fact``
+    reads the fact from them. Each stream keeps its state in the state store
+    and records progress under ``checkpoint``.
     """
-    from reelhouse.streaming.state import advance
-
-    events = _common_events(drop_stream(spark, review_drops, RAW_REVIEWS, max_files_per_trigger),
-                            drop_stream(spark, log_drops, RAW_LOGS, max_files_per_trigger), stop_words)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        advance(batch.sparkSession, batch, batch_id, state)
-
-    writer = events.writeStream.foreachBatch(step)
-    return _available_now(writer, checkpoint, available_now).start()
-
+    from reelhouse.streaming.fact import changes_stream, members_stream
 
+    def events():
+        return _common_events(drop_stream(spark, review_drops, RAW_REVIEWS, max_files_per_trigger),
+                              drop_stream(spark, log_drops, RAW_LOGS, max_files_per_trigger), stop_words)
 
+    return [members_stream(events(), f"{state}/members", f"{checkpoint}/members", available_now),
+            changes_stream(events(), f"{state}/changes", f"{checkpoint}/changes", available_now)]
