@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import packing, token_files
+from reelhouse.llm import packing, quality, token_files
 from reelhouse.session import work_dir
 
 
@@ -28,3 +28,10 @@ def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
     return token_files.with_checksums(token_files.read_token_files(spark, path))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text counts and whether the quality rules keep it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability")
+    return quality.judge(docs).select("doc_id", *[f"quality.{n}" for n in names])
