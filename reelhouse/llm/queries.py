@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import packing, quality, token_files
+from reelhouse.llm import decontaminate, near_duplicates, packing, quality, token_files
 from reelhouse.session import work_dir
 
 
@@ -35,3 +35,14 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability")
     return quality.judge(docs).select("doc_id", *[f"quality.{n}" for n in names])
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+
+
+def test_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain, one row per document and item."""
+    items = decontaminate.split_answer(_table(spark, folder, "benchmark"))
+    return decontaminate.find_test_items(_table(spark, folder, "documents"), items)
