@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.llm import decontaminate, near_duplicates, packing, quality, token_files
+from reelhouse.llm import decontaminate, near_duplicates, packing, quality, repeated_passages, token_files
 from reelhouse.session import work_dir
 
 
@@ -46,3 +47,9 @@ def test_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain, one row per document and item."""
     items = decontaminate.split_answer(_table(spark, folder, "benchmark"))
     return decontaminate.find_test_items(_table(spark, folder, "documents"), items)
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a hash of what stays."""
+    cleaned = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
