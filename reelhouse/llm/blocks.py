@@ -86,12 +86,15 @@ def messages(blocks: DataFrame, write: Callable[[pa.Table, dict], Iterator[tuple
 def answers(sent: DataFrame, reply: Callable[[list[bytes]], list[bytes]], name: str) -> DataFrame:
     """``block, answers``: for each block, its answers in order of part.
 
-    ``reply`` gets all messages of one part and returns as many answers.
+    ``reply`` gets all messages of one part and returns as many answers. It may
+    add one more, a summary of the part; those are found under block -1.
     """
 
     def answer(part: pa.Table) -> pa.Table:
         part = part.sort_by("block")
-        return pa.table({"part": part["part"], "block": part["block"], "data": pa.array(reply(part["data"].to_pylist()), pa.binary())})
+        replies, blocks = reply(part["data"].to_pylist()), part["block"].to_pylist()
+        blocks += [-1] * (len(replies) - len(blocks))
+        return pa.table({"part": pa.array(part["part"].to_pylist()[:1] * len(blocks)), "block": pa.array(blocks), "data": pa.array(replies, pa.binary())})
 
     replies = sent.groupBy("part").applyInArrow(answer, MESSAGE)
     return stored(replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "data"))).alias("a")).select(

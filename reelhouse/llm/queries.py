@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import decontaminate, near_duplicates, packing, quality, repeated_passages, token_files
+from reelhouse.llm import decontaminate, language_model, near_duplicates, packing, quality, repeated_passages, suffixes, token_files
 from reelhouse.session import work_dir
 
 
@@ -53,3 +53,13 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a hash of what stays."""
     cleaned = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a bigram model of the corpus, and under its words alone."""
+    return language_model.score_documents(_table(spark, folder, "documents"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, with the documents that share them."""
+    return suffixes.find_shared_passages(_table(spark, folder, "documents"))

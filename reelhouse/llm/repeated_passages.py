@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.blocks import answers, column, cut_by_part, messages, open_block, pack_blocks
+from reelhouse.llm.sketch import COUNTERS_PER_KEY, bits, counters, merge_counters, write_counters
 from reelhouse.llm.words import text_blocks, window_hashes
 
 _SECOND_BASE = 0xC2B2AE3D27D4EB4F
 _NO_ID = np.iinfo(np.int64).max
-_COUNTERS_PER_WINDOW = 8
 
 
 def _windows(docs: pa.Table, size: int, second: bool = False) -> tuple[np.ndarray, ...]:
@@ -38,33 +38,6 @@ def _windows(docs: pa.Table, size: int, second: bool = False) -> tuple[np.ndarra
     return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in ((keys, owner, place, others) if second else (keys, owner, place)))
 
 
-def _counters(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The counters that some windows use, in order; each window's counter; and how often each is used."""
-    return np.unique(keys >> np.uint64(64 - bits), return_inverse=True, return_counts=True)
-
-
-def _write_counters(counters: np.ndarray, used: np.ndarray) -> bytes:
-    """Steps between used counters in as few bytes as hold them, then a bit for each used twice or more."""
-    steps = np.diff(counters, prepend=counters[:1])
-    kind = "<u2" if len(steps) and steps.max() < 2**16 else "<u4" if len(steps) and steps.max() < 2**32 else "<u8"
-    return np.array([int(kind[2]), len(counters), int(counters[0])], "<i8").tobytes() + steps.astype(kind).tobytes() + np.packbits(used > 1).tobytes()
-
-
-def _read_counters(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    width, n, first = np.frombuffer(data, "<i8", 3).tolist()
-    steps = np.frombuffer(data, f"<u{width}", n, 24).astype(np.int64)
-    return np.cumsum(steps) + first, np.unpackbits(np.frombuffer(data, np.uint8, -1, 24 + width * n), count=n)
-
-
-def _merge_counters(sent: list[bytes]) -> list[bytes]:
-    """Adds the sketches of all blocks and tells each which of its counters reach two."""
-    each = [_read_counters(x) for x in sent]
-    all_counters, where = np.unique(np.concatenate([c for c, _ in each]), return_inverse=True)
-    total = np.bincount(where, np.concatenate([1 + twice.astype(np.int64) for _, twice in each]), len(all_counters)) > 1
-    ends = np.cumsum([len(c) for c, _ in each])
-    return [np.packbits(total[where[b - len(c):b]]).tobytes() for (c, _), b in zip(each, ends)]
-
-
 _EXACT = np.dtype([("a", "<u8"), ("b", "<u8"), ("doc", "<i8")])
 
 
@@ -83,29 +56,25 @@ def _merge_exact(sent: list[bytes]) -> list[bytes]:
     return [np.packbits(later[e - len(x):e]).tobytes() for x, e in zip(each, ends)]
 
 
-def _bits(data: bytes, n: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(data, np.uint8), count=n).astype(bool)
-
-
 class _Plan:
     """The window length, the sketch's width and the number of parts, all from the size of the corpus."""
 
     def __init__(self, size: int, words: int, part_windows: int = 4_000_000):
         self.size = size
-        self.sketch_bits = max(16, int(words * _COUNTERS_PER_WINDOW - 1).bit_length())
+        self.sketch_bits = max(16, int(words * COUNTERS_PER_KEY - 1).bit_length())
         self.part_bits = max(0, int(words // part_windows).bit_length())
 
     def sketch(self, docs: pa.Table, _: dict) -> Iterator[tuple[int, bytes]]:
-        counters, _, used = _counters(_windows(docs, self.size)[0], self.sketch_bits)
-        for part, run in cut_by_part(counters << np.uint64(64 - self.sketch_bits), self.part_bits):
-            yield part, _write_counters(counters[run], used[run])
+        own, _, used = counters(_windows(docs, self.size)[0], self.sketch_bits)
+        for part, run in cut_by_part(own << np.uint64(64 - self.sketch_bits), self.part_bits):
+            yield part, write_counters(own[run], used[run])
 
     def repeated(self, docs: pa.Table, replies: list[bytes]) -> tuple[np.ndarray, ...]:
         """Exact keys and places of the windows whose counters reach two, in order of key and document."""
         keys, owner, place, others = _windows(docs, self.size, second=True)
-        counters, used_by, _ = _counters(keys, self.sketch_bits)
-        runs = cut_by_part(counters << np.uint64(64 - self.sketch_bits), self.part_bits)
-        often = np.concatenate([_bits(x, run.stop - run.start) for x, (_, run) in zip(replies, runs, strict=True)]) if runs else np.zeros(0, bool)
+        own, used_by, _ = counters(keys, self.sketch_bits)
+        runs = cut_by_part(own << np.uint64(64 - self.sketch_bits), self.part_bits)
+        often = np.concatenate([bits(x, run.stop - run.start) for x, (_, run) in zip(replies, runs, strict=True)]) if runs else np.zeros(0, bool)
         chosen = np.flatnonzero(often[used_by]) if len(keys) else np.zeros(0, np.int64)
         keys, others, owner, place = keys[chosen], others[chosen], owner[chosen], place[chosen]
         doc = column(docs, "doc_id").fill_null(_NO_ID).to_numpy()[owner]
@@ -125,7 +94,7 @@ class _Plan:
     def clean(self, docs: pa.Table, first: list[bytes], second: list[bytes]) -> pa.RecordBatch:
         keys, _, doc, owner, place, new = self.repeated(docs, first)
         runs = cut_by_part(keys[new], self.part_bits)
-        later = np.concatenate([_bits(x, run.stop - run.start) for x, (_, run) in zip(second, runs, strict=True)]) if runs else np.zeros(0, bool)
+        later = np.concatenate([bits(x, run.stop - run.start) for x, (_, run) in zip(second, runs, strict=True)]) if runs else np.zeros(0, bool)
         group = np.cumsum(new) - 1
         gone = later[group] | (doc > doc[new][group]) if len(keys) else np.zeros(0, bool)
         order = np.lexsort((place[gone], owner[gone]))
@@ -157,7 +126,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     blocks = pack_blocks(docs)
     plan = _Plan(window, blocks.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0])
-    first = answers(messages(blocks.select("block", "payload"), plan.sketch), _merge_counters, "sketch")
+    first = answers(messages(blocks.select("block", "payload"), plan.sketch), merge_counters, "sketch")
     asked = blocks.select("block", "payload").join(first, "block", "left")
     second = answers(messages(asked, plan.exact), _merge_exact, "repeats").withColumnRenamed("answers", "more_answers")
 
