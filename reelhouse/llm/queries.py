@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import decontaminate, language_model, near_duplicates, packing, quality, repeated_passages, suffixes, token_files
+from reelhouse.llm import decontaminate, language_model, line_dedup, near_duplicates, packing, quality, repeated_passages, suffixes, token_files
 from reelhouse.session import work_dir
 
 
@@ -63,3 +63,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share, with the documents that share them."""
     return suffixes.find_shared_passages(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus without lines that nearly repeat an earlier one."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
