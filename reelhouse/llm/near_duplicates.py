@@ -208,9 +208,13 @@ def _rest(mixed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     met = shingles.join(shared, "shingle").groupBy("doc", "component", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("met"))
     # Shingles that no other group has are the rarest of all, so they fill the first places.
     first = F.expr(f"n - int(ceil(n * {percent} / 100.0)) + 1 - (n - size(met))")
-    rare = met.where(first > 0).select("doc", "component", F.explode(F.slice("met.shingle", F.lit(1), first.cast("int"))).alias("shingle"))
-    left, right = (rare.select("shingle", F.col("doc").alias(d), F.col("component").alias(c)) for d, c in (("a", "of_a"), ("b", "of_b")))
-    return left.join(right, "shingle").where("of_a < of_b").select("a", "b").distinct()
+    rare = met.where(first > 0).select("doc", "component", "n", (F.col("n") - F.size("met")).alias("unmet"), F.posexplode(
+        F.slice("met.shingle", F.lit(1), first.cast("int"))).alias("at", "shingle")).withColumn("left", F.col("n") - F.col("unmet") - F.col("at"))
+    left, right = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc", "component", "n", "left")]) for side in "ab")
+    # The first shingle that two sets share and those after it must suffice for the similarity.
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    return left.join(right, (left["shingle"] == right["shingle"]) & (F.col("component_a") < F.col("component_b")) & enough).select(
+        F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
