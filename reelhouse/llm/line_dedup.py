@@ -21,10 +21,10 @@ def _words(line: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(line, "[\\x20\\x09-\\x0D]+"), ""))
 
 
-def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id, line, words``: the lines that are long enough to be judged."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line, words``: every line of the documents that have an id."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    return lines.select("doc_id", "line", _words(F.col("content")).alias("words")).where(F.size("words") >= least_words)
+    return lines.select("doc_id", "line", _words(F.col("content")).alias("words"))
 
 
 def word_frequencies(lines: DataFrame) -> bytes:
@@ -63,7 +63,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) ->
     id count as one document.
     """
     spark = docs.sparkSession
-    lines = _lines(docs, least_words)
+    lines = _lines(docs)
     frequencies = word_frequencies(lines)
     ordered = lines.select("doc_id", "line", _by_rarity(F.col("words"), frequencies).alias("words"))
     n = F.size("words")
@@ -71,7 +71,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) ->
     path = work_dir(spark, "lines")
     ordered.select("doc_id", "line", n.alias("n"), F.xxhash64("words").alias("key_a"), F.xxhash64(F.lit(1), "words").alias("key_b"),
                    F.slice("words", F.lit(1), first).alias("rare")).write.parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(path).where(F.col("n") >= least_words)
 
     sets = stored.groupBy("key_a", "key_b").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.max("n").alias("n"), F.min("rare").alias("rare"))
     path = work_dir(spark, "line-sets")
@@ -86,21 +86,24 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) ->
     met = rare.join(early, "word").where(
         "early_doc < doc_id or early_doc = doc_id and early_line < line").where(
         100 * F.least("n", "early_n") >= percent * F.greatest("n", "early_n")).where(
-        # The shared word and what follows it, and what came before, must suffice.
-        (100 + percent) * (common + F.least("at", "early_at")) >= percent * (F.col("n") + F.col("early_n")))
+        # The first word that two lines share and those after it must suffice.
+        (100 + percent) * common >= percent * (F.col("n") + F.col("early_n")))
     pairs = met.select("doc_id", "line", "early_doc", "early_line").distinct()
     path = work_dir(spark, "line-pairs")
     pairs.write.parquet(path)
-    near = _similar(spark.read.parquet(path), lines, percent)
+    near = _similar(spark.read.parquet(path), docs, percent)
     return copies.unionByName(near).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The later line of each pair that is similar enough, from the words of both."""
-    asked = pairs.select("doc_id", "line").unionByName(pairs.select("early_doc", "early_line").toDF("doc_id", "line")).distinct()
+    asked = pairs.select("doc_id", "line").unionByName(pairs.select("early_doc", "early_line").toDF("doc_id", "line"))
+    asked = asked.groupBy("doc_id").agg(F.collect_set("line").alias("asked"))
     path = work_dir(pairs.sparkSession, "line-words")
-    lines.join(asked, ["doc_id", "line"]).write.parquet(path)
-    words = pairs.sparkSession.read.parquet(path)
+    numbered = F.transform(F.split("text", "\n"), lambda content, i: F.struct(i.alias("line"), content.alias("content")))
+    wanted = F.filter(numbered, lambda x: F.array_contains("asked", x["line"]))
+    docs.join(asked, "doc_id").select("doc_id", F.inline(wanted)).write.parquet(path)
+    words = pairs.sparkSession.read.parquet(path).select("doc_id", "line", _words(F.col("content")).alias("words"))
     both = pairs.join(words, ["doc_id", "line"]).join(words.toDF("early_doc", "early_line", "early_words"), ["early_doc", "early_line"])
     common = F.size(F.array_intersect("words", "early_words"))
     enough = 100 * common >= percent * (F.size("words") + F.size("early_words") - common)
