@@ -9,6 +9,7 @@ since a well-formed text can still insult.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -36,8 +37,7 @@ INSULTS = "idiot idiots loser losers moron morons scum stupid pathetic worthless
 class Rule:
     """Votes good or bad where its conditions hold, and abstains elsewhere.
 
-    ``trust`` is how often its author expects it to be right; that counts as much
-    as the votes of the corpus do.
+    ``trust`` is how often its author expects it to be right, where estimation starts.
     """
 
     name: str
@@ -130,45 +130,63 @@ def votes(stats: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def _log_odds(ballot: Column, weights: Column) -> Column:
-    return F.aggregate(F.zip_with(ballot, weights, lambda v, w: v * w), F.lit(0.0), lambda total, x: total + x)
+    """What the votes say for the text being good; a good and a bad vote of a rule weigh differently."""
+    said = F.zip_with(ballot, weights, lambda v, w: F.when(v > 0, w["good"]).when(v < 0, -w["bad"]).otherwise(0.0))
+    return F.aggregate(said, F.lit(0.0), lambda total, x: total + x)
 
 
-def estimate_accuracies(ballots: DataFrame, rules: tuple[Rule, ...], rounds: int = 25) -> list[float]:
-    """How often each rule is right, from a column ``votes`` over all texts.
+def _weights(pairs: list[tuple[float, float]]) -> Column:
+    return F.array(*[F.struct(F.lit(g).alias("good"), F.lit(b).alias("bad")) for g, b in pairs])
+
+
+def estimate_weights(ballots: DataFrame, rules: tuple[Rule, ...], rounds: int = 25, prior_texts: float = 5.0) -> list[tuple[float, float]]:
+    """The log odds that each rule's good vote and bad vote are right, from a column ``votes`` over all texts.
 
     Equal ballots are counted first, which leaves at most three to the power of
     the number of rules, whatever the corpus holds. Each round takes the chance
-    that a ballot's texts are good under the present accuracies, then the share
-    of each rule's votes that agree. A rule's trust counts as so many votes again.
+    that a ballot's texts are good under the present weights, then how often each
+    vote falls on good and on bad texts. So a vote that nearly every text gets
+    says little, and a rare one that falls on bad texts says much. A rule's trust
+    counts as ``prior_texts`` texts. The last pair stands for no rule: its first
+    number is the log odds that any text is good.
     """
-    counted = ballots.groupBy("votes").agg(F.count("*").alias("n")).agg(F.collect_list(F.struct("votes", "n")).alias("ballots"))
+    counted = ballots.groupBy("votes").agg(F.count("*").alias("n")).agg(
+        F.collect_list(F.struct(F.concat("votes", F.array(F.lit(1))).alias("votes"), "n")).alias("ballots"))
     trust = F.array(*[F.lit(r.trust) for r in rules])
+    start = _weights([(math.log(r.trust / (1 - r.trust)),) * 2 for r in rules] + [(0.0, 0.0)])
+
+    def texts(judged: Column, rule: Column | None, vote: int, good: bool) -> Column:
+        def add(total: Column, b: Column) -> Column:
+            share = b["n"] * (b["good"] if good else 1 - b["good"])
+            return total + (share if rule is None else F.when(F.get(b["votes"], rule) == vote, share).otherwise(0.0))
+
+        return F.aggregate(judged, F.lit(0.0), add)
 
-    def agreement(judged: Column) -> Column:
-        def share(prior: Column, rule: Column) -> Column:
-            def add(total: Column, b: Column) -> Column:
-                vote = F.get(b["votes"], rule)
-                right = F.when(vote > 0, b["good"]).when(vote < 0, 1 - b["good"]).otherwise(0.0)
-                return F.struct((total["right"] + b["n"] * right).alias("right"), (total["all"] + b["n"] * F.abs(vote)).alias("all"))
+    def refit(both: Column) -> Column:
+        judged, all_good, all_bad = both["judged"], both["good"], both["bad"]
 
-            start = F.struct(F.lit(0.0).alias("right"), F.lit(0).cast("long").alias("all"))
-            return F.aggregate(judged, start, add, lambda t: F.when(t["all"] == 0, prior).otherwise((t["right"] / t["all"] + prior) / 2))
+        def odds(rule: Column, prior: Column, vote: int) -> Column:
+            right, wrong = texts(judged, rule, vote, vote > 0), texts(judged, rule, vote, vote < 0)
+            of_right, of_wrong = (all_good, all_bad) if vote > 0 else (all_bad, all_good)
+            return F.log((right + prior_texts * prior) / (of_right + prior_texts) / ((wrong + prior_texts * (1 - prior)) / (of_wrong + prior_texts)))
 
-        return F.transform(trust, lambda prior, rule: F.least(F.lit(0.995), F.greatest(F.lit(0.5), share(prior, rule))))
+        share = F.log((all_good + prior_texts) / (all_bad + prior_texts))
+        return F.concat(F.transform(trust, lambda prior, rule: F.struct(odds(rule, prior, 1).alias("good"), odds(rule, prior, -1).alias("bad"))),
+                        F.array(F.struct(share.alias("good"), F.lit(0.0).alias("bad"))))
 
-    def step(accuracy: Column, _: Column) -> Column:
-        weights = F.transform(accuracy, lambda a: F.log(a / (1 - a)))
+    def step(weights: Column, _: Column) -> Column:
         judged = _bound(weights, lambda w: F.transform("ballots", lambda b: F.struct(
             b["votes"].alias("votes"), b["n"].alias("n"), (1 / (1 + F.exp(-_log_odds(b["votes"], w)))).alias("good"))))
-        return _bound(judged, agreement)
+        return _bound(_bound(judged, lambda j: F.struct(
+            j.alias("judged"), texts(j, None, 0, True).alias("good"), texts(j, None, 0, False).alias("bad"))), refit)
 
-    return list(counted.select(F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), trust, step).alias("accuracy")).first()["accuracy"])
+    fitted = counted.select(F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, step).alias("weights")).first()["weights"]
+    return [(w["good"], w["bad"]) for w in fitted]
 
 
-def probability_good(ballot: Column, accuracies: list[float]) -> Column:
-    """The chance that a text with these votes is good, good and bad being as likely beforehand."""
-    weights = F.array(*[F.log(F.lit(a) / (1 - a)) for a in accuracies])
-    return 1 / (1 + F.exp(-_log_odds(ballot, weights)))
+def probability_good(ballot: Column, weights: list[tuple[float, float]]) -> Column:
+    """The chance that a text with these votes is good."""
+    return 1 / (1 + F.exp(-_log_odds(F.concat(ballot, F.array(F.lit(1))), _weights(weights))))
 
 
 def judge(docs: DataFrame, text: str = "text", least: float = 0.5, rules: dict[str, tuple[Rule, ...]] = RULES) -> DataFrame:
@@ -186,7 +204,7 @@ def judge(docs: DataFrame, text: str = "text", least: float = 0.5, rules: dict[s
         *[votes(stats, own).alias(topic) for topic, own in rules.items()])).write.parquet(path)
     stored = spark.read.parquet(path)
     judged = stored.where(~base_failed(stats))
-    chance = F.least(F.lit(1.0), *[probability_good(F.col(f"__votes.{topic}"), estimate_accuracies(
+    chance = F.least(F.lit(1.0), *[probability_good(F.col(f"__votes.{topic}"), estimate_weights(
         judged.select(F.col(f"__votes.{topic}").alias("votes")), own)) for topic, own in rules.items()])
     verdict = F.struct(f"{_STATS}.*", base_failed(stats).alias("base_failed"), chance.alias("probability"),
                        (~base_failed(stats) & (chance >= least)).alias("kept"))
