@@ -35,8 +35,9 @@ WRONG_ROOT = "wrong_root"
 WELL_FORMED = "ok"
 
 _XML_SPACE = "[ \\t\\r\\n]"
-# Whitespace, processing instructions (the declaration) and comments.
-_MISC = "(?:" + _XML_SPACE + "|<\\?.*?\\?>|<!--.*?-->)*"
+# Whitespace, processing instructions (the declaration), comments and a document
+# type. Runs are matched whole and never given back, so long ones need no stack.
+_MISC = "(?:" + _XML_SPACE + "++|<\\?.*?\\?>|<!--.*?-->|<!DOCTYPE[^\\[>]*+(?:\\[.*?\\]" + _XML_SPACE + "*+)?>)*+"
 _NAME = "([^ \\t\\r\\n/<>!?=\"']+)"
 _ROOT_NAME_RE = "(?s)^" + _MISC + "<" + _NAME
 _LAST_END_TAG_RE = "(?s)</" + _NAME + _XML_SPACE + "*>" + _MISC + "\\z"
@@ -71,6 +72,22 @@ def _shape_columns(log: Column) -> list[Column]:
     ]
 
 
+def _has_second_root(log: Column, root_name: Column) -> Column:
+    """Whether more than white space and comments follows the end of the root element.
+
+    Only asked where the root's end tag occurs twice. If elements of the same name
+    are nested in the root, its end is taken to be the last tag.
+    """
+    end = F.concat(F.lit("</"), root_name)
+    plain = F.regexp_replace(log, "(?s)<!--.*?-->|<!\\[CDATA\\[.*?\\]\\]>", "")
+    head = F.split_part(plain, end, F.lit(1))
+    begin = F.concat(F.lit("<"), root_name)
+    nested = F.length(head) - F.length(F.replace(head, begin, F.lit(""))) > F.length(begin)
+    after = F.regexp_replace(F.substr(plain, F.length(head) + 1), "^</[^>]*+>", "")
+    again = F.length(log) - F.length(F.replace(log, end, F.lit(""))) > F.length(end)
+    return F.when(again, ~nested & ~F.rlike(after, F.lit("(?s)^" + _MISC + "\\z"))).otherwise(F.lit(False))
+
+
 def log_status(log: Column, parsed: Column, root: str = ROOT_ELEMENT, root_name: Column | None = None,
                last_close: Column | None = None, self_closed_name: Column | None = None) -> Column:
     """``null_log``, ``malformed``, ``wrong_root`` or ``ok`` for one raw log."""
@@ -78,7 +95,7 @@ def log_status(log: Column, parsed: Column, root: str = ROOT_ELEMENT, root_name:
         root_name, last_close, self_closed_name = _shape_columns(log)
     closes_root = last_close == root_name
     self_closed = self_closed_name == root_name
-    well_formed = parsed[_CORRUPT].isNull() & (root_name != "") & (closes_root | self_closed)
+    well_formed = parsed[_CORRUPT].isNull() & (root_name != "") & (self_closed | closes_root & ~_has_second_root(log, root_name))
     return (
         F.when(log.isNull(), F.lit(NULL_LOG))
         .when(~well_formed, F.lit(MALFORMED))

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _canonical(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("u") != F.col("v")).distinct()
@@ -36,7 +34,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(members.select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node with an edge to the smallest node of its component.
 
     ``edges`` has long columns ``u`` and ``v``. Returns ``node, component``
@@ -44,14 +42,12 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     checkpoint_dir(edges.sparkSession)
     current = _canonical(edges.select(F.col("u").cast("long"), F.col("v").cast("long"))).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every edge is (member, centre) with the centre the component minimum.
     star = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
     centres = star.select(F.col("component").alias("node"), "component").distinct()

@@ -17,9 +17,9 @@ from reelhouse.functions.dates import parse_log_date
 from reelhouse.functions.mapping import browser_for_os
 from reelhouse.functions.xml import LOG_FIELDS, MALFORMED, NULL_LOG, WRONG_ROOT, parse_logs, staged_value, xpath_value
 from reelhouse.plans.inputs import Inputs
-from reelhouse.schemas import STAGED_LOGS
+from reelhouse.schemas import LOG_OUTCOMES, STAGED_LOGS
 from reelhouse.session import work_dir
-from reelhouse.sources.sinks import append_staged
+from reelhouse.sources.sinks import append_staged, read_staged
 
 STAGED_OUTCOME = "staged"
 QUARANTINED_OUTCOME = "quarantined"
@@ -81,12 +81,12 @@ def run_log_job(spark: SparkSession, inputs: Inputs, staging: str, batch_date: s
     if date_range is not None:
         rows = rows.where(F.col("batch_date").between(F.lit(date_range[0]).cast("date"),
                                                       F.lit(date_range[1]).cast("date")))
-    append_staged(log_outcomes(rows), staging, ["outcome", "batch_date"], salt_cols=["log_id", "arrived_at"])
+    append_staged(log_outcomes(rows), staging, "batch_date", salt_cols=["log_id", "arrived_at"])
 
 
 def read_log_staging(spark: SparkSession, staging: str, outcome: str = STAGED_OUTCOME) -> DataFrame:
     """Staged (or quarantined) log rows of a staging folder."""
-    return spark.read.parquet(staging).where(F.col("outcome") == outcome)
+    return read_staged(spark, staging, LOG_OUTCOMES).where(F.col("outcome") == outcome)
 
 
 def extract_review_logs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def score_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = Inputs(spark, source_dir)
     staging = work_dir(spark, "review-staging")
     run_review_job(spark, inputs, staging)
-    return spark.read.parquet(staging).select(*[f.name for f in STAGED_REVIEWS.fields])
+    return read_review_staging(spark, staging).select(*[f.name for f in STAGED_REVIEWS.fields])
 
 
 def tokenize_reviews(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -55,6 +55,15 @@ STAGED_LOGS = T.StructType([
     T.StructField("phone_number", T.StringType()),
 ])
 
+# What the log job writes: staged rows with their fields, quarantined ones with their raw text.
+LOG_OUTCOMES = T.StructType([
+    T.StructField("outcome", T.StringType()),
+    *STAGED_LOGS.fields,
+    T.StructField("log", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("batch_date", T.DateType()),
+])
+
 RAW_TABLES = {
     "movie_reviews": RAW_REVIEWS,
     "review_logs": RAW_LOGS,

@@ -63,8 +63,8 @@ def daily_log_counts_stream(spark: SparkSession, drops: str, output: str, checkp
     """Distinct ids per log date among logs that arrive within ``late_days`` after that date.
 
     The lateness rule is applied per row, so it does not depend on batching;
-    the watermark on the log date only evicts de-duplication state of dates
-    that can no longer receive rows. The per-date counts (one row per
+    each id and date keeps one small entry in the state store. A watermark on
+    the log date would let a single log dated in the future shut out all others. The per-date counts (one row per
     calendar day) are kept in complete mode and the whole table is replaced
     on every batch.
     """
@@ -73,7 +73,7 @@ def daily_log_counts_stream(spark: SparkSession, drops: str, output: str, checkp
         "id_review", "arrived_at", parse_log_date("log_date").alias("log_date"))
     dated = dated.where(F.col("log_date").isNotNull()).withColumn("log_ts", F.to_timestamp("log_date"))
     on_time = dated.where(F.col("arrived_at") < F.col("log_ts") + F.expr(f"INTERVAL {late_days + 1} DAYS"))
-    unique = on_time.withWatermark("log_ts", f"{late_days + 1} days").dropDuplicates(["log_ts", "id_review"])
+    unique = on_time.dropDuplicates(["log_ts", "id_review"])
     counts = unique.groupBy("log_date").agg(F.count(F.lit(1)).cast("long").alias("ids"))
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
