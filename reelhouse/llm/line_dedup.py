@@ -81,18 +81,31 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) ->
         "doc_id != own_doc or line != own_line").select("doc_id", "line")
 
     rare = sets.select(F.posexplode("rare").alias("at", "word"), "doc_id", "line", "n")
-    early = rare.toDF("early_at", "word", "early_doc", "early_line", "early_n")
+    # Most repeats are found beside the earliest line that has the word; only lines
+    # that aren't are joined with all earlier ones, so a group of copies makes few pairs.
+    leaders = rare.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "at")).alias("e")).select("e.at", "word", "e.doc_id", "e.line", "e.n")
+    near = _stored(_similar(_stored(_met(rare, leaders, percent), "line-leaders"), docs, percent), "near-lines")
+    others = _met(rare.join(near, ["doc_id", "line"], "left_anti"), rare, percent)
+    near = near.unionByName(_similar(_stored(others, "line-pairs"), docs, percent))
+    return copies.unionByName(near).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _met(rare: DataFrame, early: DataFrame, percent: int) -> DataFrame:
+    """Lines with an earlier line that shares a rare word and may be similar enough."""
+    early = early.select("at", "word", "doc_id", "line", "n").toDF("early_at", "word", "early_doc", "early_line", "early_n")
     common = F.least(F.col("n") - F.col("at"), F.col("early_n") - F.col("early_at"))
     met = rare.join(early, "word").where(
         "early_doc < doc_id or early_doc = doc_id and early_line < line").where(
         100 * F.least("n", "early_n") >= percent * F.greatest("n", "early_n")).where(
         # The first word that two lines share and those after it must suffice.
         (100 + percent) * common >= percent * (F.col("n") + F.col("early_n")))
-    pairs = met.select("doc_id", "line", "early_doc", "early_line").distinct()
-    path = work_dir(spark, "line-pairs")
-    pairs.write.parquet(path)
-    near = _similar(spark.read.parquet(path), docs, percent)
-    return copies.unionByName(near).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    return met.select("doc_id", "line", "early_doc", "early_line").distinct()
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
