@@ -15,10 +15,11 @@ from reelhouse.session import work_dir
 
 _CLASSES = 1 << 18
 _PAGE = 1 << 10
+_SPACES = "[\\x20\\x09-\\x0D]+"
 
 
 def _words(line: Column) -> Column:
-    return F.array_distinct(F.array_remove(F.split(line, "[\\x20\\x09-\\x0D]+"), ""))
+    return F.array_distinct(F.array_remove(F.split(line, _SPACES), ""))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -27,30 +28,37 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line", _words(F.col("content")).alias("words"))
 
 
-def word_frequencies(lines: DataFrame) -> bytes:
-    """How often words occur, one byte for each of 2**18 hash classes, on a log scale.
+def word_frequencies(docs: DataFrame) -> bytes:
+    """How often words occur, from 0 to 127 on a log scale, for each of 2**18 hash classes.
 
     The table has the same size for any corpus. Words of one class share a byte, which
     only makes their order less sharp.
     """
-    used = lines.select(F.explode("words").alias("word")).select(_class_of(F.col("word")).alias("class"), F.lit(1).cast("long").alias("n"))
-    every = lines.sparkSession.range(_CLASSES).select(F.col("id").cast("int").alias("class"), F.lit(0).cast("long").alias("n"))
+    used = docs.select(F.explode(F.split("text", _SPACES)).alias("word")).select(_class_of(F.col("word")).alias("class"), F.lit(1).cast("long").alias("n"))
+    every = docs.sparkSession.range(_CLASSES).select(F.col("id").cast("int").alias("class"), F.lit(0).cast("long").alias("n"))
     counts = used.groupBy("class").agg(F.sum("n").alias("n")).unionByName(every).groupBy("class").agg(F.sum("n").alias("n"))
-    code = F.lpad(F.hex(F.least(F.lit(255), F.floor(F.log2(F.col("n") + 1) * 6)).cast("long")), 2, "0")
+    code = F.lpad(F.hex(F.least(F.lit(127), F.floor(F.log2(F.col("n") + 1) * 3)).cast("long")), 2, "0")
     pages = counts.groupBy(F.floor(F.col("class") / _PAGE).alias("page")).agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("class", code.alias("code")))), lambda c: c["code"]), "").alias("codes"))
     return bytes.fromhex("".join(r["codes"] for r in pages.orderBy("page").collect()))
 
 
 def _class_of(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(_CLASSES))
+    return F.hash(word).bitwiseAND(F.lit(_CLASSES - 1))
 
 
 def _by_rarity(words: Column, frequencies: bytes) -> Column:
-    """Hashes of the words, rarest first; equal frequencies follow the hash, so all lines agree."""
+    """A number for each word, in ascending order: its frequency in the top byte, then 56 bits of its hash.
+
+    Rare words come first, and all lines agree on the order.
+    """
     table = F.lit(frequencies)
-    keyed = F.transform(words, lambda w: F.struct(F.substring(table, _class_of(w) + 1, F.lit(1)).alias("often"), F.xxhash64(w).alias("word")))
-    return F.transform(F.sort_array(keyed), lambda w: w["word"])
+
+    def number(word: Column) -> Column:
+        often = F.ascii(F.substring(table, _class_of(word) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(often.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+
+    return F.sort_array(F.transform(words, number))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) -> DataFrame:
@@ -64,7 +72,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) ->
     """
     spark = docs.sparkSession
     lines = _lines(docs)
-    frequencies = word_frequencies(lines)
+    frequencies = word_frequencies(docs)
     ordered = lines.select("doc_id", "line", _by_rarity(F.col("words"), frequencies).alias("words"))
     n = F.size("words")
     first = n - F.ceil(n * percent / 100.0).cast("int") + 1
