@@ -11,10 +11,50 @@ same table as merging them all at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class StoredTable:
+    """A table in a folder that batches bring up to date.
+
+    An update writes the new rows to a folder of their own and then adds a line to
+    the list of versions. Readers see the old table or the new one, never a part, and
+    an update that fails changes nothing. One job at a time may update a table.
+    Earlier versions stay until the owner of the folder removes them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _newest(self) -> tuple[int, str] | None:
+        try:
+            versions = self.spark.read.schema("version long, folder string").parquet(f"{self.path}/versions")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return versions.orderBy(F.desc("version")).first()
+
+    def read(self) -> DataFrame | None:
+        """The newest version, or None before the first update."""
+        newest = self._newest()
+        return self.spark.read.parquet(f"{self.path}/{newest[1]}") if newest else None
+
+    def update(self, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Store ``change(rows so far)`` as the newest version and return it."""
+        newest, folder = self._newest(), f"rows-{uuid.uuid4().hex}"
+        change(self.read()).write.parquet(f"{self.path}/{folder}")
+        line = self.spark.createDataFrame([(newest[0] + 1 if newest else 0, folder)], "version long, folder string")
+        line.write.mode("append").parquet(f"{self.path}/versions")
+        return self.spark.read.parquet(f"{self.path}/{folder}")
+
+
 def summarise(rows: DataFrame, key: str, order: str, payload: list[str], batch: str = "batch_date") -> DataFrame:
     """Per key: latest payload, distinct stamps and deliveries per batch date."""
     keyed = rows.where(F.col(key).isNotNull())

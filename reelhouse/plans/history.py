@@ -12,21 +12,22 @@ once per date.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import parse_log_date
 from reelhouse.functions.mapping import browser_for_os
 from reelhouse.operators.keys import index_rows, lookup
 from reelhouse.operators.star import complete_rows
-from reelhouse.operators.upsert import current_view, merge, summarise
-from reelhouse.plans.enrich import current_logs, current_reviews, enrich, enriched_from_raw
+from reelhouse.operators.upsert import StoredTable, current_view, merge, summarise
+from reelhouse.plans.enrich import current_logs, current_reviews, enrich
 from reelhouse.plans.inputs import Inputs
 from reelhouse.plans.logs import FIELDS, extracted_logs, read_log_staging, run_log_job, stageable
 from reelhouse.plans.reviews import read_review_staging, run_review_job, staged_reviews
 from reelhouse.plans.warehouse import declared_tables, write_warehouse
-from reelhouse.session import work_dir
+from reelhouse.session import checkpoint_dir, work_dir
 
 DEFAULT_BATCH = "2023-06-30"
 BACKFILL_FROM = "2021-01-01"
@@ -99,23 +100,77 @@ def backfill_batches(spark: SparkSession, source_dir: str, start: str = BACKFILL
 REVIEW_PAYLOAD = ["cid", "review_str", "batch_date"]
 
 
-def latest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current-state review table: the merge of every delivery, keyed by id_review."""
-    summary = summarise(Inputs(spark, source_dir).reviews, "id_review", "arrived_at", REVIEW_PAYLOAD)
-    state = merge(None, summary, "id_review")
-    return current_view(state, "id_review", REVIEW_PAYLOAD, "arrived_at")
-
-
 def log_payload() -> list[str]:
     """Columns kept for each current log."""
     return FIELDS + ["batch_date"]
 
 
+class CurrentTables:
+    """Current reviews, current logs, dimension members and the fact, stored under one folder.
+
+    Each ``merge_`` method brings one table up to date with a batch of raw reviews or
+    of parsed logs. Merging a batch again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.reviews, self.logs, self.members, self.fact = (
+            StoredTable(spark, f"{root}/{name}") for name in ("reviews", "logs", "members", "fact"))
+
+    def merge_reviews(self, reviews: DataFrame) -> DataFrame:
+        """Latest version of each review; returns the flat table."""
+        batch = summarise(reviews, "id_review", "arrived_at", REVIEW_PAYLOAD)
+        state = self.reviews.update(lambda old: merge(old, batch, "id_review"))
+        return current_view(state, "id_review", REVIEW_PAYLOAD, "arrived_at")
+
+    def merge_logs(self, logs: DataFrame) -> DataFrame:
+        """Latest well-formed log of each review; returns the flat table."""
+        batch = summarise(logs, "id_review", "arrived_at", log_payload())
+        state = self.logs.update(lambda old: merge(old, batch, "id_review"))
+        return current_view(state, "id_review", log_payload(), "arrived_at").drop("deliveries")
+
+    def merge_members(self, logs: DataFrame) -> DataFrame:
+        """Appends the batch's new dimension members; no key ever changes."""
+        return self.members.update(lambda old: merge_members(old, logs))
+
+    def merge_fact(self, reviews: DataFrame, logs: DataFrame, stop_words: list[str]) -> DataFrame:
+        """Replaces the fact rows of the reviews that a batch touches; incomplete ones lose theirs."""
+        touched = reviews.select("id_review").union(logs.select("id_review")).where("id_review is not null").distinct()
+        reviews_now = self.merge_reviews(reviews).join(touched, "id_review", "left_semi")
+        logs_now = self.merge_logs(logs).join(touched, "id_review", "left_semi").withColumnRenamed("id_review", "log_id")
+        members = self.merge_members(logs)
+        rows = complete_rows(enrich(staged_reviews(reviews_now, stop_words), logs_now))
+        for dim in ("location", "os", "browser"):
+            keys = members.where(F.col("dimension") == dim).select(F.col("value").alias(dim), F.col("member_key").alias(f"{dim}_key"))
+            rows = lookup(rows, keys, dim)
+        rows = rows.select("review_id", "log_date", "location_key", "os_key", "browser_key",
+                           F.col("positive_review").cast("int").alias("review_score"))
+        gone = touched.withColumnRenamed("id_review", "review_id")
+        return self.fact.update(lambda old: rows if old is None else old.join(gone, "review_id", "left_anti").unionByName(rows))
+
+
+def _history_and_newest(*tables: DataFrame) -> list[Column]:
+    """Conditions for two loads: all batches but the newest at once, then the newest as a daily run."""
+    dates = reduce(DataFrame.union, [t.select("batch_date") for t in tables])
+    newest = F.lit(dates.agg(F.max("batch_date")).first()[0]).cast("date")
+    return [F.col("batch_date") < newest, F.col("batch_date") == newest]
+
+
+def _parsed(logs: DataFrame) -> DataFrame:
+    """The logs that can be staged, parsed once for all tables that need them."""
+    checkpoint_dir(logs.sparkSession)
+    return stageable(extracted_logs(logs)).checkpoint(eager=True)
+
+
+def latest_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current-state review table, keyed by id_review, after all batches are merged."""
+    reviews, tables = Inputs(spark, source_dir).reviews, CurrentTables(spark, work_dir(spark, "current"))
+    return [tables.merge_reviews(reviews.where(load)) for load in _history_and_newest(reviews)][-1]
+
+
 def latest_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current-state log table over NULL or well-formed logs, keyed by id_review."""
-    considered = stageable(extracted_logs(Inputs(spark, source_dir).logs))
-    state = merge(None, summarise(considered, "id_review", "arrived_at", log_payload()), "id_review")
-    return current_view(state, "id_review", log_payload(), "arrived_at").drop("deliveries")
+    logs, tables = Inputs(spark, source_dir).logs, CurrentTables(spark, work_dir(spark, "current"))
+    return [tables.merge_logs(_parsed(logs.where(load))) for load in _history_and_newest(logs)][-1]
 
 
 def _complete(df: DataFrame) -> F.Column:
@@ -202,19 +257,12 @@ def merge_members(state: DataFrame | None, batch_extracted: DataFrame) -> DataFr
 
 def upsert_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension members keyed in order of first batch date then value, as daily loads append them."""
-    extracted = stageable(extracted_logs(Inputs(spark, source_dir).logs))
-    return merge_members(None, extracted)
+    logs, tables = Inputs(spark, source_dir).logs, CurrentTables(spark, work_dir(spark, "current"))
+    return [tables.merge_members(_parsed(logs.where(load))) for load in _history_and_newest(logs)][-1]
 
 
 def merge_fact_by_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """The review-keyed fact after merging all batches, with stable member keys."""
-    inputs = Inputs(spark, source_dir)
-    members = merge_members(None, stageable(extracted_logs(inputs.logs))).checkpoint(eager=True)
-    rows = complete_rows(enriched_from_raw(inputs))
-    out = rows
-    for dim in ("location", "os", "browser"):
-        keys = members.where(F.col("dimension") == dim).select(F.col("value").alias(dim),
-                                                               F.col("member_key").alias(f"{dim}_key"))
-        out = lookup(out, keys, dim)
-    return out.select("review_id", "log_date", "location_key", "os_key", "browser_key",
-                      F.col("positive_review").cast("int").alias("review_score"))
+    inputs, tables = Inputs(spark, source_dir), CurrentTables(spark, work_dir(spark, "current"))
+    return [tables.merge_fact(inputs.reviews.where(load), _parsed(inputs.logs.where(load)), inputs.stop_list)
+            for load in _history_and_newest(inputs.reviews, inputs.logs)][-1]
