@@ -5,7 +5,8 @@ alternating large-star and small-star rounds turn any graph into one star
 per component, centred on the component's smallest node, in O(log^2 n)
 rounds. Every round is a grouped minimum and a join on the node id, so no
 node's neighbourhood is ever gathered in one task and no pairs of
-neighbours are emitted. Edges are checkpointed each round to cut lineage.
+neighbours are emitted. Edges are checkpointed each round to cut lineage, and
+the minima before they are joined, so that the join can split a hot node.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    centre = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    centre = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).checkpoint(eager=True)
     out = both.join(centre, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return _canonical(out)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    centre = down.groupBy("u").agg(F.min("v").alias("m"))
+    centre = down.groupBy("u").agg(F.min("v").alias("m")).checkpoint(eager=True)
     members = down.join(centre, "u").select("v", "m").unionByName(centre.select(F.col("u").alias("v"), "m"))
     return _canonical(members.select(F.col("v").alias("u"), F.col("m").alias("v")))
 

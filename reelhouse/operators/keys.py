@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_dir
 
-# Row bound under which a lookup table is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Size under which a lookup table is broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 _PART = "_ix_part"
 _MONO = "_ix_mono"
@@ -53,12 +53,12 @@ def dense_keys(df: DataFrame, value_cols: list[str], key: str) -> DataFrame:
 
 
 def lookup(df: DataFrame, table: DataFrame, on: list[str] | str, how: str = "inner",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is within the bound.
+           max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Join a lookup table, broadcasting it only when its rows, written as text, are within the bound.
 
     Beyond the bound the join is left to the planner (sort-merge with AQE
     skew splitting), so a growing table never blows up executor memory.
     """
-    size = table.count()
-    side = F.broadcast(table) if size <= max_rows else table
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    side = F.broadcast(table) if size <= max_bytes else table
     return df.join(side, on, how)

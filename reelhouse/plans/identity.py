@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.graph import connected_components
 from reelhouse.plans.inputs import Inputs
 from reelhouse.plans.logs import staged_logs
+from reelhouse.session import checkpoint_dir
 
 
 def phone_holdings(inputs: Inputs) -> DataFrame:
@@ -26,13 +27,15 @@ def phone_identity_components(spark: SparkSession, source_dir: str) -> DataFrame
     shared by k accounts adds k - 1 edges rather than k * (k - 1) / 2.
     """
     inputs = Inputs(spark, source_dir)
-    holdings = phone_holdings(inputs)
-    hub = holdings.groupBy("phone").agg(F.min("user_id").alias("hub"))
+    checkpoint_dir(spark)
+    holdings = phone_holdings(inputs).checkpoint(eager=True)
+    # Grouped tables are stored before they are joined, so that the joins can split a hot phone or cluster.
+    hub = holdings.groupBy("phone").agg(F.min("user_id").alias("hub")).checkpoint(eager=True)
     edges = holdings.join(hub, "phone").where(F.col("user_id") != F.col("hub")).select(
         F.col("user_id").alias("u"), F.col("hub").alias("v"))
     components = connected_components(edges)
     users = inputs.reviews.where(F.col("cid").isNotNull()).select(F.col("cid").alias("user_id")).distinct()
     labelled = users.join(components.withColumnRenamed("node", "user_id"), "user_id", "left").select(
         "user_id", F.coalesce("component", "user_id").alias("component_id"))
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).cast("long").alias("component_size")).checkpoint(eager=True)
     return labelled.join(sizes, "component_id").select("user_id", "component_id", "component_size")

@@ -3,8 +3,7 @@
 Star reports read the fact's rows with their dimension values. The fact holds
 exactly the complete enriched rows, and resolving a key and joining it back
 returns the value it came from, so the reports group the complete enriched
-rows directly and skip the key round trip (``operators.star.fact_attributes``
-does the join for a written warehouse). Every report aggregates before any
+rows directly and skip the key round trip. Every report aggregates before any
 window, so windows only run over small per-period or per-location series.
 """
 
@@ -23,6 +22,7 @@ from reelhouse.plans.enrich import current_reviews, enriched_from_raw
 from reelhouse.plans.inputs import Inputs
 from reelhouse.plans.logs import extracted_logs, stageable
 from reelhouse.plans.reviews import staged_reviews
+from reelhouse.session import checkpoint_dir
 
 MIN_LOCATION_REVIEWS = 20
 TOP_LOCATIONS = 5
@@ -145,7 +145,8 @@ def top_reviewers(spark: SparkSession, source_dir: str, top: int = TOP_REVIEWERS
 
 def hot_user_share(spark: SparkSession, source_dir: str, threshold: float = HOT_USER_SHARE) -> DataFrame:
     """Authors holding at least 1 % of current reviews, with their share of reviews and of positives."""
-    stats = user_review_stats(spark, source_dir)
+    checkpoint_dir(spark)
+    stats = user_review_stats(spark, source_dir).checkpoint(eager=True)
     totals = stats.agg(F.sum("reviews").alias("reviews"), F.sum("positives").alias("positives")).first()
     total_reviews, total_positives = (totals["reviews"] or 0), (totals["positives"] or 0)
     hot = stats.where(F.col("reviews") >= F.lit(threshold) * F.lit(total_reviews))
@@ -252,23 +253,24 @@ def review_quality_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per batch date: raw review rows, missing ids/authors, blank texts, repeats, corrections."""
     reviews = Inputs(spark, source_dir).reviews
     # A row is a correction when its id was delivered earlier: compare with the id's first arrival.
-    first_arrival = reviews.where(F.col("id_review").isNotNull()).groupBy("id_review").agg(
-        F.min("arrived_at").alias("first_arrived_at"))
-    flagged = reviews.join(first_arrival, "id_review", "left")
-    per_batch = flagged.groupBy("batch_date").agg(
+    # Only rows with an id take part, counted per arrival, so no text and no hot NULL is shuffled.
+    arrivals = reviews.where(F.col("id_review").isNotNull()).groupBy("id_review", "arrived_at", "batch_date").agg(_count().alias("n"))
+    by_id = Window.partitionBy("id_review")  # the few deliveries of one review
+    later = arrivals.withColumn("first_arrived_at", F.min("arrived_at").over(by_id)).where("arrived_at > first_arrived_at")
+    corrections = later.groupBy("batch_date").agg(F.sum("n").cast("long").alias("corrections"))
+    per_batch = reviews.groupBy("batch_date").agg(
         _count().alias("rows"),
         F.count_if(F.col("id_review").isNull()).cast("long").alias("null_id"),
         F.count_if(F.col("cid").isNull()).cast("long").alias("null_user"),
-        F.count_if(is_blank("review_str")).cast("long").alias("blank_text"),
-        F.count_if(F.col("arrived_at") > F.col("first_arrived_at")).cast("long").alias("corrections"))
+        F.count_if(is_blank("review_str")).cast("long").alias("blank_text"))
     # Exact copies are found on a digest of the text, so the text itself is never shuffled.
     fingerprint = reviews.select("batch_date", "id_review", "cid", "arrived_at",
                                  F.sha2(F.col("review_str"), 256).alias("text_digest"),
                                  F.col("review_str").isNull().alias("text_null"))
     distinct_rows = fingerprint.distinct().groupBy("batch_date").agg(_count().alias("distinct_rows"))
-    return per_batch.join(distinct_rows, "batch_date").select(
+    return per_batch.join(distinct_rows, "batch_date").join(corrections, "batch_date", "left").select(
         "batch_date", "rows", "null_id", "null_user", "blank_text",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeats"), "corrections")
+        (F.col("rows") - F.col("distinct_rows")).alias("repeats"), F.coalesce("corrections", F.lit(0).cast("long")).alias("corrections"))
 
 
 def rolling_7day_positive_share(spark: SparkSession, source_dir: str) -> DataFrame:

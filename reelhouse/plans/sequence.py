@@ -22,7 +22,8 @@ from reelhouse.plans.inputs import Inputs
 def sequence_within(df: DataFrame, group: str, order: list[str], carry: list[str]) -> DataFrame:
     """Add ``seq`` (1-based within ``group``) and ``prev_<c>`` for each ``carry`` column."""
     ranked = index_rows(df, [group, *order], "_pos", first=False)
-    starts = ranked.groupBy(group).agg(F.min("_pos").alias("_start"))
+    # Stored first: a group-by directly below a join would keep a hot group's rows in one task.
+    starts = ranked.groupBy(group).agg(F.min("_pos").alias("_start")).checkpoint(eager=True)
     with_seq = ranked.join(starts, group).withColumn("seq", (F.col("_pos") - F.col("_start") + 1).cast("int"))
     prev = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col(group).alias("_prev_group"),
                          *[F.col(c).alias(f"prev_{c}") for c in carry])

@@ -86,8 +86,7 @@ def write_partitioned(df: DataFrame, target: str, field: str, granularity: str =
     column = column or f"{field}_{granularity}"
     period = F.trunc(F.col(field), granularity) if granularity in ("month", "year", "week", "quarter") \
         else F.date_trunc(granularity, F.col(field)).cast("date")
-    (df.withColumn(column, period)
-       .repartition(column)
+    (spread_by_partition(df.withColumn(column, period), [column], df.columns)
        .write.format(fmt).mode("overwrite").partitionBy(column).save(target))
 
 
