@@ -1,6 +1,6 @@
 """Current state of re-delivered records: the latest version per key.
 
-Versions are picked with ``max_by`` inside a hash aggregate, so partial
+Versions are picked with ``max_by`` inside an aggregate, so partial
 aggregation on the map side collapses repeats before anything is shuffled,
 and only the kept columns travel.
 """

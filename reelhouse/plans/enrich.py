@@ -2,7 +2,7 @@
 
 Reviews and logs are re-delivered: exact copies, and corrections that arrive
 later. The current version of an id is its row with the latest
-``arrived_at``. Both sides are reduced to one row per id by a hash aggregate
+``arrived_at``. Both sides are reduced to one row per id by an aggregate
 on the id, which also leaves them partitioned on the join key, so the
 one-to-one join that follows adds no further shuffle.
 """

@@ -309,3 +309,23 @@ def retain_recent_batches(spark: SparkSession, source_dir: str, as_of: str = "20
 
     return retain_partitions(Inputs(spark, source_dir).reviews, "batch_date", expiration_days, as_of)
 
+
+
+def device_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each device's fact reviews per month and its share of that month."""
+    counts = fact_rows(Inputs(spark, source_dir)).groupBy("month", "device").agg(_count().alias("reviews"))
+    whole = F.sum("reviews").over(Window.partitionBy("month"))  # one row per device
+    return counts.select("month", "device", "reviews", (F.col("reviews") / whole).cast("double").alias("share"))
+
+
+def author_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the authors who first reviewed in a month, how many review again in each later month."""
+    rows = fact_rows(Inputs(spark, source_dir)).where(F.col("user_id").isNotNull())
+    active = rows.select("user_id", "month").distinct()
+    # After the distinct, an author has one row per month, however much they write.
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = cohorts.groupBy("cohort_month", since).agg(_count().alias("active"))
+    authors = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("authors", authors).select(
+        "cohort_month", "months_since", "authors", "active", (F.col("active") / F.col("authors")).cast("double").alias("retention"))
