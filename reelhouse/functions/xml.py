@@ -61,6 +61,7 @@ def _first_text(parsed: Column, record: str, element: str) -> Column:
 _ROOT = "_log_root"
 _LAST_CLOSE = "_log_last_close"
 _SELF_CLOSED = "_log_self_closed"
+_TEXT = "_log_text"
 
 
 def _shape_columns(log: Column) -> list[Column]:
@@ -124,11 +125,16 @@ def parse_logs(df: DataFrame, column: str = "log", fields: dict[str, str] = LOG_
     parsed = F.col(_PARSED)
     raw = [_first_text(parsed, record, element).alias(f"raw_{name}") for name, element in fields.items()]
     status = log_status(log, parsed, root, F.col(_ROOT), F.col(_LAST_CLOSE), F.col(_SELF_CLOSED))
-    return with_parse.select(
-        *[F.col(c) for c in df.columns if c != column],
-        status.alias("log_status"),
-        *raw,
-    )
+    kept = [F.col(c) for c in df.columns if c != column]
+    found = with_parse.select(*kept, log.alias(_TEXT), status.alias("log_status"), *raw)
+
+    def plain(name: str, element: str) -> Column:
+        """A field with nested elements comes back as markup; only then is its text asked for by path."""
+        value = F.col(f"raw_{name}")
+        nested = (F.col("log_status") == WELL_FORMED) & value.contains("<")
+        return F.when(nested, F.xpath_string(F.col(_TEXT), F.lit(f"{root}/{record}/{element}"))).otherwise(value).alias(f"raw_{name}")
+
+    return found.select(*kept, "log_status", *[plain(name, element) for name, element in fields.items()])
 
 
 def xpath_value(status: Column, raw: Column) -> Column:

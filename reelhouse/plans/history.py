@@ -26,7 +26,7 @@ from reelhouse.plans.enrich import current_logs, current_reviews, enrich
 from reelhouse.plans.inputs import Inputs
 from reelhouse.plans.logs import FIELDS, extracted_logs, read_log_staging, run_log_job, stageable
 from reelhouse.plans.reviews import read_review_staging, run_review_job, staged_reviews
-from reelhouse.plans.warehouse import declared_tables, write_warehouse
+from reelhouse.plans.warehouse import declared_tables, save_named_tables, write_warehouse
 from reelhouse.session import checkpoint_dir, work_dir
 
 DEFAULT_BATCH = "2023-06-30"
@@ -52,12 +52,23 @@ def stage(spark: SparkSession, inputs: Inputs, layout: Layout, batch_date: str |
     run_log_job(spark, inputs, layout.logs, batch_date=batch_date, date_range=date_range)
 
 
-def rebuild_warehouse(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Rebuild all six warehouse tables from everything staged."""
+def staged_warehouse(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    """All six warehouse tables, computed from everything staged."""
     reviews = read_review_staging(spark, layout.reviews)
     logs = read_log_staging(spark, layout.logs)
     enriched = enrich(current_reviews(reviews), current_logs(logs)).checkpoint(eager=True)
-    return write_warehouse(spark, declared_tables(enriched), layout.warehouse)
+    return declared_tables(enriched)
+
+
+def rebuild_warehouse(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Rebuild all six warehouse tables from everything staged."""
+    return write_warehouse(spark, staged_warehouse(spark, layout), layout.warehouse)
+
+
+def load_named_tables(spark: SparkSession, inputs: Inputs, layout: Layout, dataset: str) -> None:
+    """Stage everything the inputs hold, then replace the six tables of a dataset (a database of the catalog)."""
+    stage(spark, inputs, layout)
+    save_named_tables(spark, staged_warehouse(spark, layout), dataset)
 
 
 def load_batch(spark: SparkSession, inputs: Inputs, layout: Layout, batch_date: str) -> DataFrame:
@@ -233,26 +244,31 @@ def member_values(extracted: DataFrame) -> DataFrame:
             .select("m.dimension", "m.value", "batch_date").where(F.col("value").isNotNull()))
 
 
-def number_members(new_members: DataFrame, start_keys: DataFrame | None = None) -> DataFrame:
-    """Key new members per dimension in (first_batch_date, value) order, after ``start_keys``."""
-    ranked = index_rows(new_members, ["dimension", "first_batch_date", "value"], "_g", first=False)
+def number_members(new_members: DataFrame, start_keys: DataFrame | None = None, since: str = "first_batch_date") -> DataFrame:
+    """Key new members per dimension in (``since``, value) order, after ``start_keys``."""
+    ranked = index_rows(new_members, ["dimension", since, "value"], "_g", first=False)
     starts = ranked.groupBy("dimension").agg(F.min("_g").alias("_g0"))
     keyed = lookup(ranked, starts, "dimension").withColumn("member_key", F.col("_g") - F.col("_g0"))
     if start_keys is not None:
         keyed = keyed.join(F.broadcast(start_keys), "dimension", "left").withColumn(
             "member_key", F.col("member_key") + F.coalesce(F.col("next_key"), F.lit(0)))
-    return keyed.select("dimension", "value", "first_batch_date", F.col("member_key").cast("long"))
+    return keyed.select("dimension", "value", since, F.col("member_key").cast("long"))
+
+
+def add_members(state: DataFrame | None, found: DataFrame, since: str = "first_batch_date") -> DataFrame:
+    """Append the members of ``found`` that are new, with the next keys; no key ever changes."""
+    if state is None:
+        return number_members(found, since=since)
+    new = found.join(state.select("dimension", "value"), ["dimension", "value"], "left_anti")
+    next_keys = state.groupBy("dimension").agg((F.max("member_key") + 1).alias("next_key"))
+    return state.unionByName(number_members(new, next_keys, since))
 
 
 def merge_members(state: DataFrame | None, batch_extracted: DataFrame) -> DataFrame:
     """Append a batch's new members; existing members keep their keys and first dates."""
     firsts = member_values(batch_extracted).groupBy("dimension", "value").agg(
         F.min("batch_date").alias("first_batch_date"))
-    if state is None:
-        return number_members(firsts)
-    new = firsts.join(state.select("dimension", "value"), ["dimension", "value"], "left_anti")
-    next_keys = state.groupBy("dimension").agg((F.max("member_key") + 1).alias("next_key"))
-    return state.unionByName(number_members(new, next_keys))
+    return add_members(state, firsts)
 
 
 def upsert_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:

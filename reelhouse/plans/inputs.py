@@ -6,7 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.schemas import RAW_LOGS, RAW_REVIEWS
 from reelhouse.sources.tables import read_table, stop_word_list
+from reelhouse.sources.text import read_raw_csv
 
 
 class Inputs:
@@ -35,3 +37,19 @@ class Inputs:
     @cached_property
     def stop_list(self) -> list[str]:
         return stop_word_list(self.stop_words)
+
+
+class CsvInputs(Inputs):
+    """Reviews and logs from headered comma-separated drops, the lookup tables from ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, drops: str):
+        super().__init__(spark, folder)
+        self.drops = drops
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return read_raw_csv(self.spark, f"{self.drops}/movie_reviews.csv", RAW_REVIEWS)
+
+    @cached_property
+    def logs(self) -> DataFrame:
+        return read_raw_csv(self.spark, f"{self.drops}/review_logs.csv", RAW_LOGS)

@@ -10,7 +10,7 @@ only that batch's folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import parse_log_date
@@ -36,16 +36,20 @@ def extracted_logs(logs: DataFrame) -> DataFrame:
     )
 
 
-def stageable(extracted: DataFrame) -> DataFrame:
-    """Rows that reach staging: NULL or well-formed logs.
+def keep_parsed(parsed: DataFrame, condition: Column) -> DataFrame:
+    """The rows of parsed logs that meet a condition.
 
     Each row yields zero or one row (an explode of an empty or one-element
-    array) instead of passing through a filter: a filter on the status would
-    be pushed below the projection that parses the XML and parse it twice.
+    array) instead of passing through a filter: a filter on what the parse found
+    would be pushed below the projection that parses the XML and parse it twice.
     """
-    columns = extracted.columns
-    keep = F.when(F.col("log_status") != MALFORMED, F.array(F.struct(*[F.col(c) for c in columns])))
-    return extracted.select(F.explode(F.coalesce(keep, F.array())).alias("_row")).select("_row.*")
+    keep = F.when(condition, F.array(F.struct(*[F.col(c) for c in parsed.columns])))
+    return parsed.select(F.explode(F.coalesce(keep, F.array())).alias("_row")).select("_row.*")
+
+
+def stageable(extracted: DataFrame) -> DataFrame:
+    """Rows that reach staging: NULL or well-formed logs."""
+    return keep_parsed(extracted, F.col("log_status") != MALFORMED)
 
 
 def staged_logs(logs: DataFrame) -> DataFrame:
@@ -81,12 +85,18 @@ def run_log_job(spark: SparkSession, inputs: Inputs, staging: str, batch_date: s
     if date_range is not None:
         rows = rows.where(F.col("batch_date").between(F.lit(date_range[0]).cast("date"),
                                                       F.lit(date_range[1]).cast("date")))
-    append_staged(log_outcomes(rows), staging, "batch_date", salt_cols=["log_id", "arrived_at"])
+    append_staged(log_outcomes(rows), staging, "batch_date", salt_cols=["log_id", "arrived_at"], counted=rows,
+                  dates=[batch_date] if batch_date else [])
+
+
+def read_all_log_staging(spark: SparkSession, staging: str) -> DataFrame:
+    """Staged and quarantined log rows of a staging folder, told apart by ``outcome``."""
+    return read_staged(spark, staging, LOG_OUTCOMES)
 
 
 def read_log_staging(spark: SparkSession, staging: str, outcome: str = STAGED_OUTCOME) -> DataFrame:
     """Staged (or quarantined) log rows of a staging folder."""
-    return read_staged(spark, staging, LOG_OUTCOMES).where(F.col("outcome") == outcome)
+    return read_all_log_staging(spark, staging).where(F.col("outcome") == outcome)
 
 
 def extract_review_logs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,8 +128,7 @@ def log_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
               .when(status == NULL_LOG, "null_log")
               .when(status == MALFORMED, "malformed")
               .when(status == WRONG_ROOT, "wrong_root"))
-    return (parsed.select("id_review", "batch_date", "arrived_at", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return keep_parsed(parsed.select("id_review", "batch_date", "arrived_at", reason.alias("reason")), F.col("reason").isNotNull())
 
 
 def parse_log_dates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,7 +73,8 @@ def run_review_job(spark: SparkSession, inputs: Inputs, staging: str, batch_date
     if date_range is not None:
         rows = rows.where(F.col("batch_date").between(F.lit(date_range[0]).cast("date"),
                                                       F.lit(date_range[1]).cast("date")))
-    append_staged(staged_reviews(rows, inputs.stop_list), staging, salt_cols=["review_id", "arrived_at"])
+    append_staged(staged_reviews(rows, inputs.stop_list), staging, salt_cols=["review_id", "arrived_at"], counted=rows,
+                  dates=[batch_date] if batch_date else [])
 
 
 STAGED_REVIEW_SCHEMA = "user_id bigint, positive_review int, review_id bigint, arrived_at timestamp, batch_date date"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.operators.conform import check_tables, conform_to_schema, validate_tables
-from reelhouse.operators.star import build_dim_date, build_dimension, build_dimensions, build_fact
+from reelhouse.operators.star import build_dim_date, build_dimension, build_dimensions, build_fact, complete_rows
 from reelhouse.plans.enrich import enriched_from_raw
 from reelhouse.plans.inputs import Inputs
 from reelhouse.schemas import WAREHOUSE_TABLES
@@ -54,6 +54,23 @@ def write_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target: s
     return warehouse_counts(spark, target, fmt)
 
 
+def save_named_tables(spark: SparkSession, tables: dict[str, DataFrame], dataset: str, fmt: str = "parquet") -> None:
+    """Check, then replace the six tables ``dataset.name`` in the catalog, dimensions first."""
+    check_tables(spark, tables, WAREHOUSE_TABLES)
+    for name in WAREHOUSE_TABLES:
+        tables[name].write.format(fmt).mode("overwrite").saveAsTable(f"{dataset}.{name}")
+
+
+def readable_fact(spark: SparkSession, dataset: str) -> DataFrame:
+    """The fact of a dataset, with the values its keys stand for."""
+    rows = spark.table(f"{dataset}.fact_movie_analytics")
+    dates = spark.table(f"{dataset}.dim_date").select(F.col("id_date").alias("id_log_date"), "log_date", "season")
+    rows = rows.join(dates, "id_log_date")
+    for value in ("location", "os", "browser"):
+        rows = rows.join(spark.table(f"{dataset}.dim_{value}"), f"id_{value}")
+    return rows.select("id_movie_analytics", "log_date", "season", "location", "os", "browser", "review_score")
+
+
 def warehouse_counts(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Row count of each written warehouse table."""
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -133,7 +150,10 @@ def fact_with_device(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_fact(spark: SparkSession, source_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The fact rows with the ``rows`` smallest keys (the console preview as a table)."""
-    return fact_movie_analytics(spark, source_dir).where(F.col("id_movie_analytics") < rows)
+    enriched = materialised_enriched(Inputs(spark, source_dir))
+    # Keys follow the review ids, so only the first rows need one.
+    first = complete_rows(enriched).orderBy("review_id").limit(rows)
+    return build_fact(first, build_dimensions(enriched))
 
 
 def unreferenced_members(tables: dict[str, DataFrame]) -> DataFrame:

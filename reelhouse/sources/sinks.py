@@ -9,6 +9,7 @@ whole. Writes run in parallel; nothing is coalesced to one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,16 @@ MAX_TRACKED_PARTITIONS = 1_000_000
 
 
 def spread_by_partition(df: DataFrame, partition_cols: list[str], salt_cols: list[str],
-                        target_rows: int = TARGET_ROWS_PER_FILE) -> DataFrame:
+                        target_rows: int = TARGET_ROWS_PER_FILE, counted: DataFrame | None = None) -> DataFrame:
     """Repartition so each partition value is written by ceil(rows / target_rows) tasks.
 
     Rows are counted per partition value first (a pruned, map-side-combined
     aggregate, one row per value). Values above the target get a salt from a
     hash of ``salt_cols``, so a hot value is split into target-sized files
     while small values stay one file each; tasks then write in parallel.
+    ``counted`` may give rows with the same counts that are cheaper to read.
     """
-    counts = df.groupBy(*partition_cols).count().where(F.col("count") > target_rows)
+    counts = (df if counted is None else counted).groupBy(*partition_cols).count().where(F.col("count") > target_rows)
     hot = counts.limit(MAX_TRACKED_PARTITIONS + 1).collect()
     if len(hot) > MAX_TRACKED_PARTITIONS:
         raise ValueError("too many oversized partition values to track; raise target_rows")
@@ -50,22 +52,29 @@ def spread_by_partition(df: DataFrame, partition_cols: list[str], salt_cols: lis
 
 def append_staged(df: DataFrame, path: str, partition_by: str | list[str] = "batch_date",
                   replace_partitions: bool = True, fmt: str = "parquet", salt_cols: list[str] | None = None,
-                  target_rows: int = TARGET_ROWS_PER_FILE) -> None:
+                  target_rows: int = TARGET_ROWS_PER_FILE, counted: DataFrame | None = None,
+                  dates: Sequence[dt.date | str] = ()) -> None:
     """Write rows under their partition folders.
 
     With ``replace_partitions`` (the default) the partitions present in ``df``
     are replaced and all others are left alone, which makes a rerun of a batch
-    idempotent. Without it, rows are appended.
+    idempotent. Without it, rows are appended. ``dates`` names partitions of a
+    single column to replace even if ``df`` has no row for them.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     salt_cols = salt_cols or [c for c in df.columns if c not in cols][:2]
-    spread = spread_by_partition(df, cols, salt_cols, target_rows)
+    spread = spread_by_partition(df, cols, salt_cols, target_rows, counted)
     writer = spread.write.format(fmt).partitionBy(*cols)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
     writer.save(path)
+    if dates:
+        found = (df if counted is None else counted).where(F.col(cols[0]).cast("string").isin([str(d) for d in dates]))
+        present = {str(r[0]) for r in found.select(cols[0]).distinct().collect()}
+        for date in {str(d) for d in dates} - present:
+            df.limit(0).drop(*cols).write.format(fmt).mode("overwrite").save(f"{path}/{cols[0]}={date}")
 
 
 def read_staged(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",

@@ -1,14 +1,14 @@
-"""The continuously maintained fact, kept in Spark's state store.
+"""The continuously maintained fact, kept by Spark's own streaming aggregates.
 
-Two stateful streams, each writing an append-only file sink:
+Two stateful streams, each reduced inside Spark before anything is written:
 
-* members: grouped by dimension; the state holds the dimension's known
-  values and its next key. Values first seen in a micro-batch get the next
-  keys in order of (first arrival, value), so existing keys never change.
-* changes: grouped by review id; the state holds the id's current review
-  version (arrival, score) and current log version (arrival, fields). An id
-  touched by a micro-batch emits its current derived row, numbered by a
-  per-id change counter, only when a newer version arrived.
+* members: the state holds one small entry per dimension value, with its first
+  arrival. Only values that a micro-batch is the first to bring are passed on;
+  they get the next keys in order of (first arrival, value) and are appended to a
+  stored table, so existing keys never change.
+* changes: the state holds each review id's newest score and newest log fields.
+  An id that a micro-batch touches writes its current values under that
+  micro-batch's number, which replaces them if the micro-batch is repeated.
 
 The fact is the latest change per review id whose attributes are complete,
 with its values swapped for member keys. Work per micro-batch is
@@ -17,116 +17,79 @@ proportional to the batch, not to the state.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.dates import parse_log_date
 from reelhouse.functions.mapping import browser_for_os
 from reelhouse.operators.keys import lookup
+from reelhouse.operators.upsert import StoredTable
+from reelhouse.plans.history import MEMBER_DIMENSIONS, add_members
 from reelhouse.plans.logs import FIELDS
+from reelhouse.session import checkpoint_dir
+
+_LOG = ", ".join(f"{c}: string" for c in FIELDS)
+CHANGES = f"review_id long, review struct<arrived_at: timestamp, score: int>, log struct<arrived_at: timestamp, {_LOG}>, batch long"
+MEMBERS = "dimension string, value string, first_arrived_at timestamp, member_key long"
 
-MEMBER_DIMENSIONS = ("device", "location", "os", "browser")
-
-MEMBERS = T.StructType([
-    T.StructField("dimension", T.StringType()), T.StructField("value", T.StringType()),
-    T.StructField("first_arrived_at", T.TimestampType()), T.StructField("member_key", T.LongType()),
-])
-_MEMBER_STATE = T.StructType([T.StructField("next_key", T.LongType()),
-                              T.StructField("known", T.ArrayType(T.StringType()))])
-
-CHANGES = T.StructType(
-    [T.StructField("review_id", T.LongType()), T.StructField("version", T.LongType()),
-     T.StructField("has_review", T.BooleanType()), T.StructField("score", T.IntegerType())]
-    + [T.StructField(c, T.StringType()) for c in FIELDS])
-_ROW_STATE = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("review_at", T.TimestampType()),
-     T.StructField("score", T.IntegerType()), T.StructField("log_at", T.TimestampType())] + [T.StructField(c, T.StringType()) for c in FIELDS])
-
-
-def _assign_members(key, frames, state):
-    import pandas as pd
-
-    batch = pd.concat(list(frames), ignore_index=True)
-    next_key, known = (state.get if state.exists else (0, []))
-    known = set(known or [])
-    firsts = batch.groupby("value", as_index=False)["arrived_at"].min()
-    new = firsts[~firsts["value"].isin(known)].sort_values(["arrived_at", "value"])
-    if new.empty:
-        return
-    keys = list(range(next_key, next_key + len(new)))
-    state.update((next_key + len(new), sorted(known | set(new["value"]))))
-    yield pd.DataFrame({"dimension": key[0], "value": new["value"].values,
-                        "first_arrived_at": new["arrived_at"].values, "member_key": keys})
-
-
-def _update_row(key, frames, state):
-    import pandas as pd
-
-    batch = pd.concat(list(frames), ignore_index=True)
-    current = dict(zip(_ROW_STATE.fieldNames(), state.get)) if state.exists else \
-        {name: None for name in _ROW_STATE.fieldNames()}
-    changed = False
-    reviews = batch[batch["kind"] == "review"]
-    if not reviews.empty:
-        top = reviews.loc[reviews["arrived_at"].idxmax()]
-        if current["review_at"] is None or top["arrived_at"] > current["review_at"]:
-            current["review_at"], current["score"] = top["arrived_at"], int(top["score"])
-            changed = True
-    logs = batch[batch["kind"] == "log"]
-    if not logs.empty:
-        top = logs.loc[logs["arrived_at"].idxmax()]
-        if current["log_at"] is None or top["arrived_at"] > current["log_at"]:
-            current["log_at"] = top["arrived_at"]
-            for c in FIELDS:
-                current[c] = None if pd.isna(top[c]) else top[c]
-            changed = True
-    if not changed:
-        return
-    current["version"] = (current["version"] or 0) + 1
-    state.update(tuple(current[name] for name in _ROW_STATE.fieldNames()))
-    row = {"review_id": key[0], "version": current["version"], "has_review": current["review_at"] is not None,
-           "score": current["score"], **{c: current[c] for c in FIELDS}}
-    yield pd.DataFrame([row]).astype({"score": "Int32", "version": "int64"})
+
+def _start(rows: DataFrame, save: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(save)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
+    return writer.start()
 
 
 def members_stream(events: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """New dimension members with their keys, from the log events of a common event stream."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    """New dimension members with their keys, from the log events of a common event stream.
 
+    A value is new in the micro-batch whose time is the earliest it was seen at, so the
+    clock must not fall back behind an earlier micro-batch. Values that are known
+    already are ignored when they are brought again.
+    """
     logs = events.where(F.col("kind") == "log").withColumn("browser", browser_for_os("os"))
     values = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value"))
                                  for d in MEMBER_DIMENSIONS]))
-    pairs = logs.select("arrived_at", values.alias("m")).select("m.dimension", "m.value", "arrived_at")
-    keyed = pairs.where(F.col("value").isNotNull()).groupBy("dimension").applyInPandasWithState(
-        _assign_members, MEMBERS, _MEMBER_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = keyed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    return writer.start(output)
+    pairs = logs.select("arrived_at", F.current_timestamp().alias("now"), values.alias("m")).where(F.col("m.value").isNotNull())
+    seen = pairs.groupBy("m.dimension", "m.value").agg(F.min("arrived_at").alias("first_arrived_at"), F.min("now").alias("seen_at"))
+    new = seen.where(F.col("seen_at") == F.current_timestamp()).drop("seen_at")
+    checkpoint_dir(events.sparkSession)
+
+    def save(batch: DataFrame, _batch_id: int) -> None:
+        found = batch.checkpoint(eager=True)
+        if not found.isEmpty():
+            StoredTable(found.sparkSession, output).update(lambda old: add_members(old, found, "first_arrived_at"))
+
+    return _start(new, save, checkpoint, available_now)
 
 
 def changes_stream(events: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Current derived row of every review id a micro-batch touches (only when a version changed)."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    """Newest score and log fields of every review id that a micro-batch touches."""
+    review = F.when(F.col("kind") == "review", F.struct("arrived_at", "score"))
+    log = F.when(F.col("kind") == "log", F.struct("arrived_at", *FIELDS))
+    rows = events.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("review_id")).agg(
+        F.max(review).alias("review"), F.max(log).alias("log"))
 
-    rows = events.withColumnRenamed("id", "review_id").groupBy("review_id").applyInPandasWithState(
-        _update_row, CHANGES, _ROW_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    return writer.start(output)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    return _start(rows, save, checkpoint, available_now)
 
 
 def current_fact(spark: SparkSession, changes: str, members: str) -> DataFrame:
     """The fact now: latest change per review id with complete attributes, values swapped for keys."""
-    log = spark.read.schema(CHANGES).parquet(changes)
-    latest = log.groupBy("review_id").agg(F.max_by(F.struct(*CHANGES.fieldNames()), "version").alias("c")).select("c.*")
-    rows = latest.where(F.col("has_review")).select(
+    versions = spark.read.schema(CHANGES).parquet(changes)
+    latest = versions.groupBy("review_id").agg(F.max_by(F.struct("review", "log"), "batch").alias("now"))
+    rows = latest.where("now.review is not null").select("review_id", "now.review.score", "now.log.*").select(
         "review_id", parse_log_date("log_date").alias("log_date"), "device", "location", "os",
         browser_for_os("os").alias("browser"), "score")
     complete = rows.where(F.col("log_date").isNotNull() & F.col("device").isNotNull()
                           & F.col("location").isNotNull() & F.col("os").isNotNull() & F.col("browser").isNotNull())
-    keys = spark.read.schema(MEMBERS).parquet(members)
+    keys = StoredTable(spark, members).read()
+    if keys is None:
+        keys = spark.createDataFrame([], MEMBERS)
     out = complete
     for dim in ("location", "os", "browser"):
         table = keys.where(F.col("dimension") == dim).select(F.col("value").alias(dim),

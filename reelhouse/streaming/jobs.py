@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelhouse.functions.dates import parse_log_date
 
 from reelhouse.functions.xml import MALFORMED
-from reelhouse.plans.logs import FIELDS, extracted_logs, log_outcomes
+from reelhouse.plans.logs import FIELDS, extracted_logs, keep_parsed, log_outcomes, stageable
 from reelhouse.plans.reviews import staged_reviews
 from reelhouse.schemas import RAW_LOGS, RAW_REVIEWS
 
@@ -69,7 +69,7 @@ def daily_log_counts_stream(spark: SparkSession, drops: str, output: str, checkp
     on every batch.
     """
     logs = extracted_logs(drop_stream(spark, drops, RAW_LOGS, max_files_per_trigger))
-    dated = logs.where((F.col("log_status") != MALFORMED) & F.col("id_review").isNotNull()).select(
+    dated = keep_parsed(logs, (F.col("log_status") != MALFORMED) & F.col("id_review").isNotNull()).select(
         "id_review", "arrived_at", parse_log_date("log_date").alias("log_date"))
     dated = dated.where(F.col("log_date").isNotNull()).withColumn("log_ts", F.to_timestamp("log_date"))
     on_time = dated.where(F.col("arrived_at") < F.col("log_ts") + F.expr(f"INTERVAL {late_days + 1} DAYS"))
@@ -126,7 +126,7 @@ def join_reviews_logs_stream(spark: SparkSession, review_drops: str, log_drops:
     reviews = reviews.where(F.col("review_id").isNotNull()).select(
         "review_id", F.col("arrived_at").alias("review_arrived_at"), "positive_review")
     logs = extracted_logs(drop_stream(spark, log_drops, RAW_LOGS, max_files_per_trigger))
-    logs = logs.where((F.col("log_status") != MALFORMED) & F.col("id_review").isNotNull()).select(
+    logs = keep_parsed(logs, (F.col("log_status") != MALFORMED) & F.col("id_review").isNotNull()).select(
         F.col("id_review").alias("log_review_id"), F.col("arrived_at").alias("log_arrived_at"), "os")
     interval = F.expr(f"INTERVAL {hours} HOURS")
     joined = reviews.withWatermark("review_arrived_at", "1 day").join(
@@ -146,8 +146,7 @@ def _common_events(reviews: DataFrame, logs: DataFrame, stop_words: list[str]) -
     r = scored.select(F.lit("review").alias("kind"), F.col("review_id").alias("id"), "arrived_at",
                       F.col("positive_review").cast("int").alias("score"),
                       *[F.lit(None).cast("string").alias(c) for c in FIELDS])
-    ext = extracted_logs(logs).where((F.col("log_status") != MALFORMED) & F.col("id_review").isNotNull())
-    lg = ext.select(F.lit("log").alias("kind"), F.col("id_review").alias("id"), "arrived_at",
+    lg = stageable(extracted_logs(logs)).select(F.lit("log").alias("kind"), F.col("id_review").alias("id"), "arrived_at",
                     F.lit(None).cast("int").alias("score"), *FIELDS)
     return r.unionByName(lg)
 

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.operators.upsert import StoredTable
 from reelhouse.plans import history, logs, reviews
 from reelhouse.schemas import RAW_LOGS, RAW_REVIEWS, STOP_WORDS
 from reelhouse.session import work_dir
@@ -47,7 +48,7 @@ def setup(spark):
 
 def _land(spark, rows, schema, folder, month_filter):
     chunk = [r for r in rows if month_filter(r[-1])]
-    spark.createDataFrame(chunk, schema).write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame(chunk, schema).coalesce(1).write.mode("errorifexists").parquet(folder)
 
 
 def _two_legs(spark, root, setup_rows, start):
@@ -112,3 +113,8 @@ def test_streamed_fact_equals_merged_fact(spark, setup):
     cols = ["review_id", "log_date", "review_score"]
     assert _bag_equal(got.select(*cols), merged.select(*cols))
     assert {r.review_id: r.review_score for r in got.collect()} == {1: 0, 2: 0, 3: 0, 4: 1}
+    keys = {(r.dimension, r.value): r.member_key for r in StoredTable(spark, f"{root}/state/members").read().collect()}
+    # In order of first arrival; review 9's log and review 3's broken one came first.
+    assert [keys["os", name] for name in ("Linux", "FreeBSD", "Apple iOS", "Microsoft Windows")] == [0, 1, 2, 3]
+    assert [keys["device", name] for name in ("Mobile", "Tablet")] == [0, 1]
+    assert {r.review_id: r.os_key for r in got.collect()} == {1: 0, 2: 2, 3: 0, 4: 3}
