@@ -329,3 +329,18 @@ def author_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     authors = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
     return counts.withColumn("authors", authors).select(
         "cohort_month", "months_since", "authors", "active", (F.col("active") / F.col("authors")).cast("double").alias("retention"))
+
+
+def review_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch date: how many seconds after the start of their log date the logs arrived.
+
+    The percentiles are exact: they come from the counts of each latency.
+    """
+    logs = stageable(extracted_logs(Inputs(spark, source_dir).logs)).select("batch_date", "arrived_at", parse_log_date("log_date").alias("log_date"))
+    seconds = F.unix_seconds("arrived_at") - F.unix_date("log_date").cast("long") * 86400
+    counts = logs.where(F.col("log_date").isNotNull()).groupBy("batch_date", seconds.alias("seconds")).agg(_count().alias("n"))
+    batch = Window.partitionBy("batch_date")
+    counts = counts.withColumn("up_to", F.sum("n").over(batch.orderBy("seconds"))).withColumn("all", F.sum("n").over(batch))
+    shares = [F.min(F.when(100 * F.col("up_to") >= p * F.col("all"), F.col("seconds"))).alias(f"p{p}_seconds") for p in (50, 90, 99)]
+    return counts.groupBy("batch_date").agg(F.sum("n").alias("logs"), F.min("seconds").alias("min_seconds"), *shares,
+                                            F.max("seconds").alias("max_seconds"))
