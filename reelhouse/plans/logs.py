@@ -19,7 +19,7 @@ from reelhouse.functions.xml import LOG_FIELDS, MALFORMED, NULL_LOG, WRONG_ROOT,
 from reelhouse.plans.inputs import Inputs
 from reelhouse.schemas import LOG_OUTCOMES, STAGED_LOGS
 from reelhouse.session import work_dir
-from reelhouse.sources.sinks import append_staged, read_staged
+from reelhouse.sources.sinks import append_staged, read_staged, staged_dates
 
 STAGED_OUTCOME = "staged"
 QUARANTINED_OUTCOME = "quarantined"
@@ -86,7 +86,7 @@ def run_log_job(spark: SparkSession, inputs: Inputs, staging: str, batch_date: s
         rows = rows.where(F.col("batch_date").between(F.lit(date_range[0]).cast("date"),
                                                       F.lit(date_range[1]).cast("date")))
     append_staged(log_outcomes(rows), staging, "batch_date", salt_cols=["log_id", "arrived_at"], counted=rows,
-                  dates=[batch_date] if batch_date else [])
+                  dates=[batch_date] if batch_date else staged_dates(spark, staging, date_range))
 
 
 def read_all_log_staging(spark: SparkSession, staging: str) -> DataFrame:

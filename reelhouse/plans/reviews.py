@@ -23,7 +23,7 @@ from reelhouse.functions.text import (
 )
 from reelhouse.plans.inputs import Inputs
 from reelhouse.session import work_dir
-from reelhouse.sources.sinks import append_staged
+from reelhouse.sources.sinks import append_staged, staged_dates
 from reelhouse.schemas import STAGED_REVIEWS
 
 KEYWORD = "good"
@@ -74,7 +74,7 @@ def run_review_job(spark: SparkSession, inputs: Inputs, staging: str, batch_date
         rows = rows.where(F.col("batch_date").between(F.lit(date_range[0]).cast("date"),
                                                       F.lit(date_range[1]).cast("date")))
     append_staged(staged_reviews(rows, inputs.stop_list), staging, salt_cols=["review_id", "arrived_at"], counted=rows,
-                  dates=[batch_date] if batch_date else [])
+                  dates=[batch_date] if batch_date else staged_dates(spark, staging, date_range))
 
 
 STAGED_REVIEW_SCHEMA = "user_id bigint, positive_review int, review_id bigint, arrived_at timestamp, batch_date date"

@@ -11,14 +11,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelhouse.operators.keys import lookup
+from reelhouse.session import checkpoint_dir
 
 # Rows per written file before a partition value is split over several files.
 TARGET_ROWS_PER_FILE = 2_000_000
-MAX_TRACKED_PARTITIONS = 1_000_000
 
 
 def spread_by_partition(df: DataFrame, partition_cols: list[str], salt_cols: list[str],
@@ -26,28 +28,37 @@ def spread_by_partition(df: DataFrame, partition_cols: list[str], salt_cols: lis
     """Repartition so each partition value is written by ceil(rows / target_rows) tasks.
 
     Rows are counted per partition value first (a pruned, map-side-combined
-    aggregate, one row per value). Values above the target get a salt from a
-    hash of ``salt_cols``, so a hot value is split into target-sized files
+    aggregate). Values above the target are looked up in that small table and get a
+    salt from a hash of ``salt_cols``, so a hot value is split into target-sized files
     while small values stay one file each; tasks then write in parallel.
     ``counted`` may give rows with the same counts that are cheaper to read.
     """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    value = F.to_json(F.struct(*partition_cols)).alias("_value")
     counts = (df if counted is None else counted).groupBy(*partition_cols).count().where(F.col("count") > target_rows)
-    hot = counts.limit(MAX_TRACKED_PARTITIONS + 1).collect()
-    if len(hot) > MAX_TRACKED_PARTITIONS:
-        raise ValueError("too many oversized partition values to track; raise target_rows")
-    key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in partition_cols])
-    splits = F.lit(1)
-    if hot:
-        pairs = []
-        for row in hot:
-            value = "\u0001".join("" if row[c] is None else str(row[c]) for c in partition_cols)
-            pairs += [F.lit(value), F.lit(-(-row["count"] // target_rows))]
-        splits = F.coalesce(F.try_element_at(F.create_map(*pairs), key), F.lit(1))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), splits.cast("long"))
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism,
-                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                sum(-(-r["count"] // target_rows) for r in hot))
-    return df.repartition(tasks, *[F.col(c) for c in partition_cols], salt)
+    large = counts.select(value, F.ceil(F.col("count") / target_rows).alias("_files")).checkpoint(eager=True)
+    files = large.agg(F.sum("_files")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), files)
+    if not files:
+        return df.repartition(tasks, *partition_cols)
+    salt = F.pmod(F.xxhash64(*salt_cols), F.coalesce("_files", F.lit(1)))
+    return lookup(df.withColumn("_value", value), large, "_value", "left").repartition(tasks, *partition_cols, salt).select(df.columns)
+
+
+def staged_dates(spark: SparkSession, path: str, date_range: tuple[str, str] | None = None,
+                 column: str = "batch_date") -> list[dt.date]:
+    """The dates that a staging folder holds rows of, within an inclusive range if one is given."""
+    try:
+        staged = spark.read.schema(f"{column} date").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    rows = staged.where(F.col(column).isNotNull())
+    if date_range is not None:
+        rows = rows.where(F.col(column).between(*[F.lit(d).cast("date") for d in date_range]))
+    return [r[0] for r in rows.distinct().collect()]
 
 
 def append_staged(df: DataFrame, path: str, partition_by: str | list[str] = "batch_date",

@@ -117,6 +117,39 @@ def test_star_reports(spark, odd_dir, raw, staged):
         k: (len(v), min(v), max(v)) for k, v in length.items()}
 
 
+def test_device_and_system_pairs(spark, odd_dir, raw, staged):
+    review, log = ({r[key]: r for r in sorted(rows, key=lambda r: r["arrived_at"]) if r[key] is not None}
+                   for rows, key in ((raw[0], "id_review"), (staged, "id_review")))
+    pairs = defaultdict(list)
+    for key in review.keys() & log.keys():
+        pairs[log[key]["device"], log[key]["os"]].append("good" in tokens(review[key]["review_str"]))
+    assert {(r.device, r.os): (r.reviews, r.positives) for r in reports.device_os_matrix(spark, odd_dir).collect()} == {
+        k: (len(v), sum(v)) for k, v in pairs.items()}
+
+
+def test_late_arrivals(spark, odd_dir, staged):
+    newest = {r["id_review"]: r for r in sorted(staged, key=lambda r: r["arrived_at"]) if r["id_review"] is not None}
+    late = {(key, date, r["batch_date"], (r["batch_date"] - date).days) for key, r in newest.items()
+            if (date := read_date(r["log_date"])) and (r["batch_date"] - date).days > 7}
+    assert late and {tuple(r) for r in reports.late_arrivals(spark, odd_dir).collect()} == late
+
+
+def test_backfill_replaces_its_range_only(spark, odd_dir, raw, staged):
+    tables, last, raw = first_batches(spark, odd_dir, raw, 12)
+    layout = history.Layout(work_dir(spark, "backfill-test"))
+    dates = sorted({r["batch_date"] for rows in raw for r in rows})
+    first, middle = dates[0], dates[len(dates) // 2]
+    n_reviews, n_logs = Counter(r["batch_date"] for r in raw[0]), Counter(r["batch_date"] for r in staged)
+    history.backfill(spark, tables, layout, str(first), str(middle - dt.timedelta(days=1)))
+    got = history.backfill(spark, tables, layout, str(middle), str(last)).collect()
+    assert {tuple(r) for r in got} == {(d, n_reviews[d], n_logs[d]) for d in dates if d >= middle}
+    assert spark.read.parquet(f"{layout.warehouse}/fact_movie_analytics").count() == len(fact_at(raw, staged, last))
+    tables.reviews = tables.reviews.where(F.col("batch_date") != last)
+    history.backfill(spark, tables, layout, str(middle), str(last))
+    left = Counter(r.batch_date for r in reviews.read_review_staging(spark, layout.reviews).collect())
+    assert left == {d: n for d, n in n_reviews.items() if d != last}
+
+
 def test_preview_is_the_start_of_the_fact(spark, odd_dir, raw, staged):
     fact = fact_at(raw, staged)
     whole = {r.id_movie_analytics: r for r in warehouse.fact_movie_analytics(spark, odd_dir).collect()}

@@ -1,6 +1,7 @@
 """Odd XML shapes, reruns of a date, and empty tables; all rows are made up for the tests."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from reelhouse.functions.xml import parse_logs
 from reelhouse.plans import history, logs, reviews
 from reelhouse.schemas import RAW_LOGS, RAW_REVIEWS, STOP_WORDS
 from reelhouse.session import work_dir
+from reelhouse.sources.sinks import append_staged
 
 LOG = "<reviewlog><log><logDate>04-25-2021</logDate><os>Linux</os><device>Mobile</device><location>Rome</location></log></reviewlog>"
 DAY, ARRIVED = dt.date(2021, 4, 26), dt.datetime(2021, 4, 26, 5)
@@ -53,3 +55,14 @@ def test_empty_tables_give_empty_results(spark):
     assert reviews.score_reviews(spark, folder).count() == 0
     assert logs.extract_review_logs(spark, folder).count() == 0
     assert history.load_daily_batch(spark, folder).agg(F.count("*")).first()[0] == 6
+
+
+def test_a_large_date_is_written_in_several_files(spark):
+    folder = work_dir(spark, "large-date")
+    day = F.when(F.col("id") < 900, F.lit(DAY)).when(F.col("id") < 950, F.lit(DAY) + F.expr("interval 1 day"))
+    rows = spark.range(1000).withColumn("batch_date", day.cast("date")).withColumn("n", F.col("id"))
+    append_staged(rows, folder, target_rows=100)
+    back = spark.read.parquet(folder)
+    assert back.select("id", "n").exceptAll(rows.select("id", "n")).count() == 0 and back.count() == 1000
+    files = Counter(r.batch_date for r in back.select("batch_date", F.input_file_name()).distinct().collect())
+    assert files[DAY] > 1 and files[None] == 1 and len(files) == 3
