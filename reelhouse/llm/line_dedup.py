@@ -1,4 +1,4 @@
-"""Removes lines that nearly repeat an earlier line, in built-in functions only.
+"""Removes lines that repeat or nearly repeat an earlier line, in built-in functions only.
 
 An exact set-similarity join over the distinct words of each line. The words are put
 in order of rarity; two similar lines must then share one of their first few
@@ -18,14 +18,18 @@ _PAGE = 1 << 10
 _SPACES = "[\\x20\\x09-\\x0D]+"
 
 
+def _in_order(line: Column) -> Column:
+    return F.array_remove(F.split(line, _SPACES), "")
+
+
 def _words(line: Column) -> Column:
-    return F.array_distinct(F.array_remove(F.split(line, _SPACES), ""))
+    return F.array_distinct(_in_order(line))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, words``: every line of the documents that have an id."""
+    """``doc_id, line, content, words``: every line of the documents that have an id."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    return lines.select("doc_id", "line", _words(F.col("content")).alias("words"))
+    return lines.select("doc_id", "line", "content", _words(F.col("content")).alias("words"))
 
 
 def word_frequencies(docs: DataFrame) -> bytes:
@@ -66,20 +70,26 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) ->
 
     A line repeats another when they share ``percent`` of the distinct words that
     either has. Earlier means a smaller id, or a line further up in the same
-    document. Lines with fewer than ``least_words`` distinct words are left alone: short
-    ones are equal by chance. So are rows without an id or text; rows with the same
-    id count as one document.
+    document. A line with fewer than ``least_words`` distinct words says too little to
+    be compared by shares; it repeats another when both have the same words in the same
+    order. Blank lines are left alone, and so are rows without an id or text; rows with
+    the same id count as one document.
     """
     spark = docs.sparkSession
     lines = _lines(docs)
     frequencies = word_frequencies(docs)
-    ordered = lines.select("doc_id", "line", _by_rarity(F.col("words"), frequencies).alias("words"))
+    ordered = lines.select("doc_id", "line", "content", _by_rarity(F.col("words"), frequencies).alias("words"))
     n = F.size("words")
+    short = n < least_words
+
+    def key(seed: int) -> Column:
+        return F.when(short, F.xxhash64(F.lit(seed), _in_order(F.col("content")))).otherwise(F.xxhash64(F.lit(seed), "words"))
+
     first = n - F.ceil(n * percent / 100.0).cast("int") + 1
     path = work_dir(spark, "lines")
-    ordered.select("doc_id", "line", n.alias("n"), F.xxhash64("words").alias("key_a"), F.xxhash64(F.lit(1), "words").alias("key_b"),
-                   F.slice("words", F.lit(1), first).alias("rare")).write.parquet(path)
-    stored = spark.read.parquet(path).where(F.col("n") >= least_words)
+    ordered.where(n > 0).select("doc_id", "line", n.alias("n"), key(0).alias("key_a"), key(1).alias("key_b"),
+                                F.when(~short, F.slice("words", F.lit(1), first)).alias("rare")).write.parquet(path)
+    stored = spark.read.parquet(path)
 
     sets = stored.groupBy("key_a", "key_b").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.max("n").alias("n"), F.min("rare").alias("rare"))
     path = work_dir(spark, "line-sets")
@@ -88,7 +98,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) ->
     copies = stored.join(sets.select("key_a", "key_b", F.col("doc_id").alias("own_doc"), F.col("line").alias("own_line")), ["key_a", "key_b"]).where(
         "doc_id != own_doc or line != own_line").select("doc_id", "line")
 
-    rare = sets.select(F.posexplode("rare").alias("at", "word"), "doc_id", "line", "n")
+    rare = sets.where(F.col("n") >= least_words).select(F.posexplode("rare").alias("at", "word"), "doc_id", "line", "n")
     # Most repeats are found beside the earliest line that has the word; only lines
     # that aren't are joined with all earlier ones, so a group of copies makes few pairs.
     leaders = rare.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "at")).alias("e")).select("e.at", "word", "e.doc_id", "e.line", "e.n")

@@ -190,16 +190,20 @@ def test_repeated_lines_match_brute_force(spark, none):
     r = random.Random(3)
     line = [" ".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=30)) for _ in range(6)]
     long = " ".join(f"w{i}" for i in range(40))
-    texts = [None, "", "\n\n", line[0] + "\nshort one\n" + line[1], "short one\n" + line[1] + "\n" + line[2], long, long + " more", long + " a b c d e f g", line[2] + "\n" + line[2]]
+    texts = [None, "", "\n\n", line[0] + "\nshort one\n" + line[1], "short one\n" + line[1] + "\n" + line[2], long, long + " more", long + " a b c d e f g", line[2] + "\n" + line[2],
+             "All rights reserved.\n\none short", " All  rights reserved.\r\n\nno", "no no\nno"]
     rows = [(i, t, -1) for i, t in enumerate(texts)]
-    seen, expected = [], {}
+    seen, short, expected = [], [], {}
     for i, text, _ in rows:
         kept = []
         for x in (text or "").split("\n"):
             own = set(words(x))
-            again = len(own) >= 5 and any(100 * len(own & s) >= 90 * len(own | s) for s in seen)
             if len(own) >= 5:
+                again = any(100 * len(own & s) >= 90 * len(own | s) for s in seen)
                 seen.append(own)
+            else:
+                again = bool(own) and words(x) in short
+                short.append(words(x))
             kept += [] if again else [x]
         expected[i] = None if text is None else "\n".join(kept)
     frame = spark.createDataFrame(rows, "doc_id long, text string, line int")
