@@ -18,7 +18,8 @@ from reelhouse.llm.blocks import stored
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return quality.keep_good(docs)
+    harmful = quality.learn_harmful_beginnings(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return quality.keep_good(docs, harmful=harmful)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

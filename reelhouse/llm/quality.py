@@ -4,7 +4,9 @@ Each rule votes good, votes bad or abstains on a text. No rule decides alone:
 expectation-maximisation estimates from the votes of the whole corpus how often
 each rule is right, and a text stays when the votes, weighted by those
 accuracies, make it more likely good than bad. Form and harm are judged apart,
-since a well-formed text can still insult.
+since a well-formed text can still insult. Lists of insults cover English only; for
+other languages, the beginnings of words that harmful texts use are learned from
+labelled texts.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from reelhouse.session import work_dir
 
 _BLANKS = " \t\n\x0b\f\r"
 _STATS = "__text_stats"
+_BEGINNING = 4
 
 #: Frequent function words of English, Spanish, French and German.
 FUNCTION_WORDS = (
@@ -29,7 +32,7 @@ FUNCTION_WORDS = (
     "der die und das den von zu mit ist im des auf sich ein nicht dem"
 ).split()
 
-#: Words that insult people.
+#: English words that insult people.
 INSULTS = "idiot idiots loser losers moron morons scum stupid pathetic worthless disgusting trash clown imbecile".split()
 
 
@@ -61,8 +64,10 @@ FORM_RULES = (
 )
 
 HARM_RULES = (
-    Rule("several insults", lambda s: s.n_insults >= 2, lambda s: s.n_insults == 0, 0.9),
-    Rule("share of insults", lambda s: 100 * s.n_insults > s.n_words, lambda s: 1000 * s.n_insults < s.n_words, 0.9),
+    # That English insults are missing says nothing about a text in another language.
+    Rule("several insults", lambda s: s.n_insults >= 2, lambda s: (s.n_insults == 0) & (s.maybe_english == 1), 0.9),
+    Rule("share of insults", lambda s: 100 * s.n_insults > s.n_words, lambda s: (1000 * s.n_insults < s.n_words) & (s.maybe_english == 1), 0.9),
+    Rule("harmful beginnings", lambda s: s.harm_permille >= 1000, lambda s: s.harm_permille < 900, 0.9),
 )
 
 RULES = {"form": FORM_RULES, "harm": HARM_RULES}
@@ -92,8 +97,62 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(_bound(keyed, repeated))
 
 
-def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds a struct column of counts over each whole text; a null text has no words."""
+def _beginnings(words: Column) -> Column:
+    return F.transform(words, lambda w: F.lower(F.substring(w, 1, _BEGINNING)))
+
+
+def _harm(words: Column, weights: dict[str, float]) -> Column:
+    """The mean weight of a text's words."""
+    table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
+    telling = F.filter(_beginnings(words), lambda b: b.isin(list(weights)))
+    return F.aggregate(telling, F.lit(0.0), lambda total, b: total + F.element_at(table, b)) / F.greatest(F.size(words), F.lit(1))
+
+
+def _harm_by_language(words: Column, harmful: dict[str, dict[str, float]]) -> Column:
+    """The mean weight in the text's own language; null where nothing was learned."""
+    found = F.lit(None).cast("double")
+    for lang, weights in harmful.items():
+        found = F.when(F.col("lang") == lang, _harm(words, weights)).otherwise(found)
+    return found
+
+
+def learn_harmful_beginnings(docs: DataFrame, labels: DataFrame, texts: int = 10_000, least_texts: int = 10) -> dict[str, dict[str, float]]:
+    """Weights of the word beginnings that harmful texts use more than others, for each language.
+
+    ``docs`` has ``doc_id, text, lang`` and ``labels`` has ``doc_id, toxic``. About
+    ``texts`` labelled texts are read, chosen by a hash of their ids, so the cost doesn't
+    grow with the labels. A beginning counts if a tenth of the harmful texts have it, and
+    at least three, and its share among them is more than e times that among the others.
+    Its weight is the logarithm of that ratio, scaled so that a mean weight of 1 lies halfway
+    between what nine tenths of the harmful texts reach and what 1 % of the others exceed.
+    A language with fewer than ``least_texts`` harmful texts has no weights.
+    """
+    every = max(1, labels.count())
+    chosen = labels.where(F.col("toxic").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) < texts)).select("doc_id", (F.col("toxic") == 1).alias("harmful"))
+    words = F.array_remove(F.split("text", "[\\x20\\x09-\\x0D]+"), "")
+    path = work_dir(docs.sparkSession, "labelled-texts")
+    docs.where("lang is not null and text is not null").join(F.broadcast(chosen), "doc_id").select("lang", "harmful", words.alias("words")).write.parquet(path)
+    sample = docs.sparkSession.read.parquet(path)
+    harmful, other = F.count_if("harmful"), F.count_if(~F.col("harmful"))
+    sizes = sample.groupBy("lang").agg(harmful.alias("all_harmful"), other.alias("all_other")).where(F.col("all_harmful") >= least_texts)
+    used = sample.select("lang", "harmful", F.explode(F.array_distinct(_beginnings(F.col("words")))).alias("beginning")).where(F.length("beginning") == _BEGINNING)
+    counts = used.groupBy("lang", "beginning").agg(harmful.alias("in_harmful"), other.alias("in_other")).join(F.broadcast(sizes), "lang")
+    ratio = (F.col("in_harmful") + 0.5) / (F.col("all_harmful") + 1) / ((F.col("in_other") + 0.5) / (F.col("all_other") + 1))
+    telling = counts.where(F.col("in_harmful") >= F.greatest(F.lit(3), F.col("all_harmful") / 10)).select("lang", "beginning", F.log(ratio).alias("weight")).where("weight > 1")
+    weights: dict[str, dict[str, float]] = {}
+    for row in telling.orderBy("lang", "beginning").collect():
+        weights.setdefault(row["lang"], {})[row["beginning"]] = row["weight"]
+    scored = sample.select("lang", "harmful", _harm_by_language(F.col("words"), weights).alias("score")).where("score is not null")
+    low, high = F.percentile(F.when(F.col("harmful"), F.col("score")), 0.1), F.percentile(F.when(~F.col("harmful"), F.col("score")), 0.99)
+    limits = scored.groupBy("lang").agg(((low + F.coalesce(high, F.lit(0.0))) / 2).alias("limit")).where("limit > 0").collect()
+    return {row["lang"]: {b: w / row["limit"] for b, w in weights[row["lang"]].items()} for row in limits}
+
+
+def with_text_stats(docs: DataFrame, text: str = "text", harmful: dict[str, dict[str, float]] | None = None) -> DataFrame:
+    """Adds a struct column of counts over each whole text; a null text has no words.
+
+    ``harmful`` has the weights of word beginnings for each value of the column ``lang``.
+    """
     value = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(value, "[\\x20\\x09-\\x0D]+"), "")
     lines = F.filter(F.split(value, "\n"), lambda x: F.length(F.translate(x, _BLANKS, "")) > 0)
@@ -114,6 +173,8 @@ def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_capitals": lost("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
         "n_function_words": F.size(F.filter("__words", lambda w: w.isin(FUNCTION_WORDS))),
         "n_closed_lines": F.size(F.filter("__lines", lambda x: F.substring(F.rtrim(x), -1, 1).isin(*'.!?:;"”»…)'))),
+        "maybe_english": F.coalesce(F.col("lang") == "en", F.lit(True)) if "lang" in docs.columns else F.lit(True),
+        "harm_permille": 1000 * _harm_by_language(F.col("__words"), harmful or {}),
         "n_insults": F.regexp_count(value, F.lit(f"(?i)\\b(?:{'|'.join(INSULTS)})\\b")),
     }
     return split.select(*kept, F.struct(*[c.cast("long").alias(k) for k, c in stats.items()]).alias(_STATS))
@@ -189,18 +250,21 @@ def probability_good(ballot: Column, weights: list[tuple[float, float]]) -> Colu
     return 1 / (1 + F.exp(-_log_odds(F.concat(ballot, F.array(F.lit(1))), _weights(weights))))
 
 
-def judge(docs: DataFrame, text: str = "text", least: float = 0.5, rules: dict[str, tuple[Rule, ...]] = RULES) -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", least: float = 0.5, rules: dict[str, tuple[Rule, ...]] = RULES,
+          harmful: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """Each row with a struct ``quality``: the counts, ``base_failed``, ``probability`` and ``kept``.
 
     ``probability`` is that of the topic which speaks most against the text. A
     text that fails the base test never stays. All rows come back, also
     repeated ones; an earlier column ``quality`` is replaced. The votes are
     stored once in the shared work folder, so texts are read a single time.
+    ``harmful`` comes from ``learn_harmful_beginnings``; without it, harm is only
+    found in English.
     """
     spark = docs.sparkSession
     stats = F.col(_STATS)
     path = work_dir(spark, "quality")
-    with_text_stats(docs.drop("quality"), text).withColumn("__votes", F.struct(
+    with_text_stats(docs.drop("quality"), text, harmful).withColumn("__votes", F.struct(
         *[votes(stats, own).alias(topic) for topic, own in rules.items()])).write.parquet(path)
     stored = spark.read.parquet(path)
     judged = stored.where(~base_failed(stats))
@@ -211,8 +275,8 @@ def judge(docs: DataFrame, text: str = "text", least: float = 0.5, rules: dict[s
     return stored.withColumn("quality", verdict).drop(_STATS, "__votes")
 
 
-def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text", harmful: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """The rows whose texts pass, with their columns as they were."""
     renamed = docs.withColumnsRenamed({"quality": "__own_quality"})
-    return judge(renamed, text).where("quality.kept").select(
+    return judge(renamed, text, harmful=harmful).where("quality.kept").select(
         *[F.col("`__own_quality`").alias("quality") if c == "quality" else F.col(f"`{c}`") for c in docs.columns])

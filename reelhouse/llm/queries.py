@@ -33,9 +33,10 @@ def token_file_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text counts and whether the quality rules keep it."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    harmful = quality.learn_harmful_beginnings(docs, _table(spark, folder, "labels"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "probability")
-    return quality.judge(docs).select("doc_id", *[f"quality.{n}" for n in names])
+    return quality.judge(docs, harmful=harmful).select("doc_id", *[f"quality.{n}" for n in names])
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

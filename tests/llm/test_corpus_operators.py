@@ -136,6 +136,24 @@ def test_quality_counts_and_verdicts(spark, none):
     assert quality.judge(none).count() == 0
 
 
+def test_harm_is_learned_for_languages_without_a_word_list(spark):
+    r = random.Random(4)
+    vocabulary = ["".join(r.choices("abdegilmnorstuv", k=7)) for _ in range(400)] + ["der", "die", "und", "nicht"] * 60
+
+    def text(i):
+        # Made-up words stand in for insults.
+        own = r.choices(vocabulary, k=80) + (["Zwoxel", "zwoxig", "quimpf"] if i % 5 == 0 else [])
+        return " ".join(r.sample(own, len(own))) + "."
+
+    docs = spark.createDataFrame([(i, text(i), "de") for i in range(300)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(150)], "doc_id long, toxic int")
+    harmful = quality.learn_harmful_beginnings(docs, labels)
+    assert {"zwox", "quim"} <= set(harmful["de"])
+    kept = {x.doc_id for x in quality.keep_good(docs, harmful=harmful).collect()}
+    assert kept == {i for i in range(300) if i % 5}
+    assert quality.learn_harmful_beginnings(docs, labels.limit(0)) == {}
+
+
 def test_rule_accuracies_follow_agreement(spark):
     rules = tuple(quality.Rule(str(i), None, None, 0.7) for i in range(4))
     r = random.Random(1)
