@@ -35,14 +35,19 @@ def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
 
 
 def selected(heads: np.ndarray) -> np.ndarray:
-    """Places whose value is the least in some run of ``SPREAD`` around them; of equal neighbours, the first."""
+    """Places whose value is the least in some run of ``SPREAD`` around them.
+
+    Of equal neighbours, as in a run of one repeated word, every ``SPREAD``-th and the last.
+    """
     if len(heads) < SPREAD:
         return np.zeros(0, np.int64)
     least = _sliding(heads, SPREAD, np.minimum)
     edge = np.zeros(SPREAD - 1, np.uint64)
     chosen = _sliding(np.concatenate([edge, least, edge]), SPREAD, np.maximum) == heads
-    chosen[1:] &= heads[1:] != heads[:-1]
-    return np.flatnonzero(chosen)
+    at = np.flatnonzero(chosen)
+    new = np.append(True, (at[1:] != at[:-1] + 1) | (heads[at[1:]] != heads[at[:-1]]))
+    start = at[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return at[((at - start) % SPREAD == 0) | np.append(new[1:], True)]
 
 
 class SuffixFinder:
@@ -109,14 +114,19 @@ class SuffixFinder:
             yield part, np.array([len(firsts)], "<i8").tobytes() + firsts.tobytes() + same.astype("<i8").tobytes()
 
     def _pairs(self, rows: np.ndarray, order: np.ndarray) -> np.ndarray:
-        """Matches ``document, start, end, other document`` of each row with the nearest one before it from another document."""
+        """Matches ``document, start, end, other document`` of each row with the nearest ones before and after it from another document."""
         rows = rows[order]
         doc = rows["doc"]
         run = np.append(True, doc[1:] != doc[:-1])
-        before = np.flatnonzero(run)[np.cumsum(run) - 1] - 1
+        firsts, number = np.flatnonzero(run), np.cumsum(run) - 1
+        before, after = firsts[number] - 1, np.append(firsts[1:], len(rows))[number]
+        own = np.arange(len(rows))
+        # The last row of a document's run is the one before the next run already.
+        early, late = before >= 0, (after < len(rows)) & (after > own + 1)
+        every, near = np.concatenate([own[early], own[late]]), np.concatenate([before[early], after[late]])
         found = []
-        for i in np.array_split(np.flatnonzero(before >= 0), max(1, len(rows) // 20_000)):
-            j = before[i]
+        for pairs in np.array_split(np.arange(len(every)), max(1, len(every) // 20_000)):
+            i, j = every[pairs], near[pairs]
             reach = [np.where((same := (rows[n][i] == rows[n][j]) & (rows[n][i] != 0)).all(axis=1), same.shape[1], np.argmin(same, axis=1)) for n in ("left", "right")]
             long = np.flatnonzero((reach[0] + reach[1] >= self.least) & (reach[1] >= HEAD))
             i, j, left, right = i[long], j[long], reach[0][long], reach[1][long]
@@ -138,6 +148,15 @@ class SuffixFinder:
             real = (first["doc"] != same[:, 0]) & (left + right >= self.least)
             for doc, place, other in ((same[:, 0], same[:, 1], first["doc"]), (first["doc"], first["place"], same[:, 0])):
                 found.append(np.stack([doc, place - left, place + right, other], axis=1)[real])
+            # A document can have the same words around several places; each of them matches what the first one does.
+            within = first["doc"] == same[:, 0]
+            again = first[within]
+            again["place"] = same[within, 1]
+            rows.append(again)
+            partner = np.full(n, _NO_ID)
+            partner[same[real, 2]] = same[real, 0]
+            known = within & np.isin(same[:, 2], same[real, 2])
+            found.append(np.stack([same[:, 0], same[:, 1] - left, same[:, 1] + right, partner[same[:, 2]]], axis=1)[known])
         rows = np.concatenate(rows)
         text = {k: np.ascontiguousarray(rows[k]).view(f"S{rows[k].shape[1] * 4}")[:, 0] for k in ("left", "right")}
         head = np.ascontiguousarray(rows["right"][:, :self.least - self.before]).view(f"S{(self.least - self.before) * 4}")[:, 0]

@@ -90,6 +90,24 @@ def test_shared_passages_are_found(docs, none):
     assert suffixes.find_shared_passages(none).count() == 0
 
 
+def test_shared_runs_of_one_word_are_found_in_full(spark):
+    r = random.Random(6)
+
+    def other(n):
+        return [f"w{r.randrange(10**9)}" for _ in range(n)]
+
+    texts = [other(40) + ["same"] * 500 + other(30), other(90) + ["same"] * 230 + other(60), ["same"] * 300, other(50) + ["na"] * 90, ["na"] * 140 + other(45), other(200)]
+    places = collections.defaultdict(set)
+    for i, t in enumerate(texts):
+        for k in range(len(t) - 49):
+            places[tuple(t[k:k + 50])].add(i)
+    expected = {(i, k + j) for i, t in enumerate(texts) for k in range(len(t) - 49) if len(places[tuple(t[k:k + 50])]) > 1 for j in range(50)}
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for rows in (frame.coalesce(1), frame.repartition(6, "doc_id")):
+        got = suffixes.find_shared_passages(rows).collect()
+        assert {(x.doc_id, x.first_word + j) for x in got for j in range(x.n_words)} == expected
+
+
 def test_near_duplicates_match_brute_force(docs, none):
     sets = {}
     for i, text, *_ in made_up_rows():
