@@ -17,10 +17,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.words import text_blocks, window_hashes
+from reelhouse.llm.words import Block, span_hashes, text_blocks, window_hashes
 
 _K1, _B = 1.2, 0.75
 _BLOCK = 16
+_SOLID = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
+
+def _hashes(block: Block) -> np.ndarray:
+    """A hash per word without the punctuation and symbols at its edges; a word of nothing else stays as it is."""
+    data = block.data
+    solid = _SOLID[data]
+    # Punctuation of two bytes (such as « and ¿) and of three (such as ” and …) in UTF-8.
+    two = np.flatnonzero((data[:-1] == 0xC2) & (data[1:] >= 0xA0))
+    three = np.flatnonzero((data[:-2] == 0xE2) & ((data[1:-1] == 0x80) | (data[1:-1] == 0x81)))
+    for at in (two, two + 1, three, three + 1, three + 2):
+        solid[at] = False
+    places, count = np.flatnonzero(solid), np.append(0, np.cumsum(solid))
+    starts, ends = block.starts.copy(), block.ends.copy()
+    some = np.flatnonzero(count[ends] > count[starts])
+    starts[some], ends[some] = places[count[starts[some]]], places[count[ends[some]] - 1] + 1
+    return span_hashes(data, starts, ends)
 
 
 def _terms(items: DataFrame) -> DataFrame:
@@ -30,7 +47,7 @@ def _terms(items: DataFrame) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch.column("text"), lower=True):
                 n = np.diff(block.first)
-                pairs = np.stack([block.text_of_word().astype(np.uint64), block.word_hashes()], axis=1)
+                pairs = np.stack([block.text_of_word().astype(np.uint64), _hashes(block)], axis=1)
                 distinct, tf = np.unique(pairs, axis=0, return_counts=True) if len(pairs) else (pairs, np.zeros(0, np.int64))
                 owner = distinct[:, 0].astype(np.int64)
                 yield pa.RecordBatch.from_arrays([
@@ -149,16 +166,34 @@ def _words(texts) -> list[np.ndarray]:
     """The word hashes of each text."""
     out = []
     for block in text_blocks(pa.array(texts, pa.string()), lower=True):
-        words = block.word_hashes()
+        words = _hashes(block)
         out += [words[a:b] for a, b in zip(block.first[:-1], block.first[1:])]
     return out
 
 
+def _in_order(item: list[int], passage: list[int]) -> int:
+    """The most words of the item that follow each other in its order within one more word of the passage than it has."""
+    own, best = set(item), 0
+    for start in [k for k, word in enumerate(passage) if word in own]:
+        row = [0] * (len(item) + 1)
+        for word in passage[start:start + len(item) + 1]:
+            last = row
+            row = [0]
+            for k, x in enumerate(item):
+                row.append(last[k] + 1 if x == word else max(last[k + 1], row[k]))
+        best = max(best, row[-1])
+    return best
+
+
 def _share(item: np.ndarray, passage: np.ndarray, size: int) -> float:
-    """How many of the item's word windows the passage has; an empty part counts as found."""
+    """How many of the item's word windows the passage has; an empty part counts as found.
+
+    One changed word can break most windows of a short item, so there its single words count, in order.
+    """
     if not len(item):
         return 1.0
-    size = min(size, len(item))
+    if len(item) < 3 * size - 1:
+        return _in_order(item.tolist(), passage.tolist()) / len(item)
     own = np.unique(window_hashes(item, size))
     return float(np.isin(own, window_hashes(passage, size)).mean())
 
@@ -171,7 +206,8 @@ def find_test_items(docs: DataFrame, items: DataFrame, least: float = 0.6, overl
     and ``answer``. Whole texts are searched in overlapping passages that hold
     the longest item of the block in full. A match scores ``least`` of the
     item's own BM25 score and holds at least the share ``overlap`` of the
-    ``window``-word runs of the question, and of the answer. Each document and
+    ``window``-word runs of the question, and of the answer; of a short one, that share
+    of its words in order. Punctuation and symbols at the edges of words don't count. Each document and
     item gives one row, its best. Items without an id or words match nothing; a
     null text has no passages.
 
@@ -213,7 +249,7 @@ def _search(docs, table, items, least, overlap, window, schema) -> DataFrame:
         for batch in batches:
             rows = []
             for block in text_blocks(batch.column("text"), lower=True):
-                words, text = block.word_hashes(), block.text_of_word()
+                words, text = _hashes(block), block.text_of_word()
                 for name in screen.passages(words, text, np.arange(len(words)) - block.first[text], stride).tolist():
                     i, start = name >> 32, (name & 0xFFFFFFFF) * stride
                     passage = words[block.first[i] + start:min(block.first[i] + start + 2 * stride, block.first[i + 1])]

@@ -266,6 +266,17 @@ def test_test_items_are_found_and_clean_texts_stay(spark, docs, none):
     assert decontaminate.find_test_items(docs, items.limit(0)).count() == 0
 
 
+def test_items_with_short_answers_are_found_when_a_word_changed(spark):
+    r = random.Random(9)
+    question = [" ".join(f"term{r.randrange(500)}" for _ in range(25)) for _ in range(20)]
+    answer = ["Paris.", "forty two degrees", "one two three four five six"]
+    items = spark.createDataFrame([(i, q, answer[i % 3]) for i, q in enumerate(question)], "item_id long, question string, answer string")
+    # Deliberately corrupted copies, made up for this test; the last one has no answer.
+    texts = [f"{question[0]} paris.&&&", f"{question[1]} «forty two degrxes»", f"{question[2]} one two thrxe four five six", f"{question[4]} nothing of the kind"]
+    found = decontaminate.find_test_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    assert {(x.doc_id, x.item_id) for x in found.collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_block_max_search_equals_full_scoring():
     r = np.random.default_rng(2)
     items, terms = np.unique(np.stack([np.repeat(np.arange(300), 12), r.zipf(1.3, 3600) % 500]), axis=1)
