@@ -24,18 +24,18 @@ class WordEncoder:
     """Encodes blocks of texts with one tokenizer file.
 
     ``keeps_space``: whether white space yields ids (byte-level encoders, which
-    put one blank in front of a word into the word) or is dropped. Strings of
-    special tokens inside a text are ordinary text. Up to ``held`` words are
-    remembered; then the memory starts afresh, which costs time only.
+    put one blank in front of a word into the word) or is dropped. A text with the
+    name of a special token in it goes to the encoder whole and gets that token's
+    id, as the library does by itself. Up to ``held`` words are remembered; then
+    the memory starts afresh, which costs time only.
     """
 
     def __init__(self, path: str, keeps_space: bool, held: int = 3_000_000):
         self.keeps_space, self.held = keeps_space, held
-        self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True
-        self.parted = Tokenizer.from_file(path)
-        special = {i: t.content for i, t in self.parted.get_added_tokens_decoder().items() if t.special}
+        self.own = Tokenizer.from_file(path)
+        special = {i: t.content for i, t in self.own.get_added_tokens_decoder().items() if t.special}
         self.mark_id, self.mark = max(special.items())
+        self.special = [name.encode() for name in special.values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -46,20 +46,21 @@ class WordEncoder:
 
     def _encode(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of some short strings one after the other, and how many each has."""
-        texts = [u.decode("utf-8", "replace") for u in units]
         ids, sizes = [], []
-        for k in range(0, len(texts), _ENCODE_AT_ONCE):
-            part = texts[k:k + _ENCODE_AT_ONCE]
-            if any("<" in x and self.mark in x for x in part):
-                each = [np.array(self.plain.encode(x, add_special_tokens=False).ids, np.uint32) for x in part]
-                ids += each
-                sizes.append(np.array([len(x) for x in each], np.int64))
-                continue
-            got = self.parted.encode_batch_fast([self.mark.join(part) + self.mark], add_special_tokens=False)[0]
-            flat = np.array(got.ids, np.uint32)
-            ends = np.flatnonzero(flat == self.mark_id)
-            ids.append(flat[flat != self.mark_id])
-            sizes.append(np.diff(ends, prepend=-1) - 1)
+        for k in range(0, len(units), _ENCODE_AT_ONCE):
+            part = units[k:k + _ENCODE_AT_ONCE]
+            named = {i for i, u in enumerate(part) if any(name in u for name in self.special)}
+            texts = [u.decode("utf-8", "replace") for u in part]
+            joined = self.mark.join("" if i in named else t for i, t in enumerate(texts)) + self.mark
+            flat = np.array(self.own.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            size, flat = np.diff(np.flatnonzero(flat == self.mark_id), prepend=-1) - 1, flat[flat != self.mark_id]
+            if named:
+                each = np.split(flat, np.cumsum(size)[:-1])
+                for i in named:
+                    each[i] = np.array(self.own.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+                size, flat = np.array([len(x) for x in each], np.int64), np.concatenate(each)
+            ids.append(flat)
+            sizes.append(size)
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _learn(self, keys: np.ndarray, units: list[bytes]) -> None:
@@ -72,7 +73,12 @@ class WordEncoder:
 
     def encode(self, block: Block, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block, each text closed by ``end_id``, and each text's first position."""
-        starts, ends, first = _units(block) if self.keeps_space else (block.starts, block.ends, block.first)
+        starts, ends = _units(block) if self.keeps_space else (block.starts, block.ends)
+        whole = has_other_space(block) & self.keeps_space | _holds(block, self.special)
+        if whole.any():
+            usual = ~whole[np.searchsorted(block.bounds, starts, "right") - 1]
+            starts, ends = (np.sort(np.concatenate([unit[usual], edge[whole]])) for unit, edge in ((starts, block.bounds[:-1]), (ends, block.bounds[1:])))
+        first = np.searchsorted(starts, block.bounds)
         distinct, one, unit = np.unique(span_hashes(block.data, starts, ends), return_index=True, return_inverse=True)
         if len(self.keys) > self.held:
             self._forget()
@@ -92,7 +98,7 @@ class WordEncoder:
         return ids, np.insert(total, 0, 0)[closed]
 
 
-def _has_other_space(block: Block) -> np.ndarray:
+def has_other_space(block: Block) -> np.ndarray:
     """Per text: whether it holds white space beyond the six ASCII ones."""
     d = np.concatenate([block.data, np.zeros(2, np.uint8)])
     a = np.flatnonzero((d == 0xC2) | (d == 0xE1) | (d == 0xE2) | (d == 0xE3))
@@ -106,11 +112,8 @@ def _has_other_space(block: Block) -> np.ndarray:
     return out
 
 
-def _units(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spans that a byte-level encoder treats apart: words with one blank before them, and other space.
-
-    A text with white space beyond ASCII is one span, left whole to the encoder.
-    """
+def _units(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Spans that a byte-level encoder treats apart: words with one blank before them, and other ASCII space."""
     data, text = block.data, block.text_of_word()
     begin = block.bounds[:-1][text]
     before = np.maximum(begin, np.concatenate([[0], block.ends[:-1]])) if len(text) else begin
@@ -123,14 +126,20 @@ def _units(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tail = block.bounds[1:] > last
     starts = np.concatenate([word, before[gap], word[split] - 1, last[tail]])
     ends = np.concatenate([block.ends, rest[gap], word[split], block.bounds[1:][tail]])
-    odd = _has_other_space(block)
-    if odd.any():
-        usual = ~odd[np.searchsorted(block.bounds, starts, "right") - 1]
-        starts = np.concatenate([starts[usual], block.bounds[:-1][odd]])
-        ends = np.concatenate([ends[usual], block.bounds[1:][odd]])
     order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], ends[order]
-    return starts, ends, np.searchsorted(starts, block.bounds)
+    return starts[order], ends[order]
+
+
+def _holds(block: Block, names: list[bytes]) -> np.ndarray:
+    """Per text: whether one of the names occurs in it."""
+    out, data = np.zeros(len(block.bounds) - 1, bool), block.data.tobytes()
+    for name in names:
+        at = data.find(name)
+        while at >= 0:
+            text = np.searchsorted(block.bounds, at, "right") - 1
+            out[text] |= at + len(name) <= block.bounds[text + 1]
+            at = data.find(name, at + 1)
+    return out
 
 
 @lru_cache(maxsize=2)
