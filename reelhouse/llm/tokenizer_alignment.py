@@ -33,6 +33,7 @@ from reelhouse.llm.words import Block, span_hashes, text_blocks
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 _BLOCK = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, sha array<string>, "
           "first array<int>, unit array<int>, first_link array<int>, link array<int>, pair array<long>, uses array<long>")
+_LEARN_AT_ONCE = 20_000  # The libraries' results for a unit take about a kilobyte.
 _SPACE = b"\t\n\x0b\x0c\r "
 
 
@@ -129,10 +130,15 @@ class _Units:
     Up to ``held`` units are remembered; then the memory starts afresh, which costs time only.
     """
 
-    def __init__(self, byte_tokenizer: str, piece_tokenizer: str, held: int = 1_000_000):
+    def __init__(self, byte_tokenizer: str, piece_tokenizer: str, held: int = 400_000):
         self.sides, self.held = (_ByteLevel(byte_tokenizer), _Pieces(piece_tokenizer)), held
         self._forget()
 
+    def make_room(self) -> None:
+        """Forgets everything once more than ``held`` units are known; places found before are void then."""
+        if len(self.keys) > self.held:
+            self._forget()
+
     def _forget(self) -> None:
         self.keys, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.names: list[bytes] = []
@@ -160,14 +166,15 @@ class _Units:
 
     def find(self, keys: np.ndarray, spell: Callable[[np.ndarray], list[bytes]]) -> np.ndarray:
         """The places of some distinct units, given their hashes in ascending order; ``spell`` gives the bytes of new ones."""
-        if len(self.keys) > self.held:
-            self._forget()
         at = np.searchsorted(self.keys, keys)
         new = np.ones(len(keys), bool)
         inside = at < len(self.keys)
         new[inside] = self.keys[at[inside]] != keys[inside]
         if new.any():
-            self._learn(keys[new], spell(np.flatnonzero(new)))
+            unknown = np.flatnonzero(new)
+            for k in range(0, len(unknown), _LEARN_AT_ONCE):
+                some = unknown[k:k + _LEARN_AT_ONCE]
+                self._learn(keys[some], spell(some))
             at = np.searchsorted(self.keys, keys)
         return self.place[at]
 
@@ -189,27 +196,32 @@ def _aligned(texts: pa.Array, doc_ids: list, known: _Units) -> dict:
     """Everything about a block of documents but the counts over the corpus."""
     blank, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
     filled = pc.fill_null(pc.greater(pc.binary_length(texts), 0), False).to_numpy(zero_copy_only=False)
-    block = next(text_blocks(pc.binary_join_element_wise(blank, pc.fill_null(texts, ""), nothing), block_bytes=1 << 62))
-    starts = _unit_starts(block, known.sides[1].joins)
-    ends = np.append(starts[1:], len(block.data))
-    keys, one, unit = np.unique(span_hashes(block.data, starts, ends), return_index=True, return_inverse=True)
-    raw = block.data.tobytes()
-    place = known.find(keys, lambda new: [raw[starts[i]:ends[i]] for i in one[new].tolist()])
+    known.make_room()
+    placed, per_text = [], []
+    for part in text_blocks(pc.binary_join_element_wise(blank, pc.fill_null(texts, ""), nothing)):
+        starts = _unit_starts(part, known.sides[1].joins)
+        ends = np.append(starts[1:], len(part.data))
+        keys, one, unit = np.unique(span_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
+        raw = part.data.tobytes()
+        placed.append(known.find(keys, lambda new: [raw[starts[i]:ends[i]] for i in one[new].tolist()])[unit])
+        per_text.append(np.diff(np.searchsorted(starts, part.bounds)))
+    place, unit = np.unique(np.concatenate(placed), return_inverse=True)
+    size = np.concatenate(per_text)
+    first = np.append(0, np.cumsum(size))
     numbers, names = known.numbers[place], [known.names[i] for i in place.tolist()]
     links = numbers[:, 3]
     first_link = np.append(0, np.cumsum(links))
     pair, link = np.unique(known.pairs[np.repeat(numbers[:, 5] - first_link[:-1], links) + np.arange(first_link[-1])], return_inverse=True)
 
-    first = np.searchsorted(starts, block.bounds)
     sums = np.stack([np.diff(np.append(0, np.cumsum(numbers[unit, k]))[first]) for k in range(5)])
     fine = filled & (sums[4] == 0)
     digest = [hashlib.sha256(b";".join(map(names.__getitem__, unit[x:y].tolist()))).hexdigest() if ok else ""
               for x, y, ok in zip(first[:-1].tolist(), first[1:].tolist(), fine.tolist())]
-    kept = unit[np.repeat(fine, np.diff(first))]
-    used = np.bincount(kept, minlength=len(one))
+    kept = unit[np.repeat(fine, size)]
+    used = np.bincount(kept, minlength=len(place))
     n_a, n_b, n_groups, n_links, _ = np.where(fine, sums, 0)
     return {"doc_id": doc_ids, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "sha": digest,
-            "first": np.append(0, np.cumsum(np.where(fine, np.diff(first), 0))), "unit": kept, "first_link": first_link, "link": link,
+            "first": np.append(0, np.cumsum(np.where(fine, size, 0))), "unit": kept, "first_link": first_link, "link": link,
             "pair": pair, "uses": np.bincount(link, np.repeat(used, links), len(pair)).astype(np.int64)}
 
 
