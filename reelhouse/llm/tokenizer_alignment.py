@@ -33,7 +33,7 @@ from reelhouse.llm.words import Block, span_hashes, text_blocks
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 _BLOCK = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, sha array<string>, "
           "first array<int>, unit array<int>, first_link array<int>, link array<int>, pair array<long>, uses array<long>")
-_LEARN_AT_ONCE = 20_000  # The libraries' results for a unit take about a kilobyte.
+_LEARN_AT_ONCE = 20_000  # The libraries' results take far more memory than the text.
 _SPACE = b"\t\n\x0b\x0c\r "
 
 
@@ -61,15 +61,13 @@ class _ByteLevel(_Side):
         names = [self.own.id_to_token(i) or "" for i in range(count)]
         super().__init__([bytes(alphabet[c] for c in n) if all(c in alphabet for c in n) else n.encode() for n in names])
 
-    def spans(self, units: list[str], data: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Ids, how many each unit has, and the first and last byte of their spans."""
-        found = self.own.encode_batch(units, add_special_tokens=False)
-        counts = np.array([len(x) for x in found], np.int64)
-        ids = np.array([i for x in found for i in x.ids], np.int64)
-        at = np.array([p for x in found for o in x.offsets for p in o], np.int64).reshape(-1, 2)
+    def spans(self, texts: list[str], data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids, and the first and last byte of their spans, for texts that start at the given bytes of ``data``."""
+        found = self.own.encode_batch(texts, add_special_tokens=False)
         char = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        at = char[at + np.repeat(np.searchsorted(char, base[:-1]), counts)[:, None]]
-        return ids, counts, at[:, 0], at[:, 1]
+        at = [np.array(x.offsets, np.int64).reshape(-1, 2) + first for x, first in zip(found, np.searchsorted(char, start).tolist())]
+        at = char[np.concatenate(at)]
+        return np.concatenate([np.array(x.ids, np.int64) for x in found]), at[:, 0], at[:, 1]
 
 
 class _Pieces(_Side):
@@ -87,24 +85,29 @@ class _Pieces(_Side):
             for k in range(1, len(entry)):
                 self.joins[entry[k]] |= entry[k] in _SPACE and entry[k - 1] not in _SPACE
 
-    def spans(self, units: list[str], data: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, ...]:
-        found = [x.pieces[self.skip:] for x in self.own.encode([self.anchor + u for u in units], return_type="proto", num_threads=1)]
-        counts = np.array([len(x) for x in found], np.int64)
-        flat = np.array([v for x in found for p in x for v in (p.id, p.begin, p.end)], np.int64).reshape(-1, 3)
-        start = np.repeat(base[:-1], counts) - len(self.anchor)
-        return flat[:, 0], counts, flat[:, 1] + start, flat[:, 2] + start
+    def spans(self, texts: list[str], data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+        found = self.own.encode([self.anchor + t for t in texts], return_type="proto", num_threads=1)
+        flat = [np.array([(p.id, p.begin + at, p.end + at) for p in x.pieces[self.skip:]], np.int64).reshape(-1, 3)
+                for x, at in zip(found, (start - len(self.anchor)).tolist())]
+        return tuple(np.concatenate(flat).T)
 
 
-def _tokens(side: _Side, units: list[str], data: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Ids, their units, exact first and last bytes, and which units the tokens spell out in full."""
-    ids, counts, begin, end = side.spans(units, data, base)
-    size, unit = side.sizes[ids], np.repeat(np.arange(len(units)), counts)
+def _tokens(side: _Side, data: np.ndarray, base: np.ndarray, closed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Ids, their units, exact first and last bytes, and which units the tokens spell out in full.
+
+    Units lie one after the other in ``data``, from ``base``. They are encoded in long
+    runs; a run ends after each of the ``closed`` units, which end in white space.
+    """
+    start = base[np.append(0, closed + 1)]
+    start = start[start < len(data)]
+    raw = data.tobytes()
+    ids, begin, end = side.spans([raw[a:b].decode() for a, b in zip(start.tolist(), [*start[1:].tolist(), len(data)])], data, start)
+    size, unit = side.sizes[ids], np.searchsorted(base, begin, "right") - 1
     total = np.append(0, np.cumsum(size))
-    before = total[np.cumsum(counts) - counts]
-    exact = base[unit] + total[1:] - before[unit]
+    exact = base[unit] + total[1:] - total[np.searchsorted(unit, unit)]
     end = np.where(end - begin == size, end, exact)
     spelt = np.frombuffer(b"".join(map(side.entries.__getitem__, ids.tolist())), np.uint8)
-    whole = np.bincount(unit, size, len(units)).astype(np.int64) == np.diff(base)
+    whole = np.bincount(unit, size, len(base) - 1).astype(np.int64) == np.diff(base)
     theirs, ours = spelt[np.repeat(whole[unit], size)], np.repeat(whole, np.diff(base))
     wrong = np.flatnonzero(ours)[theirs != data[ours]]
     whole[np.searchsorted(base, wrong, "right") - 1] = False
@@ -147,8 +150,9 @@ class _Units:
 
     def _learn(self, keys: np.ndarray, spelt: list[bytes]) -> None:
         n, base = len(spelt), np.append(0, np.cumsum([len(s) for s in spelt]))
-        data, texts = np.frombuffer(b"".join(spelt), np.uint8), [s.decode() for s in spelt]
-        a, b = (_tokens(side, texts, data, base) for side in self.sides)
+        data = np.frombuffer(b"".join(spelt), np.uint8)
+        closed = np.array([i for i, s in enumerate(spelt) if s[-3:].decode("utf-8", "ignore")[-1:].isspace()], np.int64)
+        a, b = (_tokens(side, data, base, closed) for side in self.sides)
         good = a[4] & b[4]
         a, b = (tuple(v[good[t[1]]] for v in t[:4]) for t in (a, b))
         cuts = np.intersect1d(a[3], b[3], assume_unique=True)
