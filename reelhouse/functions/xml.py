@@ -62,6 +62,7 @@ _ROOT = "_log_root"
 _LAST_CLOSE = "_log_last_close"
 _SELF_CLOSED = "_log_self_closed"
 _TEXT = "_log_text"
+_MIXED = "_log_mixed_case"
 
 
 def _shape_columns(log: Column) -> list[Column]:
@@ -74,19 +75,28 @@ def _shape_columns(log: Column) -> list[Column]:
 
 
 def _has_second_root(log: Column, root_name: Column) -> Column:
-    """Whether more than white space and comments follows the end of the root element.
+    """Whether another element with the root's name begins after the root has ended.
 
-    Only asked where the root's end tag occurs twice. If elements of the same name
-    are nested in the root, its end is taken to be the last tag.
+    Follows how deep the tags of that name are nested; only asked where the name occurs in several tags.
     """
-    end = F.concat(F.lit("</"), root_name)
-    plain = F.regexp_replace(log, "(?s)<!--.*?-->|<!\\[CDATA\\[.*?\\]\\]>", "")
-    head = F.split_part(plain, end, F.lit(1))
+    plain = F.regexp_replace(log, "(?s)<!--.*?-->|<!\\[CDATA\\[.*?\\]\\]>|<\\?.*?\\?>", "")
     begin = F.concat(F.lit("<"), root_name)
-    nested = F.length(head) - F.length(F.replace(head, begin, F.lit(""))) > F.length(begin)
-    after = F.regexp_replace(F.substr(plain, F.length(head) + 1), "^</[^>]*+>", "")
-    again = F.length(log) - F.length(F.replace(log, end, F.lit(""))) > F.length(end)
-    return F.when(again, ~nested & ~F.rlike(after, F.lit("(?s)^" + _MISC + "\\z"))).otherwise(F.lit(False))
+    tag = F.concat(F.lit("</?\\Q"), root_name, F.lit("\\E(?=[ \\t\\r\\n/>])(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+>"))
+
+    def follow(state: Column, found: Column) -> Column:
+        step = F.when(found.startswith("</"), -1).when(found.endswith("/>"), 0).otherwise(1)
+        again = state["again"] | state["begun"] & (state["depth"] == 0)
+        return F.struct((state["depth"] + step).alias("depth"), F.lit(True).alias("begun"), again.alias("again"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("begun"), F.lit(False).alias("again"))
+    several = F.length(log) - F.length(F.replace(log, begin, F.lit(""))) > F.length(begin)
+    return F.when(several, F.aggregate(F.regexp_extract_all(plain, tag, F.lit(0)), start, follow)["again"]).otherwise(F.lit(False))
+
+
+def _names_differ_in_case(log: Column, names: list[str]) -> Column:
+    """Whether a tag is named like one of ``names`` but for the case of its letters; the parser takes them for the same."""
+    either = "|".join(names)
+    return F.rlike(log, F.lit(f"<(?!(?:{either})[ \\t\\r\\n/>])(?i:{either})[ \\t\\r\\n/>]"))
 
 
 def log_status(log: Column, parsed: Column, root: str = ROOT_ELEMENT, root_name: Column | None = None,
@@ -126,13 +136,14 @@ def parse_logs(df: DataFrame, column: str = "log", fields: dict[str, str] = LOG_
     raw = [_first_text(parsed, record, element).alias(f"raw_{name}") for name, element in fields.items()]
     status = log_status(log, parsed, root, F.col(_ROOT), F.col(_LAST_CLOSE), F.col(_SELF_CLOSED))
     kept = [F.col(c) for c in df.columns if c != column]
-    found = with_parse.select(*kept, log.alias(_TEXT), status.alias("log_status"), *raw)
+    mixed = _names_differ_in_case(log, [record, *fields.values()]).alias(_MIXED)
+    found = with_parse.select(*kept, log.alias(_TEXT), status.alias("log_status"), mixed, *raw)
 
     def plain(name: str, element: str) -> Column:
-        """A field with nested elements comes back as markup; only then is its text asked for by path."""
+        """By path where the parse isn't exact: nested elements come back as markup, and names match in any case."""
         value = F.col(f"raw_{name}")
-        nested = (F.col("log_status") == WELL_FORMED) & value.contains("<")
-        return F.when(nested, F.xpath_string(F.col(_TEXT), F.lit(f"{root}/{record}/{element}"))).otherwise(value).alias(f"raw_{name}")
+        inexact = (F.col("log_status") == WELL_FORMED) & (F.col(_MIXED) | value.contains("<"))
+        return F.when(inexact, F.xpath_string(F.col(_TEXT), F.lit(f"{root}/{record}/{element}"))).otherwise(value).alias(f"raw_{name}")
 
     return found.select(*kept, "log_status", *[plain(name, element) for name, element in fields.items()])
 
@@ -152,18 +163,21 @@ def staged_value(status: Column, raw: Column) -> Column:
     return F.when((status == WELL_FORMED) & (trimmed != ""), trimmed)
 
 
+def with_log_status(df: DataFrame, column: str, root: str = ROOT_ELEMENT) -> DataFrame:
+    """Add ``log_status`` alone, from a parse that keeps nothing but its verdict."""
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+    log = F.col(column)
+    checked = df.select("*", F.from_xml(log, f"`{_CORRUPT}` string", options).alias(_PARSED), *_shape_columns(log))
+    status = log_status(log, F.col(_PARSED), root, F.col(_ROOT), F.col(_LAST_CLOSE), F.col(_SELF_CLOSED))
+    return checked.select(*[F.col(c) for c in df.columns], status.alias("log_status"))
+
 
 def extract_xml_fields(df: DataFrame, column: str, paths: dict[str, str], root: str = ROOT_ELEMENT) -> DataFrame:
     """Add one column per XPath in ``paths`` (``{name: xpath}``): the XPath string value.
 
-    For arbitrary paths. XPath is evaluated only on well-formed documents (a
-    parse that keeps nothing but the corrupt-record verdict decides), so a
+    For arbitrary paths. XPath is evaluated only on well-formed documents, so a
     broken document gives NULL instead of failing the job; NULL gives NULL.
     """
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    log = F.col(column)
-    checked = df.select("*", F.from_xml(log, f"`{_CORRUPT}` string", options).alias(_PARSED), *_shape_columns(log))
-    status = log_status(log, F.col(_PARSED), root, F.col(_ROOT), F.col(_LAST_CLOSE), F.col(_SELF_CLOSED))
-    ok = status.isin(WELL_FORMED, WRONG_ROOT)
-    values = [F.when(ok, F.xpath_string(log, F.lit(path))).alias(name) for name, path in paths.items()]
-    return checked.select(*[F.col(c) for c in df.columns], *values)
+    ok = F.col("log_status").isin(WELL_FORMED, WRONG_ROOT)
+    values = [F.when(ok, F.xpath_string(F.col(column), F.lit(path))).alias(name) for name, path in paths.items()]
+    return with_log_status(df, column, root).select(*[F.col(c) for c in df.columns], *values)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.xml import WELL_FORMED, WRONG_ROOT, with_log_status
 from reelhouse.operators.partitioning import spread_if_narrow
 from reelhouse.plans.inputs import Inputs
 
@@ -54,7 +55,8 @@ def element_inventory(logs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
                                              names=["path", "repeated", "blank", "batch_date"])
 
-    given = spread_if_narrow(logs.where(F.col("log").isNotNull()).select("log", "batch_date"))
+    checked = with_log_status(spread_if_narrow(logs.where(F.col("log").isNotNull()).select("log", "batch_date")), "log")
+    given = checked.where(F.col("log_status").isin(WELL_FORMED, WRONG_ROOT))
     found = given.mapInArrow(read, "path string, repeated boolean, blank boolean, batch_date date")
     return found.groupBy("path").agg(
         F.count(F.lit(1)).alias("logs"), F.count_if("repeated").alias("repeated"), F.count_if("blank").alias("blank"),

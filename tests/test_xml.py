@@ -96,3 +96,21 @@ def test_column_operators(spark):
     assert dict(cast_columns(df, {"id_review": "bigint"}).dtypes)["id_review"] == "bigint"
     assert distinct_values(df, ["id_review", "cid"]).count() == 3
     assert [r.id_review for r in preview(df, 2, ["id_review"]).collect()] == [1, 1]
+
+
+def test_names_match_exactly(spark):
+    """Made-up logs whose element names differ only in case."""
+    logs = ["<reviewlog><log><OS>Lin</OS><os>Linux</os></log></reviewlog>", "<reviewlog><LOG><os>A</os></LOG><log><os>B</os></log></reviewlog>",
+            "<reviewlog><log><Os>A</Os></log></reviewlog>", "<reviewlog><log><os>A</os><note><![CDATA[<OS>]]></note></log></reviewlog>"]
+    parsed = parse_logs(spark.createDataFrame(list(enumerate(logs)), "id_review long, log string")).orderBy("id_review")
+    assert [r[0] for r in parsed.select(staged_value(F.col("log_status"), F.col("raw_os"))).collect()] == ["Linux", "B", None, "A"]
+
+
+def test_second_roots_are_malformed(spark):
+    """Made-up logs with one root or two, holding elements named like the root."""
+    one = ["<reviewlog><reviewlogs/></reviewlog>", "<reviewlog><reviewlog a='>'></reviewlog></reviewlog>", "<reviewlog><reviewlog/><log/></reviewlog>",
+           "<reviewlog><!-- </reviewlog><reviewlog> --></reviewlog>", "<reviewlog/>"]
+    two = ["<reviewlog><reviewlogs/></reviewlog><reviewlog></reviewlog>", "<reviewlog><reviewlog></reviewlog></reviewlog><reviewlog></reviewlog>",
+           "<reviewlog/><reviewlog></reviewlog>", "<reviewlog></reviewlog>\n<reviewlog/>", "<reviewlog></reviewlog><reviewlog></reviewlog>"]
+    parsed = parse_logs(spark.createDataFrame(list(enumerate(one + two)), "id_review long, log string")).orderBy("id_review")
+    assert [r.log_status for r in parsed.collect()] == ["ok"] * len(one) + ["malformed"] * len(two)
