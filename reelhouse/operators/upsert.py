@@ -11,48 +11,89 @@ same table as merging them all at once.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reelhouse.sources.commits import CommitLog
+
+
+BUCKETS = 64
 
 
 class StoredTable:
-    """A table in a folder that batches bring up to date.
+    """A table in a folder that batches bring up to date, cut into buckets by a hash of its ``key``.
 
-    An update writes the new rows to a folder of their own and then adds a line to
-    the list of versions. Readers see the old table or the new one, never a part, and
-    an update that fails changes nothing. One job at a time may update a table.
-    Earlier versions stay until the owner of the folder removes them.
+    A change writes new files for the buckets whose keys it touches and leaves the files
+    of all others as they are. Readers see the old table or the new one, never a part,
+    and a change that fails has no effect. One job at a time may change a table. Files
+    of earlier versions stay until the owner of the folder removes them.
+
+    Choose ``buckets`` so that one is a few hundred megabytes. A batch with more keys than
+    buckets touches most of them. The number is fixed by the first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = BUCKETS):
+        self.spark, self.path, self.key, self.buckets = spark, path, key, buckets
+        self.log = CommitLog(spark, f"{path}/versions", "bucket int, buckets int, folder string, columns string")
+
+    def _files(self) -> tuple[int, list]:
+        version, files = self.log.newest()
+        if files:
+            self.buckets = files[0]["buckets"]
+        return version, files
 
-    def _newest(self) -> tuple[int, str] | None:
-        try:
-            versions = self.spark.read.schema("version long, folder string").parquet(f"{self.path}/versions")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+    def _rows(self, files: list) -> DataFrame | None:
+        """The rows of some files; None if the table has never been written."""
+        if not files:
             return None
-        return versions.orderBy(F.desc("version")).first()
+        folders = [f"{self.path}/{f['folder']}" for f in files if f["folder"]]
+        columns = T.StructType.fromJson(json.loads(files[0]["columns"]))
+        return self.spark.read.schema(columns).parquet(*folders) if folders else self.spark.createDataFrame([], columns)
+
+    def _write(self, version: int, kept: list, rows: DataFrame) -> None:
+        """Writes rows to new files and makes these and the ``kept`` ones the newest version."""
+        folder, bucket = f"rows-{uuid.uuid4().hex}", self._bucket().alias("_bucket")
+        spread = rows.select("*", bucket).repartition(max(1, min(self.buckets, rows.sparkSession.sparkContext.defaultParallelism * 4)), "_bucket")
+        spread.write.partitionBy("_bucket").parquet(f"{self.path}/{folder}")
+        columns, marks = rows.schema.json(), self.spark.read.schema("_bucket int").parquet(f"{self.path}/{folder}")
+        written = [(r[0], self.buckets, f"{folder}/_bucket={r[0]}", columns) for r in marks.distinct().collect()]
+        lines = [(f["bucket"], self.buckets, f["folder"], columns) for f in kept if f["folder"]] + written
+        self.log.add(version + 1, lines or [(None, self.buckets, None, columns)])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame | None:
-        """The newest version, or None before the first update."""
-        newest = self._newest()
-        return self.spark.read.parquet(f"{self.path}/{newest[1]}") if newest else None
-
-    def update(self, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Store ``change(rows so far)`` as the newest version and return it."""
-        newest, folder = self._newest(), f"rows-{uuid.uuid4().hex}"
-        change(self.read()).write.parquet(f"{self.path}/{folder}")
-        line = self.spark.createDataFrame([(newest[0] + 1 if newest else 0, folder)], "version long, folder string")
-        line.write.mode("append").parquet(f"{self.path}/versions")
-        return self.spark.read.parquet(f"{self.path}/{folder}")
+        """The newest version, or None before the first change."""
+        return self._rows(self._files()[1])
+
+    def change(self, touched: DataFrame, new_rows: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Replaces the buckets that hold the keys in ``touched`` and returns the whole table.
+
+        ``new_rows`` gets the rows of these buckets so far (None before the first write)
+        and returns what they hold from now on. It must not add keys beyond ``touched``.
+        """
+        version, files = self._files()
+        if not files:
+            self._write(version, [], new_rows(None))
+            return self.read()
+        buckets = {r[0] for r in touched.select(self._bucket()).distinct().collect()}
+        if buckets:
+            old = [f for f in files if f["bucket"] in buckets]
+            rows = self._rows(old) if old else self._rows(files).limit(0)
+            self._write(version, [f for f in files if f["bucket"] not in buckets], new_rows(rows))
+        return self.read()
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Adds rows with new keys in files of their own and returns the whole table."""
+        version, files = self._files()
+        self._write(version, files, rows)
+        return self.read()
 
 
 def summarise(rows: DataFrame, key: str, order: str, payload: list[str], batch: str = "batch_date") -> DataFrame:

@@ -21,7 +21,7 @@ from reelhouse.functions.dates import parse_log_date
 from reelhouse.functions.mapping import browser_for_os
 from reelhouse.operators.keys import index_rows, lookup
 from reelhouse.operators.star import complete_rows
-from reelhouse.operators.upsert import StoredTable, current_view, merge, summarise
+from reelhouse.operators.upsert import BUCKETS, StoredTable, current_view, merge, summarise
 from reelhouse.plans.enrich import current_logs, current_reviews, enrich
 from reelhouse.plans.inputs import Inputs
 from reelhouse.plans.logs import FIELDS, extracted_logs, read_log_staging, run_log_job, stageable
@@ -123,25 +123,26 @@ class CurrentTables:
     of parsed logs. Merging a batch again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.reviews, self.logs, self.members, self.fact = (
-            StoredTable(spark, f"{root}/{name}") for name in ("reviews", "logs", "members", "fact"))
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.reviews, self.logs, self.fact = (
+            StoredTable(spark, f"{root}/{name}", [key], buckets) for name, key in (("reviews", "id_review"), ("logs", "id_review"), ("fact", "review_id")))
+        self.members = StoredTable(spark, f"{root}/members", ["dimension"])
 
     def merge_reviews(self, reviews: DataFrame) -> DataFrame:
         """Latest version of each review; returns the flat table."""
         batch = summarise(reviews, "id_review", "arrived_at", REVIEW_PAYLOAD)
-        state = self.reviews.update(lambda old: merge(old, batch, "id_review"))
+        state = self.reviews.change(reviews.where("id_review is not null"), lambda old: merge(old, batch, "id_review"))
         return current_view(state, "id_review", REVIEW_PAYLOAD, "arrived_at")
 
     def merge_logs(self, logs: DataFrame) -> DataFrame:
         """Latest well-formed log of each review; returns the flat table."""
         batch = summarise(logs, "id_review", "arrived_at", log_payload())
-        state = self.logs.update(lambda old: merge(old, batch, "id_review"))
+        state = self.logs.change(logs.where("id_review is not null"), lambda old: merge(old, batch, "id_review"))
         return current_view(state, "id_review", log_payload(), "arrived_at").drop("deliveries")
 
     def merge_members(self, logs: DataFrame) -> DataFrame:
         """Appends the batch's new dimension members; no key ever changes."""
-        return self.members.update(lambda old: merge_members(old, logs))
+        return self.members.append(new_members(self.members.read(), first_dates(logs)))
 
     def merge_fact(self, reviews: DataFrame, logs: DataFrame, stop_words: list[str]) -> DataFrame:
         """Replaces the fact rows of the reviews that a batch touches; incomplete ones lose theirs."""
@@ -156,7 +157,7 @@ class CurrentTables:
         rows = rows.select("review_id", "log_date", "location_key", "os_key", "browser_key",
                            F.col("positive_review").cast("int").alias("review_score"))
         gone = touched.withColumnRenamed("id_review", "review_id")
-        return self.fact.update(lambda old: rows if old is None else old.join(gone, "review_id", "left_anti").unionByName(rows))
+        return self.fact.change(gone, lambda old: rows if old is None else old.join(gone, "review_id", "left_anti").unionByName(rows))
 
 
 def _history_and_newest(*tables: DataFrame) -> list[Column]:
@@ -255,20 +256,24 @@ def number_members(new_members: DataFrame, start_keys: DataFrame | None = None,
     return keyed.select("dimension", "value", since, F.col("member_key").cast("long"))
 
 
-def add_members(state: DataFrame | None, found: DataFrame, since: str = "first_batch_date") -> DataFrame:
-    """Append the members of ``found`` that are new, with the next keys; no key ever changes."""
+def new_members(state: DataFrame | None, found: DataFrame, since: str = "first_batch_date") -> DataFrame:
+    """The members of ``found`` that ``state`` lacks, with the next keys; no key ever changes."""
     if state is None:
         return number_members(found, since=since)
     new = found.join(state.select("dimension", "value"), ["dimension", "value"], "left_anti")
     next_keys = state.groupBy("dimension").agg((F.max("member_key") + 1).alias("next_key"))
-    return state.unionByName(number_members(new, next_keys, since))
+    return number_members(new, next_keys, since)
+
+
+def first_dates(extracted: DataFrame) -> DataFrame:
+    """The dimension members that a batch of logs holds, and the first date of each."""
+    return member_values(extracted).groupBy("dimension", "value").agg(F.min("batch_date").alias("first_batch_date"))
 
 
 def merge_members(state: DataFrame | None, batch_extracted: DataFrame) -> DataFrame:
-    """Append a batch's new members; existing members keep their keys and first dates."""
-    firsts = member_values(batch_extracted).groupBy("dimension", "value").agg(
-        F.min("batch_date").alias("first_batch_date"))
-    return add_members(state, firsts)
+    """The members so far and a batch's new ones; existing members keep their keys and first dates."""
+    new = new_members(state, first_dates(batch_extracted))
+    return new if state is None else state.unionByName(new)
 
 
 def upsert_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:

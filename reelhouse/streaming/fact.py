@@ -27,7 +27,7 @@ from reelhouse.functions.dates import parse_log_date
 from reelhouse.functions.mapping import browser_for_os
 from reelhouse.operators.keys import lookup
 from reelhouse.operators.upsert import StoredTable
-from reelhouse.plans.history import MEMBER_DIMENSIONS, add_members
+from reelhouse.plans.history import MEMBER_DIMENSIONS, new_members
 from reelhouse.plans.logs import FIELDS
 from reelhouse.session import checkpoint_dir
 
@@ -60,7 +60,8 @@ def members_stream(events: DataFrame, output: str, checkpoint: str, available_no
     def save(batch: DataFrame, _batch_id: int) -> None:
         found = batch.checkpoint(eager=True)
         if not found.isEmpty():
-            StoredTable(found.sparkSession, output).update(lambda old: add_members(old, found, "first_arrived_at"))
+            table = StoredTable(found.sparkSession, output, ["dimension"])
+            table.append(new_members(table.read(), found, "first_arrived_at"))
 
     return _start(new, save, checkpoint, available_now)
 
@@ -87,7 +88,7 @@ def current_fact(spark: SparkSession, changes: str, members: str) -> DataFrame:
         browser_for_os("os").alias("browser"), "score")
     complete = rows.where(F.col("log_date").isNotNull() & F.col("device").isNotNull()
                           & F.col("location").isNotNull() & F.col("os").isNotNull() & F.col("browser").isNotNull())
-    keys = StoredTable(spark, members).read()
+    keys = StoredTable(spark, members, ["dimension"]).read()
     if keys is None:
         keys = spark.createDataFrame([], MEMBERS)
     out = complete

@@ -49,16 +49,36 @@ def test_fact_follows_batches(spark):
     assert load([], []) == second
 
 
-def test_failed_update_leaves_table(spark):
-    table = StoredTable(spark, work_dir(spark, "test-stored"))
+def test_failed_change_leaves_table(spark):
+    table = StoredTable(spark, work_dir(spark, "test-stored"), ["id"], buckets=4)
     assert table.read() is None
-    table.update(lambda old: spark.range(3))
+    table.change(spark.range(3), lambda old: spark.range(3))
     try:
-        table.update(lambda old: old.select(F.raise_error(F.lit("stop")).alias("id")))
+        table.change(spark.range(3), lambda old: old.select(F.raise_error(F.lit("stop")).cast("long").alias("id")))
     except Exception as error:
         assert "stop" in str(error)
     assert table.read().count() == 3
-    assert table.update(lambda old: old.where("id > 0")).count() == 2
+    assert table.change(spark.range(1), lambda old: old.where("id > 0")).count() == 2
+    assert table.change(table.read(), lambda old: old.limit(0)).count() == 0
+    assert _rows(table.append(spark.range(7, 9))) == [(7,), (8,)]
+
+
+def test_small_batch_leaves_other_files(spark):
+    tables = history.CurrentTables(spark, work_dir(spark, "test-buckets"), buckets=16)
+    first = spark.createDataFrame([_review(i % 24, "good", 0)[1:] + (i,) for i in range(400)],
+                                  "cid long, review_str string, batch_date date, arrived_at timestamp, id_review long")
+    tables.merge_reviews(first)
+    before = set(tables.reviews.read().inputFiles())
+    assert len(before) == 16
+    batch = spark.createDataFrame([_review(3, "better", 1), _review(4, "worse", 1)], REVIEWS)
+    merged = tables.merge_reviews(batch)
+    after = set(tables.reviews.read().inputFiles())
+    assert 14 <= len(before & after) < 16 and len(after) == 16
+    assert merged.count() == 400
+    assert {r.id_review: (r.review_str, r.versions) for r in merged.where("id_review in (3, 4, 5)").collect()} == {3: ("better", 2), 4: ("worse", 2), 5: ("good", 1)}
+    members = tables.merge_members(history._parsed(spark.createDataFrame([_log(1, "Linux", 0)], LOGS)))
+    files = set(members.inputFiles())
+    assert files <= set(tables.merge_members(history._parsed(spark.createDataFrame([_log(1, "Apple iOS", 1)], LOGS))).inputFiles())
 
 
 def test_sequence_splits_dominant_group(spark):
