@@ -8,8 +8,11 @@ inside a value survive a write and a read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelhouse.sources.csv_records import read_records
+
 _CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -39,7 +42,10 @@ def write_csv_text(df: DataFrame, path: str, header: bool = True, mode: str = "e
 
 def read_csv_text(spark: SparkSession, path: str, schema: StructType, header: bool = True,
                   multi_line: bool = True) -> DataFrame:
-    """Read comma-separated files by position with an explicit schema."""
+    """Read comma-separated files by position with an explicit schema.
+
+    With ``multi_line``, values may hold line breaks. Large files are split either way.
+    """
     opts = _options(header)
     # The writer leaves NULL as an unquoted empty field and writes '' as "".
     # Reading only unquoted empties as NULL keeps the two apart; the marker
@@ -48,6 +54,10 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType, header: bo
     opts["multiLine"] = "true" if multi_line else "false"
     opts["mode"] = "FAILFAST"
     opts["enforceSchema"] = "true"
+    if multi_line:
+        opts["lineSep"] = "\n"
+        parsed = F.from_csv("text", F.lit(schema.toDDL()), opts).alias("record")
+        return read_records(spark, path, header).select(parsed).select("record.*")
     return spark.read.schema(schema).options(**opts).csv(path)
 
 

@@ -31,6 +31,30 @@ def test_tricky_values_survive(spark):
     assert read_raw_csv(spark, target).count() == len(rows)
 
 
+def test_one_file_is_read_by_many_tasks(spark, tmp_path):
+    """Made-up reviews with quotes and line breaks, in files cut at every few hundred bytes."""
+    texts = ["plain", 'two\nlines and "quotes"', "", None, ",\n,\n" * 200, "a\n\nb", '"', "end"]
+    schema = "id long, text string"
+    rows = [(i, texts[i % len(texts)]) for i in range(300)]
+    df = spark.createDataFrame(rows, schema)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "700")
+        for header in (True, False):
+            write_csv_text(df.coalesce(1), str(tmp_path / f"lf-{header}"), header=header)
+            got = read_csv_text(spark, str(tmp_path / f"lf-{header}"), df.schema, header=header)
+            assert _same_bag(got, df)
+        lines = spark.read.text(str(tmp_path / "lf-True"))
+        assert lines.rdd.getNumPartitions() > 20
+        (tmp_path / "windows.csv").write_bytes(b'id,text\r\n1,one\r\n2,"a\r\nb"\r\n\r\n3,\r\n')
+        got = read_csv_text(spark, str(tmp_path / "windows.csv"), df.schema)
+        assert sorted(map(tuple, got.collect())) == [(1, "one"), (2, "a\r\nb"), (3, None)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_staged_csv_round_trip(spark, odd_dir):
     expected = staged_logs(Inputs(spark, odd_dir).logs).select(
         "log_id", "log_date", "device", "location", "os", "phone_number")
