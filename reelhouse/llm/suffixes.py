@@ -70,7 +70,8 @@ class SuffixFinder:
                 heads[text[:len(heads)] != text[HEAD - 1:]] = np.iinfo(np.uint64).max
             at = selected(heads)
             at = at[heads[at] != np.iinfo(np.uint64).max]
-            yield block, words, text, heads[at], at
+            # Selected places have small hashes; scrambled again, they spread evenly over counters and parts.
+            yield block, words, text, mix(heads[at]), at
 
     def sketch(self, docs: pa.Table, _: dict) -> Iterator[tuple[int, bytes]]:
         own, _, used = counters(np.concatenate([heads for *_, heads, _ in self._selected(docs)]), self.sketch_bits)

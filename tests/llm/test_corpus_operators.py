@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,6 +19,7 @@ from reelhouse.llm import (
     chat, decontaminate, language_model, line_dedup, near_duplicates, packing, quality, repeated_passages, suffixes, token_files,
 )
 from reelhouse.llm.ngram_trie import EliasFano, PackedInts, SuccessorLevel
+from reelhouse.llm.sketch import merge_counters
 from reelhouse.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -90,6 +92,23 @@ def test_shared_passages_are_found(docs, none):
     assert suffixes.find_shared_passages(none).count() == 0
 
 
+def test_suffixes_spread_over_parts():
+    """Random words, made up: no part of the table gets more than twice its share."""
+    r = random.Random(9)
+    texts = [" ".join(str(r.randrange(5000)) for _ in range(400)) for _ in range(60)]
+    finder = suffixes.SuffixFinder(50, 24_000, part_suffixes=200)
+    row = {"answers": None}
+    docs = pa.table({"doc_id": pa.array(range(120)), "text": pa.array(texts * 2, pa.large_string())})
+    sent = list(finder.sketch(docs, {}))
+    row["answers"] = merge_counters_of_each(sent)
+    sizes = [int(np.frombuffer(data, "<i8", 1)[0]) for _, data in finder.send(docs, row)]
+    assert len(sizes) == 2 ** finder.part_bits >= 8 and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+def merge_counters_of_each(sent):
+    return [merge_counters([data])[0] for _, data in sent]
+
+
 def test_shared_runs_of_one_word_are_found_in_full(spark):
     r = random.Random(6)
 
