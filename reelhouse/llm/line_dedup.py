@@ -2,8 +2,8 @@
 
 An exact set-similarity join over the distinct words of each line. The words are put
 in order of rarity; two similar lines must then share one of their first few
-words, so only those are joined. Sizes and positions rule out most pairs that meet,
-and the rest are compared in full.
+words, so only those are joined. Sizes, positions and a bitmap of each line's words rule
+out most pairs that meet, and the rest are compared in full.
 """
 
 from __future__ import annotations
@@ -65,6 +65,12 @@ def _by_rarity(words: Column, frequencies: bytes) -> Column:
     return F.sort_array(F.transform(words, number))
 
 
+def _bitmap(words: Column) -> Column:
+    """64 bits, each set if a word falls on it. Where two lines differ in a bit, they differ in a word."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(F.call_function("shiftleft", one, w.bitwiseAND(F.lit(63)).cast("int"))))
+
+
 def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) -> DataFrame:
     """``doc_id, lines``: the numbers, from 0, of each document's lines that repeat an earlier one.
 
@@ -88,20 +94,20 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) ->
     first = n - F.ceil(n * percent / 100.0).cast("int") + 1
     path = work_dir(spark, "lines")
     ordered.where(n > 0).select("doc_id", "line", n.alias("n"), key(0).alias("key_a"), key(1).alias("key_b"),
-                                F.when(~short, F.slice("words", F.lit(1), first)).alias("rare")).write.parquet(path)
+                                F.when(~short, _bitmap(F.col("words"))).alias("bits"), F.when(~short, F.slice("words", F.lit(1), first)).alias("rare")).write.parquet(path)
     stored = spark.read.parquet(path)
 
-    sets = stored.groupBy("key_a", "key_b").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.max("n").alias("n"), F.min("rare").alias("rare"))
+    sets = stored.groupBy("key_a", "key_b").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.max("n").alias("n"), F.min("bits").alias("bits"), F.min("rare").alias("rare"))
     path = work_dir(spark, "line-sets")
-    sets.select("place.*", "n", "key_a", "key_b", "rare").write.parquet(path)
+    sets.select("place.*", "n", "bits", "key_a", "key_b", "rare").write.parquet(path)
     sets = spark.read.parquet(path)
     copies = stored.join(sets.select("key_a", "key_b", F.col("doc_id").alias("own_doc"), F.col("line").alias("own_line")), ["key_a", "key_b"]).where(
         "doc_id != own_doc or line != own_line").select("doc_id", "line")
 
-    rare = sets.where(F.col("n") >= least_words).select(F.posexplode("rare").alias("at", "word"), "doc_id", "line", "n")
+    rare = sets.where(F.col("n") >= least_words).select(F.posexplode("rare").alias("at", "word"), "doc_id", "line", "n", "bits")
     # Most repeats are found beside the earliest line that has the word; only lines
     # that aren't are joined with all earlier ones, so a group of copies makes few pairs.
-    leaders = rare.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "at")).alias("e")).select("e.at", "word", "e.doc_id", "e.line", "e.n")
+    leaders = rare.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "at", "bits")).alias("e")).select("e.*", "word")
     near = _stored(_similar(_stored(_met(rare, leaders, percent), "line-leaders"), docs, percent), "near-lines")
     others = _met(rare.join(near, ["doc_id", "line"], "left_anti"), rare, percent)
     near = near.unionByName(_similar(_stored(others, "line-pairs"), docs, percent))
@@ -116,13 +122,14 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 
 def _met(rare: DataFrame, early: DataFrame, percent: int) -> DataFrame:
     """Lines with an earlier line that shares a rare word and may be similar enough."""
-    early = early.select("at", "word", "doc_id", "line", "n").toDF("early_at", "word", "early_doc", "early_line", "early_n")
+    early = early.select("at", "word", "doc_id", "line", "n", "bits").toDF("early_at", "word", "early_doc", "early_line", "early_n", "early_bits")
     common = F.least(F.col("n") - F.col("at"), F.col("early_n") - F.col("early_at"))
     met = rare.join(early, "word").where(
         "early_doc < doc_id or early_doc = doc_id and early_line < line").where(
         100 * F.least("n", "early_n") >= percent * F.greatest("n", "early_n")).where(
         # The first word that two lines share and those after it must suffice.
-        (100 + percent) * common >= percent * (F.col("n") + F.col("early_n")))
+        (100 + percent) * common >= percent * (F.col("n") + F.col("early_n"))).where(
+        (100 + percent) * F.bit_count(F.col("bits").bitwiseXOR(F.col("early_bits"))) <= (100 - percent) * (F.col("n") + F.col("early_n")))
     return met.select("doc_id", "line", "early_doc", "early_line").distinct()
 
 
