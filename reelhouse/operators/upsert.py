@@ -34,10 +34,10 @@ class StoredTable:
     of earlier versions stay until the owner of the folder removes them.
 
     Choose ``buckets`` so that one is a few hundred megabytes. A batch with more keys than
-    buckets touches most of them. The number is fixed by the first write.
+    buckets touches most of them. The number is fixed by the first write. Reading needs no ``key``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, key: list[str] | None = None, buckets: int = BUCKETS):
         self.spark, self.path, self.key, self.buckets = spark, path, key, buckets
         self.log = CommitLog(spark, f"{path}/versions", "bucket int, buckets int, folder string, columns string")
 
@@ -66,6 +66,8 @@ class StoredTable:
         self.log.add(version + 1, lines or [(None, self.buckets, None, columns)])
 
     def _bucket(self) -> Column:
+        if not self.key:
+            raise ValueError("a table needs its key to be changed")
         return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame | None:
