@@ -2,9 +2,10 @@
 
 Only suffixes that begin at content-selected places are kept: where the hash of
 the next few words is the least of its surroundings. The same words select the same
-places in every document. Suffixes that begin alike meet in one part of the table,
-are sorted there, and each is compared with its neighbours from other documents,
-to the right and to the left of where it begins.
+places in every document. Suffixes whose first words occur again, as many words as
+every match has after such a place, meet in one part of the table. They are sorted
+there, and each is compared with its neighbours from other documents, to the right
+and to the left of where it begins.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ class SuffixFinder:
         if least < SPREAD + HEAD:
             raise ValueError(f"matches need at least {SPREAD + HEAD} words")
         self.least, self.before, self.after = least, SPREAD, least
+        # Every match holds a selected place with at least this many of its words from there on.
+        self.start = least - SPREAD
         kept = max(1, words * 2 // SPREAD)
         self.sketch_bits = max(16, (kept * COUNTERS_PER_KEY - 1).bit_length())
         self.part_bits = (kept // part_suffixes).bit_length()
@@ -69,9 +72,8 @@ class SuffixFinder:
             if len(heads):
                 heads[text[:len(heads)] != text[HEAD - 1:]] = np.iinfo(np.uint64).max
             at = selected(heads)
-            at = at[heads[at] != np.iinfo(np.uint64).max]
-            # Selected places have small hashes; scrambled again, they spread evenly over counters and parts.
-            yield block, words, text, mix(heads[at]), at
+            at = at[at + self.start <= block.first[text[at] + 1]]
+            yield block, words, text, window_hashes(words, self.start)[at] if len(at) else np.zeros(0, np.uint64), at
 
     def sketch(self, docs: pa.Table, _: dict) -> Iterator[tuple[int, bytes]]:
         own, _, used = counters(np.concatenate([heads for *_, heads, _ in self._selected(docs)]), self.sketch_bits)
@@ -160,7 +162,7 @@ class SuffixFinder:
             found.append(np.stack([same[:, 0], same[:, 1] - left, same[:, 1] + right, partner[same[:, 2]]], axis=1)[known])
         rows = np.concatenate(rows)
         text = {k: np.ascontiguousarray(rows[k]).view(f"S{rows[k].shape[1] * 4}")[:, 0] for k in ("left", "right")}
-        head = np.ascontiguousarray(rows["right"][:, :self.least - self.before]).view(f"S{(self.least - self.before) * 4}")[:, 0]
+        head = np.ascontiguousarray(rows["right"][:, :self.start]).view(f"S{self.start * 4}")[:, 0]
         for keys in ((rows["doc"], text["right"]), (rows["doc"], text["left"], head)):
             found.append(self._pairs(rows, np.lexsort(keys)))
         spans = np.unique(np.concatenate(found), axis=0)
