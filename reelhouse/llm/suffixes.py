@@ -184,7 +184,8 @@ def find_shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     finder = SuffixFinder(least, blocks.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0])
     blocks = blocks.select("block", "payload")
     often = answers(messages(blocks, finder.sketch), merge_counters, "suffix-sketch")
-    sent = messages(blocks.join(often, "block"), finder.send)
+    # The answers grow with the corpus, so they are never broadcast; hashing them leaves the large blocks unsorted.
+    sent = messages(blocks.join(often.hint("shuffle_hash"), "block"), finder.send)
     spans = sent.groupBy("part").applyInArrow(lambda part: finder.compare(part), "doc_id long, first_word long, end_word long, other_id long")
     spans = spans.withColumn("repeats", F.col("other_id") < F.col("doc_id"))
     own = Window.partitionBy("doc_id", "repeats").orderBy("first_word", "end_word")
