@@ -9,6 +9,9 @@ one-to-one join that follows adds no further shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from reelhouse.operators.current import latest_by_key
 from reelhouse.plans.inputs import Inputs
 from reelhouse.plans.logs import FIELDS, staged_logs
 from reelhouse.plans.reviews import staged_reviews
+from reelhouse.sources.bucketed import BUCKETS, BucketedStaging
 
 ENRICHED_COLUMNS = ["user_id", "log_date", "location", "device", "os", "positive_review", "review_id", "browser"]
 
@@ -81,3 +85,20 @@ def join_reviews_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     right = staged_logs(inputs.logs).select("log_id", *FIELDS)
     joined = left.join(right, F.col("review_id") == F.col("log_id"), "inner")
     return joined.select("review_id", "user_id", "positive_review", *FIELDS)
+
+
+class JoinedHistory:
+    """Reviews and logs staged side by side in the tables ``staged_reviews`` and ``staged_logs`` of a dataset."""
+
+    def __init__(self, spark: SparkSession, dataset: str, buckets: int = BUCKETS):
+        self.reviews = BucketedStaging(spark, f"{dataset}.staged_reviews", "review_id", buckets)
+        self.logs = BucketedStaging(spark, f"{dataset}.staged_logs", "log_id", buckets)
+
+    def stage(self, inputs: Inputs, load: Column, dates: Sequence[dt.date | str] = ()) -> None:
+        """Scores and extracts the raw rows of a load, in place of earlier ones of the same batch dates."""
+        self.reviews.replace(staged_reviews(inputs.reviews.where(load), inputs.stop_list), dates)
+        self.logs.replace(staged_logs(inputs.logs.where(load)), dates)
+
+    def enriched(self) -> DataFrame:
+        """Enriched rows of everything staged. Both picks of current versions and the join run without a shuffle."""
+        return enrich(current_reviews(self.reviews.read()), current_logs(self.logs.read()))
