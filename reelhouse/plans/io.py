@@ -10,7 +10,7 @@ from reelhouse.plans.logs import staged_logs
 from reelhouse.plans.warehouse import fact_movie_analytics
 from reelhouse.schemas import RAW_REVIEWS, STAGED_LOGS
 from reelhouse.session import work_dir
-from reelhouse.sources.sinks import write_clustered, write_partitioned
+from reelhouse.sources.sinks import write_clustered, write_interleaved, write_partitioned
 from reelhouse.sources.text import read_csv_text, write_csv_text
 
 
@@ -47,3 +47,11 @@ def write_fact_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = fact_movie_analytics(spark, source_dir)
     write_clustered(fact, target, ["id_location", "id_os"])
     return spark.read.schema(fact.schema).parquet(target)
+
+
+def write_fact_interleaved(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact written so that a filter on its date, location or system alone skips files, and read back."""
+    target = work_dir(spark, "fact-interleaved")
+    fact = fact_movie_analytics(spark, source_dir).checkpoint(eager=True)
+    write_interleaved(fact, target, ["id_log_date", "id_location", "id_os"])
+    return spark.read.schema(fact.schema).parquet(target)

@@ -123,6 +123,36 @@ def write_clustered(df: DataFrame, target: str, columns: list[str], fmt: str = "
     clustered.write.format(fmt).mode("overwrite").option("maxRecordsPerFile", 0).save(target)
 
 
+def interleaved(df: DataFrame, columns: list[str], bits: int = 6) -> Column:
+    """A number that is close for rows close in every one of the numeric or date ``columns``.
+
+    Each column is cut into up to ``2 ** bits`` ranges of about as many rows, and the bits of the
+    range numbers are dealt in turn (a Z-order). NULL lies in the first range.
+    """
+    numbers = [F.unix_date(c) if df.schema[c].dataType.simpleString() == "date" else F.col(c) for c in columns]
+    as_double = df.select(*[n.cast("double").alias(c) for n, c in zip(numbers, columns)])
+    steps = [k / 2 ** bits for k in range(1, 2 ** bits)]
+    order = F.lit(0).cast("long")
+    for at, (number, cuts) in enumerate(zip(numbers, as_double.approxQuantile(columns, steps, 2.0 ** -bits / 4))):
+        edges = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<double>")
+        place = F.size(F.filter(edges, lambda edge: edge <= number.cast("double")))
+        for bit in range(bits):
+            order += F.shiftleft(F.shiftright(place, bit).bitwiseAND(1).cast("long"), bit * len(columns) + at)
+    return order
+
+
+def write_interleaved(df: DataFrame, target: str, columns: list[str], fmt: str = "parquet", num_files: int | None = None) -> None:
+    """Cluster by all ``columns`` alike, so that a filter on any one of them skips files.
+
+    Unlike ``write_clustered``, which serves filters on its first column best. Rows with equal
+    values may be spread over several files, so a frequent value never fills a single task.
+    """
+    parts = num_files or df.sparkSession.sparkContext.defaultParallelism
+    ordered = df.withColumn("_order", interleaved(df, columns))
+    spread = ordered.repartitionByRange(parts, "_order", *columns, F.xxhash64(*df.columns)).sortWithinPartitions("_order", *columns)
+    spread.drop("_order").write.format(fmt).mode("overwrite").option("maxRecordsPerFile", 0).save(target)
+
+
 def retain_partitions(df: DataFrame, field: str, expiration_days: int, as_of: dt.date | str) -> DataFrame:
     """Keep rows whose period has not expired at ``as_of``.
 

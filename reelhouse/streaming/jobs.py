@@ -13,6 +13,7 @@ from reelhouse.functions.xml import MALFORMED
 from reelhouse.plans.logs import FIELDS, extracted_logs, keep_parsed, log_outcomes, stageable
 from reelhouse.plans.reviews import staged_reviews
 from reelhouse.schemas import RAW_LOGS, RAW_REVIEWS
+from reelhouse.streaming.fact import FOLD_EVERY, changes_stream, members_stream
 
 LATE_DAYS = 7
 JOIN_HOURS = 72
@@ -153,18 +154,16 @@ def _common_events(reviews: DataFrame, logs: DataFrame, stop_words: list[str]) -
 
 def upsert_fact_stream(spark: SparkSession, review_drops: str, log_drops: str, stop_words: list[str],
                        state: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> list[StreamingQuery]:
+                       available_now: bool = True, fold_every: int = FOLD_EVERY) -> list[StreamingQuery]:
     """Start the member and change streams of the continuously maintained fact.
 
     ``state`` receives ``members/`` and ``changes/``; ``reelhouse.streaming.fact.current_fact``
     reads the fact from them. Each stream keeps its state in the state store
     and records progress under ``checkpoint``.
     """
-    from reelhouse.streaming.fact import changes_stream, members_stream
-
     def events():
         return _common_events(drop_stream(spark, review_drops, RAW_REVIEWS, max_files_per_trigger),
                               drop_stream(spark, log_drops, RAW_LOGS, max_files_per_trigger), stop_words)
 
     return [members_stream(events(), f"{state}/members", f"{checkpoint}/members", available_now),
-            changes_stream(events(), f"{state}/changes", f"{checkpoint}/changes", available_now)]
+            changes_stream(events(), f"{state}/changes", f"{checkpoint}/changes", available_now, fold_every)]

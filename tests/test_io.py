@@ -7,7 +7,7 @@ from reelhouse.plans.inputs import Inputs
 from reelhouse.plans.logs import staged_logs
 from reelhouse.schemas import RAW_REVIEWS
 from reelhouse.session import work_dir
-from reelhouse.sources.sinks import retain_partitions
+from reelhouse.sources.sinks import retain_partitions, write_clustered, write_interleaved
 from reelhouse.sources.text import read_csv_text, read_raw_csv, write_csv_text
 
 
@@ -83,3 +83,24 @@ def test_retention_filter(spark, odd_dir):
     kept = retain_partitions(reviews, "batch_date", 90, "2023-12-31")
     assert kept.where(F.col("batch_date") < F.lit(dt.date(2023, 10, 3))).count() == 0
     assert kept.count() == reviews.where(F.col("batch_date") >= F.lit(dt.date(2023, 10, 3))).count()
+
+
+def test_interleaved_files_serve_filters_on_each_column(spark, odd_dir, tmp_path):
+    rows = spark.range(20_000).select(
+        (F.col("id") * 7919 % 1000).alias("a"), F.date_add(F.lit("2022-01-01"), (F.col("id") * 104729 % 997).cast("int")).alias("b"),
+        F.when(F.col("id") % 50 > 0, F.col("id") % 3).alias("c")).checkpoint()
+    share = {}
+    for name, write in (("clustered", write_clustered), ("interleaved", write_interleaved)):
+        write(rows, str(tmp_path / name), ["a", "b"], num_files=16)
+        back = spark.read.parquet(str(tmp_path / name))
+        assert _same_bag(back, rows)
+        files = back.groupBy(F.input_file_name()).agg(*[f(c).alias(f"{f.__name__}_{c}") for c in "ab" for f in (F.min, F.max)])
+        for c, value in (("a", F.lit(400)), ("b", F.lit(dt.date(2022, 9, 1)))):
+            share[name, c] = files.agg(F.avg(value.between(F.col(f"min_{c}"), F.col(f"max_{c}")).cast("int"))).first()[0]
+    assert share["clustered", "b"] == 1
+    assert share["interleaved", "a"] <= 0.5 and share["interleaved", "b"] <= 0.5
+    write_interleaved(rows, str(tmp_path / "nulls"), ["c", "a"], num_files=4)
+    assert _same_bag(spark.read.parquet(str(tmp_path / "nulls")), rows)
+    write_interleaved(rows.limit(0), str(tmp_path / "none"), ["a", "b"])
+    assert spark.read.schema(rows.schema).parquet(str(tmp_path / "none")).count() == 0
+    assert _same_bag(io.write_fact_interleaved(spark, odd_dir), io.fact_movie_analytics(spark, odd_dir))

@@ -103,11 +103,12 @@ def test_join_and_counts(spark, setup):
     assert counts == {dt.date(2022, 3, 1): 4}
 
 
-def test_streamed_fact_equals_merged_fact(spark, setup):
+@pytest.mark.parametrize("fold_every", [1, 50])
+def test_streamed_fact_equals_merged_fact(spark, setup, fold_every):
     base, tables, *_ = setup
-    root = f"{base}/fact"
+    root = f"{base}/fact-{fold_every}"
     _two_legs(spark, root, setup, lambda r: jobs.upsert_fact_stream(
-        spark, f"{r}/reviews", f"{r}/logs", ["the"], f"{r}/state", f"{r}/ck", 1))
+        spark, f"{r}/reviews", f"{r}/logs", ["the"], f"{r}/state", f"{r}/ck", 1, fold_every=fold_every))
     got = fact.current_fact(spark, f"{root}/state/changes", f"{root}/state/members")
     merged = history.merge_fact_by_review(spark, tables)
     cols = ["review_id", "log_date", "review_score"]
@@ -118,3 +119,27 @@ def test_streamed_fact_equals_merged_fact(spark, setup):
     assert [keys["os", name] for name in ("Linux", "FreeBSD", "Apple iOS", "Microsoft Windows")] == [0, 1, 2, 3]
     assert [keys["device", name] for name in ("Mobile", "Tablet")] == [0, 1]
     assert {r.review_id: r.os_key for r in got.collect()} == {1: 0, 2: 2, 3: 0, 4: 3}
+
+
+def test_changes_are_folded_and_may_come_again(spark):
+    def changes(*rows):
+        return spark.createDataFrame([(i, (T0, score), None, 0) for i, score in rows], fact.CHANGES).drop("batch")
+
+    def found():
+        return {r.review_id: r.review.score for r in log.latest().collect()}
+
+    log = fact.ChangeLog(spark, work_dir(spark, "changes"), fold_every=2)
+    assert found() == {}
+    log.save(changes((1, 0), (2, 0)), 0)
+    log.save(changes((1, 1)), 1)
+    log.save(changes(), 2)
+    log.save(changes(), 3)
+    log.save(changes((2, 1), (3, 0)), 4)
+    assert found() == {1: 1, 2: 1, 3: 0}
+    assert log.table.read().count() == 2
+    read = {f.split("/changes-")[1].split("/")[1] for f in log.latest().inputFiles()}
+    assert read == {"folded", "recent"} and not any("/recent/0/" in f or "/recent/1/" in f for f in log.latest().inputFiles())
+    log.save(changes((2, 1), (3, 0)), 4)
+    log.save(changes((3, 1)), 5)
+    log.save(changes((3, 1)), 5)
+    assert found() == {1: 1, 2: 1, 3: 1}
