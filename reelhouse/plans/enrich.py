@@ -21,7 +21,7 @@ from reelhouse.operators.current import latest_by_key
 from reelhouse.plans.inputs import Inputs
 from reelhouse.plans.logs import FIELDS, staged_logs
 from reelhouse.plans.reviews import staged_reviews
-from reelhouse.sources.bucketed import BUCKETS, BucketedStaging
+from reelhouse.sources.bucketed import BucketedStaging
 
 ENRICHED_COLUMNS = ["user_id", "log_date", "location", "device", "os", "positive_review", "review_id", "browser"]
 
@@ -90,7 +90,7 @@ def join_reviews_logs(spark: SparkSession, source_dir: str) -> DataFrame:
 class JoinedHistory:
     """Reviews and logs staged side by side in the tables ``staged_reviews`` and ``staged_logs`` of a dataset."""
 
-    def __init__(self, spark: SparkSession, dataset: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, dataset: str, buckets: int | None = None):
         self.reviews = BucketedStaging(spark, f"{dataset}.staged_reviews", "review_id", buckets)
         self.logs = BucketedStaging(spark, f"{dataset}.staged_logs", "log_id", buckets)
 

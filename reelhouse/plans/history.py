@@ -12,6 +12,7 @@ once per date.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from reelhouse.functions.mapping import browser_for_os
 from reelhouse.operators.keys import index_rows, lookup
 from reelhouse.operators.star import complete_rows
 from reelhouse.operators.upsert import BUCKETS, StoredTable, current_view, merge, summarise
-from reelhouse.plans.enrich import current_logs, current_reviews, enrich
+from reelhouse.plans.enrich import JoinedHistory, current_logs, current_reviews, enrich
 from reelhouse.plans.inputs import Inputs
 from reelhouse.plans.logs import FIELDS, extracted_logs, read_log_staging, run_log_job, stageable
 from reelhouse.plans.reviews import read_review_staging, run_review_job, staged_reviews
@@ -185,6 +186,16 @@ def latest_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     return [tables.merge_logs(_parsed(logs.where(load))) for load in _history_and_newest(logs)][-1]
 
 
+def enrich_staged_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched rows after the newest daily run, joined from bucketed staging without a shuffle."""
+    inputs, dataset = Inputs(spark, source_dir), f"history_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {dataset} LOCATION '{work_dir(spark, dataset)}'")
+    history = JoinedHistory(spark, dataset)
+    for load in _history_and_newest(inputs.reviews, inputs.logs):
+        history.stage(inputs, load)
+    return history.enriched()
+
+
 def _complete(df: DataFrame) -> F.Column:
     return (parse_log_date("log_date").isNotNull() & F.col("device").isNotNull() & F.col("location").isNotNull()
             & F.col("os").isNotNull() & browser_for_os("os").isNotNull())

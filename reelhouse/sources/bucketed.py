@@ -16,19 +16,18 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_dir
 
-BUCKETS = 32
-
 
 class BucketedStaging:
     """A catalog table of staged rows, replaced by ``batch_date`` and bucketed by ``key``.
 
-    Choose ``buckets`` so that a month's bucket is some ten to some hundred megabytes. The
-    number is fixed by the first write, and tables that are joined need the same one.
-    One job at a time may change a table.
+    ``buckets`` is the number of tasks that a join of all history gets, so it is taken from
+    ``spark.sql.shuffle.partitions`` unless given. It is fixed by the first write, and tables
+    that are joined need the same one. One job at a time may change a table.
     """
 
-    def __init__(self, spark: SparkSession, table: str, key: str, buckets: int = BUCKETS):
-        self.spark, self.table, self.key, self.buckets = spark, table, key, buckets
+    def __init__(self, spark: SparkSession, table: str, key: str, buckets: int | None = None):
+        self.spark, self.table, self.key = spark, table, key
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def read(self) -> DataFrame:
         """All staged rows."""
@@ -52,6 +51,7 @@ class BucketedStaging:
         days = [r[0] for r in replaced.collect()]  # calendar days
         months = sorted({d.replace(day=1) for d in days})
         stored = self.spark.table(self.table)
+        self.buckets = int(self.spark.sql(f"DESCRIBE EXTENDED {self.table}").where("col_name = 'Num Buckets'").first()["data_type"])
         kept = stored.where(F.col("batch_month").isin(months)).join(F.broadcast(replaced), "batch_date", "left_anti")
         # Kept rows are written to the checkpoint folder before their month is replaced.
         month = kept.select(stored.columns).unionByName(rows).checkpoint(eager=True)
