@@ -23,12 +23,25 @@ MESSAGE = "part long, block long, data binary"
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """The rows written to a new table in the shared work folder and read back."""
+    """The rows written to a new table in the shared work folder and read back.
+
+    A row may be a packed block of several megabytes. Spark holds a row group in memory to
+    write it and to read it, and by default looks at its size only after 100 rows.
+    """
     path = work_dir(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.write.options(**{"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.block.size.row.check.min": 1,
+                          "parquet.page.size.row.check.min": 1}).parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
+def pack_table(table: pa.Table) -> bytes:
+    """A table as compressed bytes, for ``open_block``."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def pack_blocks(docs: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
     """``block, words, payload``: whole documents (``doc_id``, ``text``) in compressed blocks, stored.
 
@@ -39,10 +52,8 @@ def pack_blocks(docs: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
         name, held, size, words = TaskContext.get().partitionId() << 32, [], 0, 0
 
         def close() -> pa.RecordBatch:
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_table(pa.Table.from_batches(held).combine_chunks())
-            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([words]), pa.array([sink.getvalue().to_pybytes()])], names=["block", "words", "payload"])
+            payload = pack_table(pa.Table.from_batches(held).combine_chunks())
+            return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([words]), pa.array([payload])], names=["block", "words", "payload"])
 
         for batch in batches:
             batch = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text").cast(pa.large_string())], names=["doc_id", "text"])

@@ -26,14 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm.blocks import stored
+from reelhouse.llm.blocks import column, open_block, pack_table, stored
 from reelhouse.llm.tokens import has_other_space
 from reelhouse.llm.words import Block, span_hashes, text_blocks
 
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-_BLOCK = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, sha array<string>, "
-          "first array<int>, unit array<int>, first_link array<int>, link array<int>, pair array<long>, uses array<long>")
-_LEARN_AT_ONCE = 20_000  # The libraries' results take far more memory than the text.
+_BLOCK = "block long, pair array<long>, uses array<long>, payload binary"
+_PACKED = pa.schema([("doc_id", pa.int64()), *[(c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")], ("sha", pa.string()),
+                     *[(c, pa.int32()) for c in ("first", "unit", "first_link", "link")]])
+_LEARN_AT_ONCE = 4_000  # The libraries' results take far more memory than the text.
 _SPACE = b"\t\n\x0b\x0c\r "
 
 
@@ -233,15 +234,21 @@ def _one_list(values: list | np.ndarray, kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
 
 
+def _pack(found: dict) -> bytes:
+    """What only this block needs again, compressed: Spark carries it from stage to stage as one value."""
+    lists = [_one_list(found[f.name], f.type) for f in _PACKED]
+    return pack_table(pa.table(lists, names=_PACKED.names))
+
+
 def _finish(block: pa.Table, counts: pa.Table) -> pa.Table:
     """Adds up, for each document of a block, the corpus counts of its pairs."""
-    row = {name: block[name].combine_chunks().flatten() for name in block.column_names if name != "block"}
-    array = {name: row[name].to_numpy(zero_copy_only=False) for name in ("first", "unit", "first_link", "link", "pair")}
-    place = np.searchsorted(array["pair"], counts["pair"].to_numpy())
+    packed = open_block(block["payload"][0].as_py())
+    row = {name: column(packed, name).flatten() for name in packed.column_names}
+    array = {name: row[name].to_numpy(zero_copy_only=False) for name in ("first", "unit", "first_link", "link")}
+    order = np.argsort(counts["pair"].to_numpy())
 
     def summed(name: str) -> np.ndarray:
-        of_pair = np.zeros(len(array["pair"]), np.int64)
-        of_pair[place] = counts[name].to_numpy()
+        of_pair = counts[name].to_numpy()[order]
         of_unit = np.diff(np.append(0, np.cumsum(of_pair[array["link"]]))[array["first_link"]])
         return np.diff(np.append(0, np.cumsum(of_unit[array["unit"]]))[array["first"]])
 
@@ -265,15 +272,13 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, name = _known_units(byte_tokenizer, piece_tokenizer), TaskContext.get().partitionId() << 32
-        schema = pa.schema([("block", pa.int64())] + [(n, pa.list_(t)) for n, t in
-                           [("doc_id", pa.int64()), *[(c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")], ("sha", pa.string()),
-                            *[(c, pa.int32()) for c in ("first", "unit", "first_link", "link")], ("pair", pa.int64()), ("uses", pa.int64())]])
         held, size = [], 0
 
         def close() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held).combine_chunks()
             found = _aligned(rows["text"].chunk(0), rows["doc_id"].to_pylist(), known)
-            return pa.RecordBatch.from_arrays([pa.array([name])] + [_one_list(found[f.name], f.type.value_type) for f in list(schema)[1:]], schema=schema)
+            return pa.RecordBatch.from_arrays([pa.array([name]), *[_one_list(found[c], pa.int64()) for c in ("pair", "uses")], pa.array([_pack(found)], pa.binary())],
+                                              names=["block", "pair", "uses", "payload"])
 
         for batch in batches:
             batch = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text").cast(pa.large_string())], names=["doc_id", "text"])
@@ -293,4 +298,4 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
     most = totals.groupBy("b").agg(F.max("total").alias("most"))
     known = totals.join(most, "b").select("pair", "total", (F.col("total") == F.col("most")).cast("long").alias("best"))
     answers = pairs.select("home", "pair").join(known, "pair")
-    return blocks.groupBy("block").cogroup(answers.groupBy("home")).applyInArrow(_finish, RESULT)
+    return blocks.select("block", "payload").groupBy("block").cogroup(answers.groupBy("home")).applyInArrow(_finish, RESULT)

@@ -5,12 +5,14 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelhouse.llm import nearest, queries, tokenizer_alignment, whitening
+from reelhouse.llm.blocks import stored
 from reelhouse.llm.tokens import encode_column
 from reelhouse.llm.vectors import finite, of_one_length
 
@@ -159,3 +161,11 @@ def test_names_of_special_tokens_get_the_ids_of_the_library(path, keeps_space):
     for order in (texts, texts[::-1], texts[2:3]):
         got = [ids[first[k]:first[k + 1] - 1].tolist() for _, ids, first in encode_column(pa.array(order), path, keeps_space, 1) for k in range(len(first) - 1)]
         assert got == [own.encode(t, add_special_tokens=False).ids for t in order]
+
+
+def test_tables_of_large_rows_have_small_row_groups(spark):
+    rows = spark.range(40, numPartitions=1).select(F.expr("id as block"), F.randstr(F.lit(1 << 21), F.lit(7)).alias("payload"))
+    files = [f.removeprefix("file://") for f in stored(rows, "large-rows").inputFiles()]
+    groups = [pq.ParquetFile(f).metadata for f in files]
+    assert sum(m.num_rows for m in groups) == 40
+    assert max(m.row_group(i).total_byte_size for m in groups for i in range(m.num_row_groups)) < 48 << 20
