@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.dates import parse_log_date
@@ -84,34 +83,28 @@ def daily_log_counts_stream(spark: SparkSession, drops: str, output: str, checkp
     return _available_now(writer, checkpoint, available_now).start()
 
 
-def _first_arrival(key, frames, state):
-    """Emit an id's earliest delivery the first time the id is seen; later deliveries emit nothing."""
-    import pandas as pd
-
-    batch = pd.concat(list(frames), ignore_index=True)
-    if state.exists or batch.empty:
-        return
-    state.update((True,))
-    yield batch.loc[[batch["arrived_at"].idxmin()]]
-
-
 def dedup_reviews_stream(spark: SparkSession, drops: str, output: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """First arrival of each review id, with the ids seen so far kept in the state store.
 
-    Each id's rows of a micro-batch form one small group; the group emits its
-    earliest row only when the id has no state yet, so later repeats and
-    corrections are dropped however the stream is cut. The state survives
-    restarts through the checkpoint, and the file sink writes exactly once.
+    The state holds an id and the time of the micro-batch that first brought it, not the
+    text. Ids that are new go on beside the micro-batch's own rows, and each takes its
+    earliest one from there, so later repeats and corrections are dropped. The clock must
+    not fall back behind an earlier micro-batch. Rows are saved under their
+    micro-batch's number in ``output``, which replaces them if it is repeated.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     stream = drop_stream(spark, drops, RAW_REVIEWS, max_files_per_trigger).where(F.col("id_review").isNotNull())
-    firsts = stream.groupBy("id_review").applyInPandasWithState(
-        _first_arrival, RAW_REVIEWS, T.StructType([T.StructField("seen", T.BooleanType())]), "append",
-        GroupStateTimeout.NoTimeout)
-    writer = firsts.writeStream.format("parquet").outputMode("append")
-    return _available_now(writer, checkpoint, available_now).start(output)
+    seen = stream.select("id_review", F.current_timestamp().alias("now")).groupBy("id_review").agg(F.min("now").alias("seen_at"))
+    new = seen.where(F.col("seen_at") == F.current_timestamp()).select("id_review", F.lit(True).alias("new"))
+    rows = stream.withColumn("new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        first = F.min_by(F.struct(*RAW_REVIEWS.names), "arrived_at").alias("first")
+        firsts = batch.groupBy("id_review").agg(first, F.max("new").alias("new")).where("new").select("first.*")
+        firsts.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(save)
+    return _available_now(writer, checkpoint, available_now).start()
 
 
 def join_reviews_logs_stream(spark: SparkSession, review_drops: str, log_drops: str, stop_words: list[str],
