@@ -156,10 +156,10 @@ def _comparer(width: int, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return compare
 
 
-def _slices(placed: DataFrame, most: int) -> Column:
-    """How many slices of at most about ``most`` rows the part of a row has."""
+def _slices(placed: DataFrame, most: int, parts: int) -> Column:
+    """How many slices of at most about ``most`` rows the part of a row has; one for a part that ``placed`` has no row of."""
     sizes = {r["part"]: -(-r["count"] // most) for r in placed.groupBy("part").count().collect()}
-    return F.element_at(F.array(*[F.lit(sizes.get(p, 1)) for p in range(max(sizes, default=0) + 1)]), F.col("part") + 1)
+    return F.element_at(F.array(*[F.lit(sizes.get(p, 1)) for p in range(parts)]), F.col("part") + 1)
 
 
 def _with_parts(vectors: DataFrame, width: int, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -201,7 +201,7 @@ def find_nearest(rows: DataFrame, queries: DataFrame, k: int = 20, parts: int =
 
     placed = stored(_with_parts(distinct.select("key", "vector"), width, learned.part_of), "placed-vectors")
     routed = stored(_with_parts(asked, width, learned.parts_for), "routed-queries")
-    of_rows, of_queries = _slices(placed, most), _slices(routed, most)
+    of_rows, of_queries = (_slices(t, most, learned.place.shape[1]) for t in (placed, routed))
     own, every = lambda n, key: F.pmod(F.xxhash64(key), n).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), n.cast("int") - 1))
     left = routed.withColumn("query_slice", own(of_queries, "query")).withColumn("row_slice", every(of_rows))
     right = placed.withColumn("row_slice", own(of_rows, "key")).withColumn("query_slice", every(of_queries))

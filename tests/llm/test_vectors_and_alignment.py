@@ -92,6 +92,18 @@ def test_learned_partitions_find_most_neighbours(spark):
     assert len(hits) == 200 and np.mean(hits) >= 18
 
 
+def test_parts_that_no_query_visits_may_hold_rows(spark):
+    """Each query alone visits a few parts only, and not always the last one."""
+    r = np.random.default_rng(6)
+    x = 10 * r.normal(size=(16, 16))[np.arange(1600) % 16] + 0.1 * r.normal(size=(1600, 16))
+    rows = table(spark, x.tolist()).coalesce(2).cache()
+    for query in (0, 1, 2):
+        found = nearest.find_nearest(rows, rows.where(F.col("vec_id") == query), k=5).orderBy("rank").collect()
+        scores = x @ x[query]
+        scores[query] = -np.inf
+        assert [row.vec_id for row in found] == np.argsort(-scores)[:5].tolist()
+
+
 # Made up: white space of many kinds, names of special tokens, characters of several bytes, text that one model can't spell out.
 ODD_TEXTS = [
     None, "", " ", "a  b\n c é😀 ꙮ <|endoftext|> x", "a▁b", "x  y\r\nz;\r\n\tq \r", "\n\n", "foo();\r\n\r\n  bar   z", "  lead\x0b\x0ctail  \x00z", "é" * 5000,
