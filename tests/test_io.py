@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelhouse.plans import io
-from reelhouse.plans.inputs import Inputs
+from reelhouse.plans.inputs import CsvInputs, Inputs
 from reelhouse.plans.logs import staged_logs
 from reelhouse.schemas import RAW_REVIEWS
 from reelhouse.session import work_dir
@@ -55,6 +55,14 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path):
             spark.conf.set(k, v)
 
 
+def test_text_drops_are_parsed_once(spark, odd_dir):
+    drops, reviews = work_dir(spark, "drops"), Inputs(spark, odd_dir).reviews
+    write_csv_text(reviews, f"{drops}/movie_reviews.csv")
+    read = CsvInputs(spark, odd_dir, drops).reviews
+    assert read.inputFiles() and all(f.endswith(".parquet") for f in read.inputFiles())
+    assert _same_bag(read, reviews)
+
+
 def test_staged_csv_round_trip(spark, odd_dir):
     expected = staged_logs(Inputs(spark, odd_dir).logs).select(
         "log_id", "log_date", "device", "location", "os", "phone_number")
