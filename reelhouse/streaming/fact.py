@@ -36,6 +36,7 @@ from reelhouse.plans.history import MEMBER_DIMENSIONS, new_members
 from reelhouse.plans.logs import FIELDS
 from reelhouse.session import checkpoint_dir
 from reelhouse.sources.commits import CommitLog
+from reelhouse.streaming.state import start_stateful
 
 _LOG = ", ".join(f"{c}: string" for c in FIELDS)
 CHANGES = f"review_id long, review struct<arrived_at: timestamp, score: int>, log struct<arrived_at: timestamp, {_LOG}>, batch long"
@@ -46,7 +47,7 @@ MEMBERS = "dimension string, value string, first_arrived_at timestamp, member_ke
 def _start(rows: DataFrame, save: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(save)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    return writer.start()
+    return start_stateful(rows.sparkSession, writer)
 
 
 def members_stream(events: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -13,6 +13,7 @@ from reelhouse.plans.logs import FIELDS, extracted_logs, keep_parsed, log_outcom
 from reelhouse.plans.reviews import staged_reviews
 from reelhouse.schemas import RAW_LOGS, RAW_REVIEWS
 from reelhouse.streaming.fact import FOLD_EVERY, changes_stream, members_stream
+from reelhouse.streaming.state import start_stateful
 
 LATE_DAYS = 7
 JOIN_HOURS = 72
@@ -80,7 +81,7 @@ def daily_log_counts_stream(spark: SparkSession, drops: str, output: str, checkp
         batch.write.mode("overwrite").parquet(output)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(replace)
-    return _available_now(writer, checkpoint, available_now).start()
+    return start_stateful(spark, _available_now(writer, checkpoint, available_now))
 
 
 def dedup_reviews_stream(spark: SparkSession, drops: str, output: str, checkpoint: str,
@@ -104,7 +105,7 @@ def dedup_reviews_stream(spark: SparkSession, drops: str, output: str, checkpoin
         firsts.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     writer = rows.writeStream.outputMode("update").foreachBatch(save)
-    return _available_now(writer, checkpoint, available_now).start()
+    return start_stateful(spark, _available_now(writer, checkpoint, available_now))
 
 
 def join_reviews_logs_stream(spark: SparkSession, review_drops: str, log_drops: str, stop_words: list[str],

@@ -103,6 +103,21 @@ def test_join_and_counts(spark, setup):
     assert counts == {dt.date(2022, 3, 1): 4}
 
 
+def test_state_has_no_more_parts_than_task_slots(spark, setup):
+    base, *_ = setup
+    slots, key = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(slots + 5))
+    try:
+        _two_legs(spark, f"{base}/parts", setup, lambda r: [jobs.daily_log_counts_stream(spark, f"{r}/logs", f"{r}/counts", f"{r}/checkpoint")])
+        assert spark.conf.get(key) == str(slots + 5)
+    finally:
+        spark.conf.set(key, before)
+    parts = spark.read.format("statestore").load(f"{base}/parts/checkpoint").select("partition_id")
+    assert parts.rdd.getNumPartitions() <= slots
+    assert {r.ids for r in spark.read.parquet(f"{base}/parts/counts").collect()} == {4}
+
+
 @pytest.mark.parametrize("fold_every", [1, 50])
 def test_streamed_fact_equals_merged_fact(spark, setup, fold_every):
     base, tables, *_ = setup
