@@ -17,6 +17,7 @@ from reelhouse.streaming.state import start_stateful
 
 LATE_DAYS = 7
 JOIN_HOURS = 72
+LATE_HOURS = 24
 
 
 def drop_stream(spark: SparkSession, drops: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -113,26 +114,51 @@ def join_reviews_logs_stream(spark: SparkSession, review_drops: str, log_drops:
                              max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Each review delivery with the log deliveries of its id arriving within ``hours`` of it.
 
-    A stream-stream inner join with an event-time range condition: the
-    watermarks on both arrival times let Spark drop join state once no
-    future row can fall inside the range.
+    Both feeds are read as one stream. Each micro-batch is joined with itself and with the
+    deliveries that earlier ones left behind, so Spark joins whole tables instead of looking
+    up one row after another in a state store. Deliveries are left behind while a partner may still
+    come: for ``hours`` and a day after them, by the feed that is further back. They lie
+    beside the checkpoint in two folders used in turn. Pairs are saved under their
+    micro-batch's number in ``output``, which replaces them if it is repeated.
     """
     reviews = staged_reviews(drop_stream(spark, review_drops, RAW_REVIEWS, max_files_per_trigger), stop_words)
     reviews = reviews.where(F.col("review_id").isNotNull()).select(
-        "review_id", F.col("arrived_at").alias("review_arrived_at"), "positive_review")
+        F.lit(True).alias("is_review"), F.col("review_id").alias("id"), "arrived_at", "positive_review", F.lit(None).cast("string").alias("os"))
     logs = extracted_logs(drop_stream(spark, log_drops, RAW_LOGS, max_files_per_trigger))
     logs = keep_parsed(logs, (F.col("log_status") != MALFORMED) & F.col("id_review").isNotNull()).select(
-        F.col("id_review").alias("log_review_id"), F.col("arrived_at").alias("log_arrived_at"), "os")
+        F.lit(False).alias("is_review"), F.col("id_review").alias("id"), "arrived_at", F.lit(None).cast("int").alias("positive_review"), "os")
+
+    def held(batch_id: int) -> str:
+        return f"{checkpoint}/deliveries/{batch_id % 2}"
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("is_new", F.lit(True))
+        if batch_id:
+            earlier = waiting(batch.sparkSession.read.parquet(held(batch_id - 1)), hours + LATE_HOURS)
+            rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        rows.write.mode("overwrite").parquet(held(batch_id))
+        pairs_within(spark.read.parquet(held(batch_id)), hours).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    writer = reviews.unionByName(logs).writeStream.foreachBatch(save)
+    return _available_now(writer, checkpoint, available_now).start()
+
+
+def waiting(rows: DataFrame, hours: int) -> DataFrame:
+    """The deliveries at most ``hours`` older than the newest of the feed that is further back."""
+    newest = rows.agg(*[F.max(F.when(F.col("is_review") == side, F.col("arrived_at"))).alias(name) for name, side in (("review", True), ("log", False))])
+    # While one feed has brought nothing, all deliveries of the other are waiting.
+    since = newest.select(F.when(F.col("review").isNotNull() & F.col("log").isNotNull(), F.least("review", "log") - F.expr(f"INTERVAL {hours} HOURS")).alias("since"))
+    return rows.crossJoin(F.broadcast(since)).where("since is null or arrived_at >= since").drop("since")
+
+
+def pairs_within(rows: DataFrame, hours: int) -> DataFrame:
+    """Reviews and logs of the same id that arrived within ``hours`` of each other, at least one of them new."""
     interval = F.expr(f"INTERVAL {hours} HOURS")
-    joined = reviews.withWatermark("review_arrived_at", "1 day").join(
-        logs.withWatermark("log_arrived_at", "1 day"),
-        (F.col("review_id") == F.col("log_review_id"))
-        & (F.col("log_arrived_at") >= F.col("review_arrived_at") - interval)
-        & (F.col("log_arrived_at") <= F.col("review_arrived_at") + interval),
-        "inner")
-    out = joined.select("review_id", "review_arrived_at", "log_arrived_at", "positive_review", "os")
-    writer = out.writeStream.format("parquet").outputMode("append")
-    return _available_now(writer, checkpoint, available_now).start(output)
+    reviews = rows.where("is_review").select(F.col("id").alias("review_id"), F.col("arrived_at").alias("review_arrived_at"), "positive_review", F.col("is_new").alias("new_review"))
+    logs = rows.where("not is_review").select(F.col("id").alias("log_review_id"), F.col("arrived_at").alias("log_arrived_at"), "os", F.col("is_new").alias("new_log"))
+    near = F.col("log_arrived_at").between(F.col("review_arrived_at") - interval, F.col("review_arrived_at") + interval)
+    joined = reviews.join(logs, (F.col("review_id") == F.col("log_review_id")) & near & (F.col("new_review") | F.col("new_log")))
+    return joined.select("review_id", "review_arrived_at", "log_arrived_at", "positive_review", "os")
 
 
 def _common_events(reviews: DataFrame, logs: DataFrame, stop_words: list[str]) -> DataFrame:

@@ -103,6 +103,24 @@ def test_join_and_counts(spark, setup):
     assert counts == {dt.date(2022, 3, 1): 4}
 
 
+def test_join_leaves_behind_only_what_may_still_find_a_partner(spark):
+    root = work_dir(spark, "join-state")
+
+    def day(n):
+        return T0 + dt.timedelta(days=n)
+
+    # Made-up deliveries. The log of review 1 comes when its three days are long over.
+    drops = [([(1, day(0)), (2, day(10))], [(7, day(10))]), ([(3, day(12))], [(2, day(12)), (1, day(1)), (3, day(12))])]
+    for leg, (reviews_now, logs_now) in enumerate(drops):
+        spark.createDataFrame([(i, 10, "good", a.date(), a) for i, a in reviews_now], RAW_REVIEWS).write.parquet(f"{root}/reviews/drop-{leg}")
+        spark.createDataFrame([(i, _log("Linux"), a.date(), a) for i, a in logs_now], RAW_LOGS).write.parquet(f"{root}/logs/drop-{leg}")
+        jobs.run(jobs.join_reviews_logs_stream(spark, f"{root}/reviews", f"{root}/logs", ["the"], f"{root}/pairs", f"{root}/checkpoint"))
+    pairs = spark.read.parquet(f"{root}/pairs").select("review_id", "review_arrived_at", "log_arrived_at").collect()
+    assert sorted(tuple(p) for p in pairs) == [(2, day(10), day(12)), (3, day(12), day(12))]
+    held = spark.read.parquet(f"{root}/checkpoint/deliveries/1").where("not is_new")
+    assert sorted(r.id for r in held.collect()) == [2, 7]
+
+
 def test_state_has_no_more_parts_than_task_slots(spark, setup):
     base, *_ = setup
     slots, key = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
