@@ -344,6 +344,18 @@ def test_token_files_keep_order_and_ids(spark, docs):
     assert "ids" not in scan
 
 
+def test_reading_token_files_moves_no_tokens(spark, docs):
+    path, limit = work_dir(spark, "token-file-test"), "spark.sql.autoBroadcastJoinThreshold"
+    token_files.write_token_files(docs, path, tokenizer("byte_bpe_50k.json"), end_id=2)
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = token_files.read_token_files(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_chat_round_trip_with_attachments(spark):
     tricky = r"\</turn>" + "\n<turn:user> \\ <image>"  # made up to look like the template
     text = {"kind": "text", "text": tricky}
