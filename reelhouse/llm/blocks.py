@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.words import text_blocks
-from reelhouse.session import work_dir
+from reelhouse.session import SMALL_GROUPS, work_dir
 
 MESSAGE = "part long, block long, data binary"
 
@@ -25,12 +25,10 @@ MESSAGE = "part long, block long, data binary"
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """The rows written to a new table in the shared work folder and read back.
 
-    A row may be a packed block of several megabytes. Spark holds a row group in memory to
-    write it and to read it, and by default looks at its size only after 100 rows.
+    A row may be a packed block of several megabytes.
     """
     path = work_dir(rows.sparkSession, name)
-    rows.write.options(**{"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.block.size.row.check.min": 1,
-                          "parquet.page.size.row.check.min": 1}).parquet(path)
+    rows.write.options(**SMALL_GROUPS).parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import work_dir
+from reelhouse.session import WorkTables
 
 _CLASSES = 1 << 18
 _PAGE = 1 << 10
+_PLACE = ("doc_id", "line", "n", "at", "bits")
 _SPACES = "[\\x20\\x09-\\x0D]+"
 
 
@@ -27,8 +28,10 @@ def _words(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, content, words``: every line of the documents that have an id."""
+    """``doc_id, line, content, words``: every line with a word, of the documents that have an id."""
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    # Tested on the line itself: a test on its words would split each line once more.
+    lines = lines.where(F.col("content").rlike("[^\\x20\\x09-\\x0D]"))
     return lines.select("doc_id", "line", "content", _words(F.col("content")).alias("words"))
 
 
@@ -38,7 +41,7 @@ def word_frequencies(docs: DataFrame) -> bytes:
     The table has the same size for any corpus. Words of one class share a byte, which
     only makes their order less sharp.
     """
-    used = docs.select(F.explode(F.split("text", _SPACES)).alias("word")).select(_class_of(F.col("word")).alias("class"), F.lit(1).cast("long").alias("n"))
+    used = docs.select(F.explode(F.split("text", _SPACES)).alias("word")).select(_class_of(F.xxhash64("word")).alias("class"), F.lit(1).cast("long").alias("n"))
     every = docs.sparkSession.range(_CLASSES).select(F.col("id").cast("int").alias("class"), F.lit(0).cast("long").alias("n"))
     counts = used.groupBy("class").agg(F.sum("n").alias("n")).unionByName(every).groupBy("class").agg(F.sum("n").alias("n"))
     code = F.lpad(F.hex(F.least(F.lit(127), F.floor(F.log2(F.col("n") + 1) * 3)).cast("long")), 2, "0")
@@ -47,8 +50,8 @@ def word_frequencies(docs: DataFrame) -> bytes:
     return bytes.fromhex("".join(r["codes"] for r in pages.orderBy("page").collect()))
 
 
-def _class_of(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(F.lit(_CLASSES - 1))
+def _class_of(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(_CLASSES - 1)).cast("int")
 
 
 def _by_rarity(words: Column, frequencies: bytes) -> Column:
@@ -58,11 +61,11 @@ def _by_rarity(words: Column, frequencies: bytes) -> Column:
     """
     table = F.lit(frequencies)
 
-    def number(word: Column) -> Column:
-        often = F.ascii(F.substring(table, _class_of(word) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(often.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+    def number(hashed: Column) -> Column:
+        often = F.ascii(F.substring(table, _class_of(hashed) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(often.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    return F.sort_array(F.transform(words, number))
+    return F.sort_array(F.transform(F.transform(words, lambda word: F.xxhash64(word)), number))
 
 
 def _bitmap(words: Column) -> Column:
@@ -81,10 +84,8 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) ->
     order. Blank lines are left alone, and so are rows without an id or text; rows with
     the same id count as one document.
     """
-    spark = docs.sparkSession
-    lines = _lines(docs)
-    frequencies = word_frequencies(docs)
-    ordered = lines.select("doc_id", "line", "content", _by_rarity(F.col("words"), frequencies).alias("words"))
+    work = WorkTables(docs.sparkSession)
+    ordered = _lines(docs).select("doc_id", "line", "content", _by_rarity(F.col("words"), word_frequencies(docs)).alias("words"))
     n = F.size("words")
     short = n < least_words
 
@@ -92,60 +93,61 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) ->
         return F.when(short, F.xxhash64(F.lit(seed), _in_order(F.col("content")))).otherwise(F.xxhash64(F.lit(seed), "words"))
 
     first = n - F.ceil(n * percent / 100.0).cast("int") + 1
-    path = work_dir(spark, "lines")
-    ordered.where(n > 0).select("doc_id", "line", n.alias("n"), key(0).alias("key_a"), key(1).alias("key_b"),
-                                F.when(~short, _bitmap(F.col("words"))).alias("bits"), F.when(~short, F.slice("words", F.lit(1), first)).alias("rare")).write.parquet(path)
-    stored = spark.read.parquet(path)
-
-    sets = stored.groupBy("key_a", "key_b").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.max("n").alias("n"), F.min("bits").alias("bits"), F.min("rare").alias("rare"))
-    path = work_dir(spark, "line-sets")
-    sets.select("place.*", "n", "bits", "key_a", "key_b", "rare").write.parquet(path)
-    sets = spark.read.parquet(path)
-    copies = stored.join(sets.select("key_a", "key_b", F.col("doc_id").alias("own_doc"), F.col("line").alias("own_line")), ["key_a", "key_b"]).where(
-        "doc_id != own_doc or line != own_line").select("doc_id", "line")
+    lines = work.store(ordered.select("doc_id", "line", n.alias("n"), key(0).alias("key_a"), key(1).alias("key_b"), F.when(~short, _bitmap(F.col("words"))).alias("bits"),
+                                      F.when(~short, F.slice("words", F.lit(1), first)).alias("rare")), "lines")
+
+    sets = work.store(lines.groupBy("key_a", "key_b").agg(
+        F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("lines"), F.max("n").alias("n"), F.min("bits").alias("bits"),
+        F.min("rare").alias("rare")).select("place.*", "lines", "n", "bits", "key_a", "key_b", "rare"), "line-sets")
+    repeated = sets.where("lines > 1").select("key_a", "key_b", F.col("doc_id").alias("own_doc"), F.col("line").alias("own_line"))
+    copies = work.store(lines.join(repeated, ["key_a", "key_b"]).where("doc_id != own_doc or line != own_line").select("doc_id", "line"), "copies")
+    work.drop("lines")
 
     rare = sets.where(F.col("n") >= least_words).select(F.posexplode("rare").alias("at", "word"), "doc_id", "line", "n", "bits")
     # Most repeats are found beside the earliest line that has the word; only lines
     # that aren't are joined with all earlier ones, so a group of copies makes few pairs.
-    leaders = rare.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "at", "bits")).alias("e")).select("e.*", "word")
-    near = _stored(_similar(_stored(_met(rare, leaders, percent), "line-leaders"), docs, percent), "near-lines")
-    others = _met(rare.join(near, ["doc_id", "line"], "left_anti"), rare, percent)
-    near = near.unionByName(_similar(_stored(others, "line-pairs"), docs, percent))
-    return copies.unionByName(near).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-
-
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    path = work_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
-def _met(rare: DataFrame, early: DataFrame, percent: int) -> DataFrame:
-    """Lines with an earlier line that shares a rare word and may be similar enough."""
-    early = early.select("at", "word", "doc_id", "line", "n", "bits").toDF("early_at", "word", "early_doc", "early_line", "early_n", "early_bits")
+    # Most rare words stand in a single line, which has nothing to be compared with.
+    leaders = work.store(rare.groupBy("word").agg(F.min(F.struct("doc_id", "line", "n", "at", "bits")).alias("e"), F.count("*").alias("lines")).where(
+        "lines > 1").select("word", F.struct(*[F.col(f"e.{c}").alias(f"early_{c}") for c in _PLACE]).alias("e")), "leaders")
+    shared = work.store(rare.join(leaders, "word").select("word", *_PLACE, "e"), "shared-words")
+    work.drop("line-sets", "leaders")
+    near = _similar(work, _met(shared.select(*_PLACE, "e.*"), percent), docs, percent, "near-leaders")
+    early = shared.select("word", *[F.col(c).alias(f"early_{c}") for c in _PLACE])
+    others = shared.drop("e").join(near, ["doc_id", "line"], "left_anti").join(early, "word")
+    near = near.unionByName(_similar(work, _met(others, percent), docs, percent, "near-others"))
+    gone = work.store(copies.unionByName(near).groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "repeated-lines")
+    work.drop_all_but("repeated-lines")
+    return gone
+
+
+def _met(both: DataFrame, percent: int) -> DataFrame:
+    """Of lines beside another line with the same rare word: those where the other is earlier and may be similar enough."""
     common = F.least(F.col("n") - F.col("at"), F.col("early_n") - F.col("early_at"))
-    met = rare.join(early, "word").where(
-        "early_doc < doc_id or early_doc = doc_id and early_line < line").where(
+    met = both.where(
+        "early_doc_id < doc_id or early_doc_id = doc_id and early_line < line").where(
         100 * F.least("n", "early_n") >= percent * F.greatest("n", "early_n")).where(
         # The first word that two lines share and those after it must suffice.
         (100 + percent) * common >= percent * (F.col("n") + F.col("early_n"))).where(
         (100 + percent) * F.bit_count(F.col("bits").bitwiseXOR(F.col("early_bits"))) <= (100 - percent) * (F.col("n") + F.col("early_n")))
-    return met.select("doc_id", "line", "early_doc", "early_line").distinct()
+    return met.select("doc_id", "line", "early_doc_id", "early_line").distinct()
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _similar(work: WorkTables, met: DataFrame, docs: DataFrame, percent: int, name: str) -> DataFrame:
     """The later line of each pair that is similar enough, from the words of both."""
-    asked = pairs.select("doc_id", "line").unionByName(pairs.select("early_doc", "early_line").toDF("doc_id", "line"))
+    pairs = work.store(met, "pairs")
+    asked = pairs.select("doc_id", "line").unionByName(pairs.select("early_doc_id", "early_line").toDF("doc_id", "line"))
     asked = asked.groupBy("doc_id").agg(F.collect_set("line").alias("asked"))
-    path = work_dir(pairs.sparkSession, "line-words")
     numbered = F.transform(F.split("text", "\n"), lambda content, i: F.struct(i.alias("line"), content.alias("content")))
     wanted = F.filter(numbered, lambda x: F.array_contains("asked", x["line"]))
-    docs.join(asked, "doc_id").select("doc_id", F.inline(wanted)).write.parquet(path)
-    words = pairs.sparkSession.read.parquet(path).select("doc_id", "line", _words(F.col("content")).alias("words"))
-    both = pairs.join(words, ["doc_id", "line"]).join(words.toDF("early_doc", "early_line", "early_words"), ["early_doc", "early_line"])
+    # Always by a shuffle, so that the disk this takes follows from the size of the corpus.
+    found = work.store(docs.join(asked.hint("merge"), "doc_id").select("doc_id", F.inline(wanted)), "line-words")
+    words = found.select("doc_id", "line", _words(F.col("content")).alias("words"))
+    both = pairs.join(words, ["doc_id", "line"]).join(words.toDF("early_doc_id", "early_line", "early_words"), ["early_doc_id", "early_line"])
     common = F.size(F.array_intersect("words", "early_words"))
     enough = 100 * common >= percent * (F.size("words") + F.size("early_words") - common)
-    return both.where(enough).select("doc_id", "line").distinct()
+    similar = work.store(both.where(enough).select("doc_id", "line").distinct(), name)
+    work.drop("pairs", "line-words")
+    return similar
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5) -> DataFrame:
@@ -155,6 +157,6 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5
     """
     gone = repeated_lines(docs.select("doc_id", "text"), percent, least_words).toDF("doc_id", "__gone")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__gone", i)), "\n")
-    joined = docs.drop("n_lines_removed").join(gone, "doc_id", "left")
+    joined = docs.drop("n_lines_removed").join(gone.hint("merge"), "doc_id", "left")
     return joined.withColumn("text", F.when(F.col("__gone").isNull(), F.col("text")).otherwise(kept)).withColumn(
         "n_lines_removed", F.coalesce(F.size("__gone"), F.lit(0)).cast("long")).drop("__gone")

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small, made-up rows with odd cases."""
 
 import collections
+import glob
 import hashlib
 import itertools
 import math
@@ -20,7 +21,7 @@ from reelhouse.llm import (
 )
 from reelhouse.llm.ngram_trie import EliasFano, PackedInts, SuccessorLevel
 from reelhouse.llm.sketch import merge_counters
-from reelhouse.session import work_dir
+from reelhouse.session import checkpoint_dir, work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -127,6 +128,10 @@ def test_shared_runs_of_one_word_are_found_in_full(spark):
         assert {(x.doc_id, x.first_word + j) for x in got for j in range(x.n_words)} == expected
 
 
+def work_tables(spark):
+    return set(glob.glob(checkpoint_dir(spark).removeprefix("file:") + "/reelhouse-work/*"))
+
+
 def test_near_duplicates_match_brute_force(docs, none):
     sets = {}
     for i, text, *_ in made_up_rows():
@@ -241,6 +246,13 @@ def test_compact_levels_round_trip():
     assert not level.find(context + np.uint64(1), successor[order])[-20:].any()
 
 
+def test_repeated_lines_leave_one_table_behind(spark, docs):
+    before = work_tables(spark)
+    cleaned = line_dedup.drop_repeated_lines(docs)
+    left, = work_tables(spark) - before
+    assert "repeated-lines" in left and cleaned.count() == len(made_up_rows())
+
+
 def test_repeated_lines_match_brute_force(spark, none):
     r = random.Random(3)
     line = [" ".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=30)) for _ in range(6)]
