@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.words import Block, mix, text_blocks, window_hashes
 from reelhouse.operators.graph import connected_components
-from reelhouse.session import work_dir
+from reelhouse.session import WorkTables
 
 SHINGLE = 5
 REGISTERS, BANDS, MANTISSA = 128, 32, 10
@@ -154,7 +154,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, percent: int, part_size: int = 64
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / part_size).cast("int").alias("parts"))
     partners = pairs.join(parts, "a").select("a", F.pmod(F.hash("b"), "parts").alias("part"), F.col("b").alias("doc"))
     centres = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("doc"))
-    rows = centres.unionByName(partners).join(texts, "doc").repartition("a", "part")
+    # Always by a shuffle, so that the disk this takes follows from the size of the corpus.
+    rows = centres.unionByName(partners).hint("merge").join(texts, "doc").repartition("a", "part")
     rows = rows.sortWithinPartitions("a", "part", F.col("doc") != F.col("a"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +181,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, percent: int, part_size: int = 64
     return rows.select("a", "part", "doc", "text").mapInArrow(compare, "a long, b long").distinct()
 
 
-def _rest(mixed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _rest(work: WorkTables, mixed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Further pairs ``a, b`` of documents in different groups that could be similar enough.
 
     ``mixed``: ``doc, component`` of all that share a bucket with another group.
@@ -199,10 +200,8 @@ def _rest(mixed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                     component[block.rows], n)), pa.array(np.repeat(n, n))], names=["shingle", "doc", "component", "n"])
 
     texts = docs.select(F.col("doc_id").alias("doc"), "text")
-    shingles = mixed.join(texts, "doc").select("doc", "component", "text").mapInArrow(explode, "shingle long, doc long, component long, n long")
-    path = work_dir(docs.sparkSession, "shingles")
-    shingles.write.parquet(path)
-    shingles = docs.sparkSession.read.parquet(path)
+    shingles = mixed.hint("merge").join(texts, "doc").select("doc", "component", "text").mapInArrow(explode, "shingle long, doc long, component long, n long")
+    shingles = work.store(shingles, "shingles")
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("component").alias("low"), F.max("component").alias("high"))
     shared = shared.where("low < high").select("shingle", "docs")
     met = shingles.join(shared, "shingle").groupBy("doc", "component", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("met"))
@@ -231,40 +230,41 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     checked against the least one; classes that stay apart although they share a
     bucket then meet over their rarest shingles, so no link depends on a cap.
     """
-    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "signatures")
-    _signed(docs).write.parquet(path)
-    signed = spark.read.parquet(path)
+    work = WorkTables(docs.sparkSession)
+    signed = work.store(_signed(docs), "signatures")
     same = ["key_a", "key_b", "n_shingles"]
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("doc"), F.first("registers").alias("registers"))
-    classes = _stored(classes, "classes")
-    bands = _stored(_bands(classes), "bands")
+    classes = work.store(classes, "classes")
+    bands = work.store(_bands(classes), "bands")
     centres = bands.groupBy("bucket").agg(F.min("doc").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = bands.join(centres, "bucket").where("a < doc").select("a", F.col("doc").alias("b")).distinct()
-    links = _stored(_linked(_stored(_likely(pairs, classes, percent / 100), "likely"), docs, percent), "links")
-    groups = _stored(_components(links), "groups")
+    likely = work.store(_likely(pairs, classes, percent / 100), "likely")
+    links = work.store(_linked(likely, docs, percent), "links")
+    groups = work.store(_components(links), "groups")
     member = bands.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
         "bucket", "doc", F.coalesce("component", "doc").alias("component"))
-    member = _stored(member.join(centres.select("bucket"), "bucket"), "members")
+    member = work.store(member.join(centres.select("bucket"), "bucket"), "members")
+    work.drop("bands", "likely", "groups")
     mixed = member.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    mixed = member.join(mixed, "bucket", "left_semi").select("doc", "component").distinct()
-    more = _stored(_linked(_stored(_rest(_stored(mixed, "mixed"), docs, percent), "rest"), docs, percent), "more-links")
+    mixed = work.store(member.join(mixed, "bucket", "left_semi").select("doc", "component").distinct(), "mixed")
+    work.drop("members")
+    rest = work.store(_rest(work, mixed, docs, percent), "rest")
+    work.drop("mixed", "shingles")
+    more = work.store(_linked(rest, docs, percent), "more-links")
     groups = _components(links.unionByName(more)).withColumnRenamed("node", "doc")
     classes = classes.select(*same, "doc").join(groups, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
     out = signed.join(classes, same, "left").withColumn(
         "component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
-    return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    out = out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    out = work.store(out, "document-groups")
+    work.drop_all_but("document-groups")
+    return out
 
 
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    path = work_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """One document of each group, with its columns; rows without an id all stay."""
     kept = group_near_duplicates(docs.select("doc_id", "text"), percent).where("kept and doc_id is not null").select("doc_id").distinct()

@@ -132,6 +132,13 @@ def work_tables(spark):
     return set(glob.glob(checkpoint_dir(spark).removeprefix("file:") + "/reelhouse-work/*"))
 
 
+def test_near_duplicates_leave_one_table_behind(spark, docs):
+    before = work_tables(spark)
+    groups = near_duplicates.group_near_duplicates(docs)
+    left, = work_tables(spark) - before
+    assert "document-groups" in left and groups.count() == len(made_up_rows())
+
+
 def test_near_duplicates_match_brute_force(docs, none):
     sets = {}
     for i, text, *_ in made_up_rows():
