@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the
 folder of tables. Results lie in Parquet between stages, so a lost executor costs
-one stage's work at most.
+one stage's work at most; each is removed once the next stage has written its own.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import decontaminate, line_dedup, near_duplicates, packing, quality
-from reelhouse.llm.blocks import stored
+from reelhouse.session import WorkTables
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Takes the ``documents`` table through all stages and returns the placed pieces."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, work = spark.read.parquet(f"{sf_dir}/documents.parquet"), WorkTables(spark)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        table = name.replace(" ", "-")
+        docs = work.store(stage(spark, docs, sf_dir), table)
+        work.drop_all_but(table)
     return docs

@@ -1,11 +1,13 @@
 """The whole preparation of a corpus, over the smallest sample tables and a few added documents."""
 
+import glob
 import os
 import random
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reelhouse.session import checkpoint_dir
 
 KEPT, NEAR_COPY, COPY, TEST_ITEM, NO_TEXT, EMPTY = range(9_000_001, 9_000_007)
 
@@ -43,6 +45,8 @@ def test_each_stage_takes_effect(spark, data_root, tmp_path, monkeypatch):
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    left = {os.path.basename(p).rpartition("-")[0] for p in glob.glob(checkpoint_dir(spark).removeprefix("file:") + "/reelhouse-work/*")}
+    assert "packing" in left and not left & {name.replace(" ", "-") for name, _ in corpus_pipeline.STAGES[:-1]}
     seen.append({p.doc_id for p in pieces})
     assert all(after <= before for before, after in zip(seen, seen[1:]))
     raw, good_texts, _, distinct, untested, packed = seen
